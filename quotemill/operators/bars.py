@@ -56,7 +56,10 @@ _YAHOO = (
     "struct<quote: array<struct<open: {a}, high: {a}, low: {a}, close: {a}, "
     "volume: {a}>>>>>>>"
 ).format(a=_ARR)
-_FINNHUB = f"struct<s: string, t: {_ARR}, o: {_ARR}, h: {_ARR}, l: {_ARR}, c: {_ARR}, v: {_ARR}>"
+_FINNHUB = (
+    f"struct<s: string, t: {_ARR}, o: {_ARR}, h: {_ARR}, l: {_ARR}, c: {_ARR}, "
+    f"v: {_ARR}>"
+)
 
 
 def _object_text(payload: Column) -> Column:
@@ -64,21 +67,23 @@ def _object_text(payload: Column) -> Column:
     return F.when(F.coalesce(payload.rlike(r"^\s*\{"), F.lit(False)), payload)
 
 
-def _typed(
-    ids: tuple[str, ...], source: str, raw: dict[str, Column], ts: Column
-) -> list[Column]:
-    return [
+RAW_COLUMNS = ("t", "o", "h", "l", "c", "v")
+
+
+def typed_bars(raw: DataFrame, source: str, ids: tuple[str, ...], time_reader) -> DataFrame:
+    """Typed bar columns from raw element texts ``t, o, h, l, c, v``."""
+    return raw.select(
         *[F.col(i) for i in ids],
         F.lit(source).alias("source"),
         F.col("result_pos").cast("int").alias("result_pos"),
         F.col("bar_pos").cast("int").alias("bar_pos"),
-        ts.alias("timestamp"),
-        read_double(raw["open"]).alias("open"),
-        read_double(raw["high"]).alias("high"),
-        read_double(raw["low"]).alias("low"),
-        read_double(raw["close"]).alias("close"),
-        read_volume(raw["volume"]).alias("volume"),
-    ]
+        time_reader(F.col("t")).alias("timestamp"),
+        read_double(F.col("o")).alias("open"),
+        read_double(F.col("h")).alias("high"),
+        read_double(F.col("l")).alias("low"),
+        read_double(F.col("c")).alias("close"),
+        read_volume(F.col("v")).alias("volume"),
+    )
 
 
 def _entry_of(text: Column) -> Column:
@@ -87,29 +92,30 @@ def _entry_of(text: Column) -> Column:
     return F.when(is_object, F.from_json(text, _ALPHA_ENTRY))
 
 
-def alpha_vantage_entries(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
-    """Raw entries of the daily series: ids, ``bar_pos, date_key`` and fields.
+def alpha_vantage_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
+    """Raw entries of the daily series: ids, ``result_pos, bar_pos`` and texts.
 
-    The series is parsed straight into a map of entry structs.  One entry
-    that is not an object would null that map, so only then is the series
-    read as a map of raw texts and each object entry parsed on its own.
+    ``t`` is the date key and ``o, h, l, c, v`` the five entry fields.  The
+    series is parsed straight into a map of entry structs; one entry that is
+    not an object would null that map, so only then is the series read as
+    a map of raw texts and each object entry parsed on its own.
     """
     text = _object_text(F.col("payload"))
     direct = F.from_json(text, _ALPHA_DIRECT)["Time Series (Daily)"]
     parsed = docs.select(*ids, text.alias("_text"), direct.alias("_direct"))
     loose = F.from_json(F.col("_text"), _ALPHA_LOOSE)["Time Series (Daily)"]
-    as_entries = F.when(
-        F.col("_direct").isNotNull(),
-        F.col("_direct"),
-    ).otherwise(F.transform_values(loose, lambda _, v: _entry_of(v)))
+    as_entries = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
+        F.transform_values(loose, lambda _, v: _entry_of(v))
+    )
     exploded = parsed.select(
-        *ids, F.posexplode(as_entries).alias("bar_pos", "date_key", "entry")
+        *ids, F.posexplode(as_entries).alias("bar_pos", "t", "entry")
     ).where(F.col("entry").isNotNull())
     return exploded.select(
         *ids,
+        F.lit(0).alias("result_pos"),
         "bar_pos",
-        "date_key",
-        *[F.col("entry")[f].alias(f) for f in ALPHA_FIELDS],
+        "t",
+        *[F.col("entry")[f].alias(n) for f, n in zip(ALPHA_FIELDS, RAW_COLUMNS[1:])],
     )
 
 
@@ -119,11 +125,8 @@ def alpha_vantage_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> Data
     ``timestamp`` is the date key at 00:00 UTC (null when not a real
     date); ``bar_pos`` is the entry's place in the text, ``result_pos`` 0.
     """
-    entries = alpha_vantage_entries(docs, ids).withColumn("result_pos", F.lit(0))
-    raw = dict(zip(("open", "high", "low", "close", "volume"), map(F.col, ALPHA_FIELDS)))
-    return entries.select(
-        *_typed(ids, "alpha_vantage", raw, date_key_to_timestamp(F.col("date_key")))
-    )
+    raw = alpha_vantage_raw_bars(docs, ids)
+    return typed_bars(raw, "alpha_vantage", ids, date_key_to_timestamp)
 
 
 def _zip_rows(arrays: dict[str, Column]) -> Column:
@@ -150,14 +153,12 @@ def yahoo_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFram
     }
     return results.select(
         *ids, "result_pos", F.posexplode(_zip_rows(arrays)).alias("bar_pos", "bar")
-    ).select(*ids, "result_pos", "bar_pos", "bar.*")
+    ).select(*ids, "result_pos", "bar_pos", *[F.col("bar")[c].alias(c) for c in RAW_COLUMNS])
 
 
 def yahoo_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
     """One typed bar per array position of each chart result's first quote."""
-    raw = yahoo_raw_bars(docs, ids)
-    cols = dict(zip(("open", "high", "low", "close", "volume"), map(F.col, "ohlcv")))
-    return raw.select(*_typed(ids, "yahoo", cols, epoch_to_timestamp(F.col("t"))))
+    return typed_bars(yahoo_raw_bars(docs, ids), "yahoo", ids, epoch_to_timestamp)
 
 
 def finnhub_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
@@ -165,19 +166,24 @@ def finnhub_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFr
     doc = F.from_json(_object_text(F.col("payload")), _FINNHUB)
     parsed = docs.select(*ids, doc.alias("doc")).where(F.col("doc")["s"] == "ok")
     d = F.col("doc")
-    arrays = {n: d[n] for n in ("t", "o", "h", "l", "c", "v")}
+    arrays = {n: d[n] for n in RAW_COLUMNS}
     return parsed.select(
         *ids,
         F.lit(0).alias("result_pos"),
         F.posexplode(_zip_rows(arrays)).alias("bar_pos", "bar"),
-    ).select(*ids, "result_pos", "bar_pos", "bar.*")
+    ).select(*ids, "result_pos", "bar_pos", *[F.col("bar")[c].alias(c) for c in RAW_COLUMNS])
 
 
 def finnhub_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
     """One typed bar per position of the ``t, o, h, l, c, v`` arrays."""
-    raw = finnhub_raw_bars(docs, ids)
-    cols = dict(zip(("open", "high", "low", "close", "volume"), map(F.col, "ohlcv")))
-    return raw.select(*_typed(ids, "finnhub", cols, epoch_to_timestamp(F.col("t"))))
+    return typed_bars(finnhub_raw_bars(docs, ids), "finnhub", ids, epoch_to_timestamp)
+
+
+RAW_READERS = {
+    "alpha_vantage": (alpha_vantage_raw_bars, date_key_to_timestamp),
+    "yahoo": (yahoo_raw_bars, epoch_to_timestamp),
+    "finnhub": (finnhub_raw_bars, epoch_to_timestamp),
+}
 
 
 NORMALISERS = {
