@@ -211,7 +211,7 @@ def union_bars(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def dedupe_bars(bars: DataFrame) -> DataFrame:
+def dedupe_bars(bars: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One bar per symbol, provider and time, the latest document winning.
 
     The survivor has the greatest ``ingest_date``, then ``result_pos``,
@@ -220,7 +220,8 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     maximum of a struct is an ordinary aggregate, so Spark combines
     map-side before the shuffle and a hot symbol never lands whole in one
     task.  Output: ``symbol, source, timestamp, open, high, low, close,
-    volume``.
+    volume``, after the extra grouping columns ``by`` (such as one batch per
+    folder day).
     """
     ranked = F.struct(
         "ingest_date",
@@ -232,16 +233,20 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
         "close",
         "volume",
     )
-    best = bars.groupBy(*BAR_KEY).agg(F.max(ranked).alias("_best"))
+    best = bars.groupBy(*by, *BAR_KEY).agg(F.max(ranked).alias("_best"))
     return best.select(
+        *by,
         *BAR_KEY,
         *[F.col("_best")[c].alias(c) for c in ("open", "high", "low", "close", "volume")],
     )
 
 
-def enrich_bars(bars: DataFrame, as_of: dt.datetime) -> DataFrame:
+def enrich_bars(
+    bars: DataFrame, as_of: dt.datetime, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Stamp bars with one load time and their UTC year and month."""
     return bars.select(
+        *by,
         *BAR_COLUMNS,
         "symbol",
         "source",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import intake as ops
 from quotemill.operators import responses as resp
 from quotemill.operators import symbols as sym
-from quotemill.plans.context import table
+from quotemill.plans import intake as pipeline
+from quotemill.plans.context import new_work_dir, table
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -24,8 +25,58 @@ def intake_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intake_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every planned request of every run."""
-    return intake_outcomes(spark, tables_dir).select(*ops.OUTCOME_COLUMNS)
+    """Run the intake of every run: outcomes, landing, quarantine, summaries.
+
+    Returns the outcome of every planned request; the tables are written
+    under a fresh folder of the shared work area.
+    """
+    result = pipeline.run_intake(
+        spark, *_inputs(spark, tables_dir), new_work_dir(spark, "intake")
+    )
+    return result.outcomes.select(*ops.OUTCOME_COLUMNS)
+
+
+def intake_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate-only intake of every run: statuses and summaries, no documents."""
+    result = pipeline.run_intake(
+        spark, *_inputs(spark, tables_dir), new_work_dir(spark, "intake-dry"), all_dry=True
+    )
+    return result.outcomes.select(*ops.OUTCOME_COLUMNS)
+
+
+def landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted documents written to the landing table and read back."""
+    result = pipeline.run_intake(
+        spark, *_inputs(spark, tables_dir), new_work_dir(spark, "intake")
+    )
+    return pipeline.read_landing(spark, result.landing_path)
+
+
+def quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected requests written to the quarantine table and read back."""
+    result = pipeline.run_intake(
+        spark, *_inputs(spark, tables_dir), new_work_dir(spark, "intake")
+    )
+    return pipeline.read_quarantine(spark, result.quarantine_path)
+
+
+def run_summary_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run summaries with per-symbol records, written and read back."""
+    result = pipeline.run_intake(
+        spark, *_inputs(spark, tables_dir), new_work_dir(spark, "intake")
+    )
+    return pipeline.read_summaries(spark, result.summary_path)
+
+
+def latest_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest landed and quarantined document per provider, day and symbol."""
+    result = pipeline.run_intake(
+        spark, *_inputs(spark, tables_dir), new_work_dir(spark, "intake")
+    )
+    return pipeline.latest_documents(
+        pipeline.read_landing(spark, result.landing_path),
+        pipeline.read_quarantine(spark, result.quarantine_path),
+    )
 
 
 def normalize_symbol_list(spark: SparkSession, tables_dir: str) -> DataFrame:
