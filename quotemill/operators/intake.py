@@ -44,7 +44,12 @@ def outcomes(run_requests: DataFrame, responses: DataFrame, watchlist: DataFrame
     of ``fetched_at``, else the date written in the run id.
     """
     plan = request_plan(run_requests, watchlist)
-    final = classified_final_responses(responses).select(
+    return outcomes_from_answers(plan, final_answers(classified_final_responses(responses)))
+
+
+def final_answers(classified: DataFrame) -> DataFrame:
+    """Classified final answers renamed for the join with the plan."""
+    return classified.select(
         *REQUEST_KEY,
         F.col("status").alias("_status"),
         F.col("reason").alias("_reason"),
@@ -55,6 +60,10 @@ def outcomes(run_requests: DataFrame, responses: DataFrame, watchlist: DataFrame
         "body",
         "transport_error",
     )
+
+
+def outcomes_from_answers(plan: DataFrame, final: DataFrame) -> DataFrame:
+    """Join the request plan with final answers (see :func:`outcomes`)."""
     joined = plan.join(final, list(REQUEST_KEY), "left")
     answered = F.col("_status").isNotNull()
     sel = F.col("selected")

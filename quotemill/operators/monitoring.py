@@ -108,6 +108,7 @@ def failure_streaks(intake: DataFrame, run_times: DataFrame) -> DataFrame:
     last_ok_here = F.when(F.col("oks") > 0, F.col("n") - F.col("suf"))
     combined = chunks.select(
         *key,
+        "chunk",
         "n",
         (F.col("n") - F.col("oks")).alias("errs"),
         "pre",
