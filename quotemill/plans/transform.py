@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators import bars as bar_ops
@@ -51,17 +51,17 @@ def load_batch(
     if mode not in ("replace", "merge"):
         raise ValueError(f"unknown load mode: {mode!r}")
     batch = batch.select(*bar_ops.CURATED_COLUMNS).checkpoint(eager=True)
-    observed = Observation("batch")
-    counted = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
+    rows = batch.count()
+    if rows == 0:
+        return LoadReport(table_path, 0, [])
     if mode == "replace":
-        write_curated(counted, table_path)
+        write_curated(batch, table_path)
     else:
         current = curated_or_empty(spark, table_path)
-        parts = curate.touched_partitions(counted)
+        parts = curate.touched_partitions(batch)
         touched = curate.in_partitions(current, parts, keep=True)
-        merged = curate.merge_partitions(touched, counted).checkpoint(eager=True)
+        merged = curate.merge_partitions(touched, batch).checkpoint(eager=True)
         write_curated(merged, table_path)
-    rows = int(observed.get.get("rows", 0))
     preview = bar_ops.bar_preview(batch, PREVIEW_ROWS).collect()
     return LoadReport(table_path, rows, preview)
 
