@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.time import utc_date
+
 # Relative standard deviation of the distinct-count sketch; it keeps
 # estimates within a few percent of the exact count.
 DISTINCT_RSD = 0.01
@@ -36,7 +38,7 @@ def payload_size_quantiles(classified: DataFrame) -> DataFrame:
     """Approximate median and 99th percentile of accepted body sizes."""
     size = F.char_length("body").cast("bigint")
     q = F.percentile_approx(size, [0.5, 0.99], QUANTILE_ACCURACY)
-    month = F.date_format("fetched_at", "yyyy-MM")
+    month = F.date_format(utc_date(F.col("fetched_at")), "yyyy-MM")
     return (
         classified.where((F.col("status") == "ok") & F.col("fetched_at").isNotNull())
         .groupBy("source", month.alias("month"))

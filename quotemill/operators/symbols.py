@@ -3,11 +3,11 @@
 A run is started with a comma-separated list as typed by a person: stray
 white space, blank entries, repeats and lower-case spellings included.  The
 list is cleaned with array functions inside one row, so this needs no
-shuffle; only runs that fall back to the default list are joined with the
-watchlist, a small fixed table that Spark broadcasts on its own size check.
+shuffle; runs that fall back to the default list take it from a scalar
+subquery over the watchlist, so there is no join either.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import PROVIDERS
@@ -21,57 +21,47 @@ SELECTION_FLAGS = {
 }
 
 
+def default_symbols(watchlist: DataFrame):
+    """The watchlist as one array in list order, as a scalar subquery column.
+
+    The watchlist is a short configuration list, so it is evaluated once and
+    handed to every task as a value; no join with the runs is needed.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("position", "symbol")))
+    return watchlist.agg(
+        F.transform(ordered, lambda x: x["symbol"]).alias("symbols")
+    ).scalar()
+
+
 def normalize_symbol_list(
     run_requests: DataFrame, watchlist: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """The ordered symbols each run requests.
 
     Output: ``run_id, position, symbol, from_default`` and the run columns
-    named in ``carry``.  The typed list is
-    split on commas, each piece stripped of white space, blanks dropped and
-    repeats kept once at their first place; case is kept.  A run whose list
-    is null or leaves nothing requests the watchlist in ascending position.
-    ``position`` is 1-based.
+    named in ``carry``.  The typed list is split on commas, each piece
+    stripped of white space, blanks dropped and repeats kept once at their
+    first place; case is kept.  A run whose list is null or leaves nothing
+    requests the watchlist in ascending position.  ``position`` is 1-based.
+    Everything happens inside each run's row: no shuffle and no join.
     """
     pieces = F.transform(F.split(F.col("symbols_arg"), ","), strip_space)
     cleaned = F.array_distinct(F.filter(pieces, lambda s: F.length(s) > 0))
-    runs = run_requests.select(
+    typed = F.coalesce(cleaned, F.array().cast("array<string>"))
+    from_default = F.size(typed) == 0
+    symbols = F.when(from_default, default_symbols(watchlist)).otherwise(typed)
+    return run_requests.select(
         "run_id",
         *carry,
-        F.coalesce(cleaned, F.array().cast("array<string>")).alias("symbols"),
-    )
-    typed = runs.where(F.size("symbols") > 0).select(
-        "run_id", *carry, F.posexplode("symbols").alias("pos", "symbol")
+        from_default.alias("from_default"),
+        F.posexplode(symbols).alias("pos", "symbol"),
     ).select(
         "run_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         "symbol",
-        F.lit(False).alias("from_default"),
+        "from_default",
         *carry,
     )
-    defaults = watchlist.select(
-        F.col("symbol"),
-        F.row_number()
-        .over(_watchlist_order())
-        .cast("int")
-        .alias("position"),
-        F.lit(True).alias("use_default"),
-    )
-    fallback = (
-        runs.where(F.size("symbols") == 0)
-        .select("run_id", *carry, F.lit(True).alias("use_default"))
-        .join(defaults, "use_default")
-        .select(
-            "run_id", "position", "symbol", F.lit(True).alias("from_default"), *carry
-        )
-    )
-    return typed.unionByName(fallback)
-
-
-def _watchlist_order():
-    # The watchlist is a fixed list of a few rows; numbering it in one
-    # partition is cheap and keeps positions dense.
-    return Window.orderBy("position", "symbol")
 
 
 def selected(source_col: str = "source"):
