@@ -44,16 +44,28 @@ OUTCOME_SCHEMA = (
 )
 
 
-def final_attempt_updates(responses: DataFrame) -> DataFrame:
+def final_attempt_updates(responses: DataFrame, keep_documents: bool = True) -> DataFrame:
     """Streaming final attempt per request key, with its classification.
 
     The greatest ``(attempt, fetched_at, response_id)`` wins, null times
     lowest; classification travels inside the maximum, so it always belongs
-    to the winning answer.
+    to the winning answer.  Without ``keep_documents`` the body, header and
+    error text are dropped after classification, which keeps the state
+    store small.
     """
     classified = classify(responses)
+    if keep_documents:
+        kept = classified
+    else:
+        kept = classified.withColumns(
+            {
+                "body": F.lit(None).cast("string"),
+                "retry_after": F.lit(None).cast("string"),
+                "transport_error": F.lit(None).cast("string"),
+            }
+        )
     best = F.max(F.struct(*FINAL_FIELDS)).alias("_f")
-    return classified.groupBy(*REQUEST_KEY).agg(best).select(
+    return kept.groupBy(*REQUEST_KEY).agg(best).select(
         *REQUEST_KEY, *[F.col("_f")[c].alias(c) for c in FINAL_FIELDS]
     )
 
@@ -63,7 +75,7 @@ def start_outcome_stream(
 ) -> StreamingQuery:
     """Keep the current outcome of every request key in a change log."""
     return (
-        final_attempt_updates(responses)
+        final_attempt_updates(responses, keep_documents=False)
         .writeStream.outputMode("update")
         .foreachBatch(change_log_writer(outcome_log))
         .option("checkpointLocation", checkpoint)
