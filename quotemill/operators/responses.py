@@ -120,13 +120,32 @@ def classify(final: DataFrame) -> DataFrame:
     yahoo or finnhub status other than 200; a body that is not JSON; a JSON
     null body; then the provider's validity, an invalid alpha_vantage object
     with a notice key being a ``provider_notice``.  alpha_vantage ignores
-    the HTTP status.  Adds ``status, reason, retry_after_s``.
+    the HTTP status.  Adds ``status, reason, retry_after_s``.  The body's
+    top-level keys are read once and shared by every rule.
     """
     source = F.col("source")
     body = F.col("body")
     http = F.col("http_status")
+    keys = F.col("_keys")
     hosted = source.isin("yahoo", "finnhub")
     not_200 = F.coalesce(http != 200, F.lit(True))
+    is_object = keys.isNotNull()
+    parsed = F.coalesce(
+        body.isNotNull()
+        & (is_object | F.try_parse_json(body).isNotNull() | F.json_array_length(body).isNotNull()),
+        F.lit(False),
+    )
+    chart_keys = F.json_object_keys(F.get_json_object(body, "$.chart"))
+    valid = (
+        F.when(source == "alpha_vantage", has_key(keys, DAILY_SERIES_KEY))
+        .when(source == "yahoo", is_object & has_key(chart_keys, "result"))
+        .when(
+            source == "finnhub",
+            is_object & F.coalesce(F.get_json_object(body, "$.s") == "ok", F.lit(False)),
+        )
+        .otherwise(F.lit(False))
+    )
+    notices = F.array(*map(F.lit, NOTICE_KEYS))
     reason = (
         F.when(F.col("transport_error").isNotNull(), F.lit("transport"))
         .when(
@@ -134,14 +153,19 @@ def classify(final: DataFrame) -> DataFrame:
             F.lit("rate_limited"),
         )
         .when(hosted & not_200, F.lit("http_status"))
-        .when(~is_json(body), F.lit("not_json"))
+        .when(~parsed, F.lit("not_json"))
         .when(is_json_null(body), F.lit("null_body"))
-        .when(provider_valid(source, body), F.lit(None).cast("string"))
-        .when((source == "alpha_vantage") & has_notice(body), F.lit("provider_notice"))
+        .when(valid, F.lit(None).cast("string"))
+        .when(
+            (source == "alpha_vantage") & F.coalesce(F.arrays_overlap(keys, notices), F.lit(False)),
+            F.lit("provider_notice"),
+        )
         .otherwise(F.lit("invalid_shape"))
     )
-    with_reason = final.withColumn("reason", reason)
-    return with_reason.withColumns(
+    with_reason = final.withColumn("_keys", F.json_object_keys(body)).withColumn(
+        "reason", reason
+    )
+    return with_reason.drop("_keys").withColumns(
         {
             "status": F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(
                 F.lit("error")

@@ -38,15 +38,20 @@ def _replace_partitions(df: DataFrame, path: str, partitions: tuple[str, ...]) -
     """Write ``df`` replacing only the partitions it holds.
 
     Rows are clustered by partition first so each partition is written by
-    one task as one file instead of one file per input task.
+    one task as one file instead of one file per input task.  The number of
+    write tasks is fixed to the shuffle parallelism: left to adaptive
+    coalescing, a small batch spanning many partitions would be written by
+    one or two tasks, one file after another.  A table that
+    does not exist yet is written directly: replacing partitions of nothing
+    is the same as writing them, without the staging and moving that
+    dynamic overwrite needs.
     """
-    (
-        df.repartition(*partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(tasks, *partitions).write.partitionBy(*partitions)
+    if table_exists(df.sparkSession, path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        writer.mode("errorifexists").parquet(path)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,9 +7,9 @@ final attempt changed.  A late row that is a later attempt replaces the
 outcome; a repeated row changes nothing, since the maximum is unchanged.
 No row is dropped for lateness.
 
-Views that depend on whole runs (summaries, filed documents) are refreshed
-in the same micro-batch for the runs it touched only, against the static
-run table, so their cost follows the batch and not the history.
+Views that depend on whole runs (summaries, filed documents) are derived
+from that state and the static run table when read, so each micro-batch
+costs one small append.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.operators import intake as intake_ops
 from quotemill.operators.responses import REQUEST_KEY, classify
 from quotemill.operators.symbols import request_plan
-from quotemill.plans.intake import latest_documents, read_landing, read_quarantine
-from quotemill.sinks import tables as sinks
+from quotemill.plans.intake import latest_documents
 from quotemill.streaming.common import change_log_writer, latest_from_change_log
 
 FINAL_FIELDS = (
@@ -97,88 +96,49 @@ def _run_outcomes(
     return intake_ops.outcomes_from_answers(plan, intake_ops.final_answers(final))
 
 
-SUMMARY_COUNTS_SCHEMA = "total bigint, fetched bigint, errors bigint, run_id string"
-
-
-def _file_runs(
-    spark: SparkSession,
-    finals: DataFrame,
-    runs: DataFrame,
-    watchlist: DataFrame,
-    root: str,
-) -> None:
-    """Recompute and replace the filed documents and summaries of ``runs``."""
-    outcomes = _run_outcomes(finals, runs, watchlist).checkpoint(eager=True)
-    sinks.write_landing(intake_ops.landing_rows(outcomes), f"{root}/landing")
-    sinks.write_quarantine(intake_ops.quarantine_rows(outcomes), f"{root}/quarantine")
-    counts = intake_ops.run_summary(intake_ops.symbol_status(outcomes))
-    counts.select("total", "fetched", "errors", "run_id").repartition("run_id").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-        f"{root}/summaries"
-    )
-
-
-def start_run_views(
-    spark: SparkSession,
-    responses: DataFrame,
-    run_requests: DataFrame,
-    watchlist: DataFrame,
-    root: str,
-    checkpoint: str,
+def start_document_stream(
+    responses: DataFrame, outcome_log: str, checkpoint: str
 ) -> StreamingQuery:
-    """Keep run summaries and filed documents current while answers arrive.
+    """Keep the final attempt of every request key, with its document, current.
 
-    Before the first answer every run is filed as having no answers (all
-    selected requests are errors).  Per micro-batch, the changed final
-    attempts are merged into a table of final attempts partitioned by run,
-    and for the runs touched the summaries and landing/quarantine rows are
-    recomputed and replace those runs' partitions.
+    This is the state the run views below are derived from; one small
+    append per micro-batch keeps it current.
     """
-    finals_path = f"{root}/final_attempts"
-    if not sinks.table_exists(spark, f"{root}/summaries"):
-        nothing = spark.createDataFrame([], OUTCOME_SCHEMA)
-        _file_runs(spark, nothing, run_requests, watchlist, root)
-
-    def refresh(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.checkpoint(eager=True)
-        runs = updates.select("run_id").distinct()
-        if sinks.table_exists(spark, finals_path):
-            old = spark.read.schema(OUTCOME_SCHEMA).parquet(finals_path)
-            old = old.join(runs, "run_id", "left_semi").join(
-                updates.select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti"
-            )
-            finals = old.unionByName(updates.select(*old.columns))
-        else:
-            finals = updates
-        finals = finals.checkpoint(eager=True)
-        finals.repartition("run_id").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("run_id").parquet(finals_path)
-        touched_runs = run_requests.join(runs, "run_id", "left_semi")
-        _file_runs(spark, finals, touched_runs, watchlist, root)
-
     return (
-        final_attempt_updates(responses)
+        final_attempt_updates(responses, keep_documents=True)
         .writeStream.outputMode("update")
-        .foreachBatch(refresh)
+        .foreachBatch(change_log_writer(outcome_log))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_latest_documents(spark: SparkSession, root: str) -> DataFrame:
+def current_intake(
+    spark: SparkSession, outcome_log: str, run_requests: DataFrame, watchlist: DataFrame
+) -> DataFrame:
+    """Intake outcomes of every run from the answers seen so far.
+
+    A request without an answer yet is an ``error`` (``no_response``), so a
+    run's view fills in as its answers arrive and ends as the batch intake.
+    """
+    return _run_outcomes(current_outcomes(spark, outcome_log), run_requests, watchlist)
+
+
+def current_latest_documents(
+    spark: SparkSession, outcome_log: str, run_requests: DataFrame, watchlist: DataFrame
+) -> DataFrame:
     """Latest landed and quarantined document per provider, day and symbol."""
-    return latest_documents(
-        read_landing(spark, f"{root}/landing"), read_quarantine(spark, f"{root}/quarantine")
-    )
+    intake = current_intake(spark, outcome_log, run_requests, watchlist)
+    return latest_documents(intake_ops.landing_rows(intake), intake_ops.quarantine_rows(intake))
 
 
-def current_summaries(spark: SparkSession, root: str) -> DataFrame:
+def current_summaries(
+    spark: SparkSession, outcome_log: str, run_requests: DataFrame, watchlist: DataFrame
+) -> DataFrame:
     """Each run's summary as of the answers seen so far."""
-    counts = spark.read.schema(SUMMARY_COUNTS_SCHEMA).parquet(f"{root}/summaries")
-    return counts.select("run_id", "total", "fetched", "errors")
+    intake = current_intake(spark, outcome_log, run_requests, watchlist)
+    return intake_ops.run_summary(intake_ops.symbol_status(intake))
 
 
 def watermarked_outcomes(responses: DataFrame, delay: str = "2 hours") -> DataFrame:
