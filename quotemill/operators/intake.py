@@ -223,14 +223,8 @@ def symbol_status(intake: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(status: DataFrame, policy: str = "all") -> DataFrame:
-    """Symbols requested, fully fetched and failed per run.
-
-    ``policy="all"`` counts a symbol as fetched only when all three
-    providers are ``ok`` (a skipped provider is not ``ok``);
-    ``policy="selected"`` ignores providers the run did not select.
-    Output: ``run_id, total, fetched, errors``.
-    """
+def fetched_condition(policy: str = "all"):
+    """When a symbol's record counts as fetched under a summary policy."""
     statuses = [F.col(c) for c, _ in STATUS_COLUMNS.values()]
     if policy == "all":
         done = statuses[0] == "ok"
@@ -242,11 +236,22 @@ def run_summary(status: DataFrame, policy: str = "all") -> DataFrame:
             done = done & (s != "error")
     else:
         raise ValueError(f"unknown summary policy: {policy!r}")
+    return F.coalesce(done, F.lit(False))
+
+
+def run_summary(status: DataFrame, policy: str = "all") -> DataFrame:
+    """Symbols requested, fully fetched and failed per run.
+
+    ``policy="all"`` counts a symbol as fetched only when all three
+    providers are ``ok`` (a skipped provider is not ``ok``);
+    ``policy="selected"`` ignores providers the run did not select.
+    Output: ``run_id, total, fetched, errors``.
+    """
     return (
         status.groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("total"),
-            F.count_if(F.coalesce(done, F.lit(False))).alias("fetched"),
+            F.count_if(fetched_condition(policy)).alias("fetched"),
         )
         .withColumn("errors", F.col("total") - F.col("fetched"))
     )
@@ -256,21 +261,31 @@ def summary_records(status: DataFrame) -> DataFrame:
     """Run summaries with their per-symbol records, for runs saving one.
 
     Output: ``run_id, total, fetched, errors, per_symbol`` where
-    ``per_symbol`` lists the run's status records in list order.  Each run
-    holds one record per requested symbol, a list typed by a person.
+    ``per_symbol`` lists the run's status records in list order.  Counts
+    and records come from one aggregation per run; a run holds one record
+    per symbol of its typed list, so the list is bounded by what a person
+    typed or the watchlist.
     """
-    saving = status.where(F.col("save_summary"))
     record = F.struct(
         F.col("symbol"),
         *[F.col(c) for c, _ in STATUS_COLUMNS.values()],
         *[F.col(e) for _, e in STATUS_COLUMNS.values()],
     )
-    records = saving.groupBy("run_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("position"), record.alias("r")))).alias(
-            "_items"
+    per_run = (
+        status.where(F.col("save_summary"))
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(fetched_condition("all")).alias("fetched"),
+            F.sort_array(F.collect_list(F.struct(F.col("position"), record.alias("r")))).alias(
+                "_items"
+            ),
         )
     )
-    per_symbol = records.select(
-        "run_id", F.transform("_items", lambda x: x["r"]).alias("per_symbol")
+    return per_run.select(
+        "run_id",
+        "total",
+        "fetched",
+        (F.col("total") - F.col("fetched")).alias("errors"),
+        F.transform("_items", lambda x: x["r"]).alias("per_symbol"),
     )
-    return run_summary(saving).join(per_symbol, "run_id")

@@ -279,7 +279,9 @@ def read_landing_folder(
     if not existing:
         return spark.createDataFrame([], schema)
     files = spark.read.text(existing, wholetext=True)
-    full = F.regexp_replace(F.col("_metadata.file_path"), r"^file:///", "file:/")
+    # The metadata path is a URI: percent-encoded, but with '+' left as is.
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^file:///", "file:/")
+    full = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     relative = F.substring(full, len(qualified_root) + 2, 1 << 30)
     return files.select(
         relative.alias("path"),
