@@ -23,9 +23,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill import PROVIDERS
 from quotemill.operators import bars as bar_ops
 from quotemill.operators import curate
 from quotemill.sinks.tables import curated_or_empty, read_curated, write_curated
+from quotemill.sources.landing import data_files, read_landing_folder
 
 PREVIEW_ROWS = 5
 
@@ -82,6 +84,29 @@ def load_documents(
     return load_batch(spark, build_batch(docs, as_of), table_path, mode)
 
 
+def run_transform(
+    spark: SparkSession,
+    landing_root: str,
+    table_path: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    mode: str = "replace",
+    as_of: dt.datetime | None = None,
+    sources=PROVIDERS,
+) -> LoadReport:
+    """The daily transform: scan dated folders, normalise, load.
+
+    Only the folders of ``[start, end]`` are listed (both default to the
+    whole folder); ``errors/`` and ``checkpoints/`` are never read.  A
+    provider without files adds nothing.  ``as_of`` defaults to the time
+    of the call, one value for every row of the load.
+    """
+    stamp = as_of or dt.datetime.now(dt.timezone.utc)
+    listing = read_landing_folder(spark, landing_root, start, end, sources)
+    docs = data_files(listing, start, end, sources)
+    return load_documents(spark, docs, table_path, stamp, mode)
+
+
 def replay_days(
     spark: SparkSession, docs: DataFrame, table_path: str, as_of: dt.datetime
 ) -> int:

@@ -60,3 +60,20 @@ def test_whole_folder_with_errors(spark, scratch):
     assert "raw/finnhub/2024/02/01/0700.json.tmp" in paths
     assert not any("/." in p for p in paths)
     assert len(data_files(listing).collect()) == 5
+
+
+def test_daily_transform_from_folder(spark, scratch):
+    from quotemill.plans.transform import run_transform
+    from quotemill.sinks.tables import read_curated
+
+    _folder(scratch)
+    table = os.path.join(scratch, "curated")
+    as_of = dt.datetime(2024, 2, 2, 6, tzinfo=dt.timezone.utc)
+    day = dt.date(2024, 2, 1)
+    report = run_transform(spark, scratch, table, day, day, as_of=as_of)
+    assert report.batch_rows == 6
+    rows = read_curated(spark, table).collect()
+    assert {r.symbol for r in rows} == {"AAPL", "BRK.B", "0700"}
+    empty = run_transform(spark, scratch, table, dt.date(2024, 3, 1), dt.date(2024, 3, 1), as_of=as_of)
+    assert empty.batch_rows == 0
+    assert len(read_curated(spark, table).collect()) == len(rows)
