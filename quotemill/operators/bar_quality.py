@@ -90,12 +90,19 @@ def unreadable_values(raw_by_source: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(bars: DataFrame) -> DataFrame:
-    """Bar keys with more than one row, with file and version counts."""
-    versions = F.count_distinct(F.to_json(_values_struct(), {"ignoreNullFields": "false"}))
+    """Bar keys with more than one row, with file and version counts.
+
+    Rows are first counted per key, file and value tuple (nulls equal), and
+    the key's figures are then summed from those counts.
+    """
+    per_version = bars.groupBy(*BAR_KEY, "file_path", *VALUES).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    versions = F.count_distinct(F.struct(*[F.col(c) for c in VALUES]))
     return (
-        bars.groupBy(*BAR_KEY)
+        per_version.groupBy(*BAR_KEY)
         .agg(
-            F.count(F.lit(1)).alias("candidates"),
+            F.sum("_n").alias("candidates"),
             F.count_distinct("file_path").alias("files"),
             versions.alias("versions"),
         )

@@ -122,14 +122,19 @@ def latest_rows(curated: DataFrame) -> DataFrame:
 
 
 def inventory(curated: DataFrame) -> DataFrame:
-    """Size and span of every partition, with its repeated rows."""
-    whole_row = F.to_json(F.struct(*CURATED_COLUMNS), {"ignoreNullFields": "false"})
-    return curated.groupBy(*PARTITION_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
+    """Size and span of every partition, with its repeated rows.
+
+    Identical rows are first counted together (grouping treats nulls as
+    equal), so repeats are ``copies - 1`` per distinct row; the second step
+    sums per partition from those much smaller counts.
+    """
+    copies = curated.groupBy(*CURATED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy(*PARTITION_KEY).agg(
+        F.sum("_n").alias("rows"),
         F.count_distinct("source").alias("sources"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        (F.count(F.lit(1)) - F.count_distinct(whole_row)).alias("repeated_rows"),
+        F.sum(F.col("_n") - 1).alias("repeated_rows"),
     )
 
 

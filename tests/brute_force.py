@@ -235,3 +235,15 @@ def error_files(folder: str) -> list[tuple]:
             text = value if isinstance(value, str) or value is None else json.dumps(value)
         out.append((r["path"], m.group(1), day, name, wrapped, text, r["content"]))
     return out
+
+
+def duplicate_keys(bars: list[tuple]) -> list[tuple]:
+    groups: dict = {}
+    for b in bars:
+        path, _, sym, src, _, _, ts, *vals = b
+        groups.setdefault((sym, src, ts), []).append((path, tuple(vals)))
+    return [
+        (*key, len(v), len({p for p, _ in v}), len({t for _, t in v}))
+        for key, v in groups.items()
+        if len(v) > 1
+    ]

@@ -54,3 +54,10 @@ def test_error_files(spark, data_root, folder_name):
                 pass
         got.append((r.file_path, r.source, r.ingest_date, r.symbol, r.wrapped, text, r.document))
     _cmp(got, bf.error_files(folder))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_duplicate_audit(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    bars = bf.alpha_bars(folder) + bf.yahoo_bars(folder) + bf.finnhub_bars(folder)
+    _cmp(bar_jobs.duplicate_bar_audit(spark, folder).collect(), bf.duplicate_keys(bars))
