@@ -154,6 +154,36 @@ def revisions(bars: DataFrame) -> DataFrame:
     )
 
 
+def revision_rates(bars: DataFrame) -> DataFrame:
+    """Share of bars per provider and month that documents of later days revised.
+
+    A bar key counts when documents of at least two folder days carry it
+    (per file the last row of the key is kept, as in :func:`revisions`); it
+    is revised when those documents disagree on its values.  Output:
+    ``source, month, bars_refetched, bars_revised, revision_rate``.
+    """
+    kept = (
+        bars.where(F.col("timestamp").isNotNull())
+        .groupBy("file_path", *BAR_KEY)
+        .agg(F.max(F.struct("result_pos", "bar_pos", "ingest_date", *VALUES)).alias("k"))
+        .select(*BAR_KEY, "k.ingest_date", *[F.col("k")[c].alias(c) for c in VALUES])
+    )
+    per_key = kept.groupBy(*BAR_KEY).agg(
+        F.count_distinct("ingest_date").alias("_days"),
+        F.count_distinct(F.struct(*[F.col(c) for c in VALUES])).alias("_versions"),
+    )
+    month = F.date_format(utc_date(F.col("timestamp")), "yyyy-MM")
+    return (
+        per_key.where(F.col("_days") >= 2)
+        .groupBy("source", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("bars_refetched"),
+            F.count_if(F.col("_versions") >= 2).alias("bars_revised"),
+        )
+        .withColumn("revision_rate", F.col("bars_revised") / F.col("bars_refetched"))
+    )
+
+
 def close_disagreement(deduped: DataFrame) -> DataFrame:
     """Daily closes of the two daily providers side by side."""
     closes = deduped.where(

@@ -9,7 +9,7 @@ partition of its own, so every comparison here is null-safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY, CURATED_COLUMNS
@@ -82,6 +82,65 @@ def merge_result(curated: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def merge_preview(curated: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a merge-mode load would do to each partition, without writing.
+
+    Output: ``symbol, year, month, rows_before, rows_after, new_bars,
+    changed_bars`` for every partition the batch touches: rows there now
+    and after the merge, batch keys the partition does not hold yet, and
+    keys whose values the batch changes.
+    """
+    parts = touched_partitions(batch)
+    before = in_partitions(curated, parts, keep=True)
+    after = merge_partitions(before, batch)
+    key = [*BAR_KEY]
+    old_values = before.groupBy(*key).agg(
+        F.collect_set(F.struct(*VALUE_COLUMNS)).alias("_old")
+    )
+    compared = batch.join(old_values, key, "left").select(
+        *PARTITION_KEY,
+        F.col("_old").isNull().alias("_new"),
+        (
+            F.col("_old").isNotNull()
+            & ~F.coalesce(
+                (F.size("_old") == 1)
+                & (F.col("_old")[0] == F.struct(*VALUE_COLUMNS)),
+                F.lit(False),
+            )
+        ).alias("_changed"),
+    )
+    changes = compared.groupBy(*PARTITION_KEY).agg(
+        F.count_if("_new").alias("new_bars"), F.count_if("_changed").alias("changed_bars")
+    )
+    sizes_before = before.groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("rows_before"))
+    sizes_after = after.groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("rows_after"))
+    cond_cols = list(PARTITION_KEY)
+    return (
+        _null_safe_join(changes, sizes_after, cond_cols, "left")
+        .transform(lambda df: _null_safe_join(df, sizes_before, cond_cols, "left"))
+        .select(
+            *PARTITION_KEY,
+            F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+            F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+            "new_bars",
+            "changed_bars",
+        )
+    )
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Join on columns where null equals null, keeping the left key columns."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") for c in cols],
+        *[c for c in right.columns if c not in cols],
+    )
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def history_loss(curated: DataFrame, batch: DataFrame) -> DataFrame:
     """Curated rows a replace-mode load would drop without a batch row for them.
 

@@ -171,6 +171,11 @@ def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.revisions(union_provider_bars(spark, tables_dir))
 
 
+def provider_revision_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of refetched bars per provider and month whose values changed."""
+    return qa.revision_rates(union_provider_bars(spark, tables_dir))
+
+
 def provider_close_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily closes of alpha_vantage and finnhub for the same symbol and day."""
     return qa.close_disagreement(dedupe_bars(spark, tables_dir))

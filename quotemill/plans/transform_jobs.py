@@ -148,6 +148,19 @@ def replace_mode_history_loss(
     return curate.history_loss(table(spark, tables_dir, "curated_bars"), batch)
 
 
+def merge_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    day: dt.date | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Per touched partition, what a merge of one day would change (no write)."""
+    all_docs = documents(spark, tables_dir)
+    the_day = day if day is not None else latest_day(all_docs)
+    batch = transform.build_batch(documents(spark, tables_dir, the_day, the_day), as_of)
+    return curate.merge_preview(table(spark, tables_dir, "curated_bars"), batch)
+
+
 def unloaded_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed bars missing from the curated table."""
     deduped = bar_ops.dedupe_bars(bar_ops.provider_bars(documents(spark, tables_dir)))

@@ -112,3 +112,22 @@ def test_compaction_keeps_every_row(spark, scratch, odd_dir):
     transform.stage_table(spark, curated, path)
     transform.compact(spark, path)
     assert rows(sinks.read_curated(spark, path)) == rows(curated.select(*bar_ops.CURATED_COLUMNS))
+
+
+def test_merge_preview_matches_the_merge(spark, odd_dir):
+    from collections import Counter
+
+    from quotemill.plans.bar_jobs import documents
+    from quotemill.plans.context import table
+
+    curated = table(spark, odd_dir, "curated_bars")
+    batch = transform.build_batch(documents(spark, odd_dir), AS_OF)
+    preview = {(r.symbol, r.year, r.month): r for r in curate.merge_preview(curated, batch).collect()}
+    after = Counter((r.symbol, r.year, r.month) for r in curate.merge_result(curated, batch).collect())
+    before = Counter((r.symbol, r.year, r.month) for r in curated.collect())
+    batch_keys = Counter((r.symbol, r.year, r.month) for r in batch.collect())
+    assert set(preview) == set(batch_keys)
+    for part, r in preview.items():
+        assert r.rows_after == after[part]
+        assert r.rows_before == before[part]
+        assert r.new_bars + r.changed_bars <= batch_keys[part]
