@@ -42,7 +42,8 @@ def final_attempts(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         F.col("fetched_at").desc_nulls_last(),
         F.col("response_id").desc(),
     )
-    by_id = key.orderBy("response_id")
+    # The distinct ids of one request are its retries, a handful; the
+    # unordered window reuses the sort of the ranking window.
     ranked = responses.select(
         *REQUEST_KEY,
         "response_id",
@@ -51,18 +52,9 @@ def final_attempts(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         "http_status",
         *carry,
         F.row_number().over(latest_first).alias("_rank"),
-        F.dense_rank().over(by_id).alias("_id_rank"),
+        F.size(F.collect_set("response_id").over(key)).cast("bigint").alias("attempts"),
     )
-    return ranked.select(
-        *REQUEST_KEY,
-        "response_id",
-        "attempt",
-        "fetched_at",
-        "http_status",
-        *carry,
-        F.max("_id_rank").over(key).cast("bigint").alias("attempts"),
-        "_rank",
-    ).where(F.col("_rank") == 1).drop("_rank")
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def alpha_vantage_valid(body: Column) -> Column:
