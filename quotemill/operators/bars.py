@@ -92,41 +92,43 @@ def _entry_of(text: Column) -> Column:
     return F.when(is_object, F.from_json(text, _ALPHA_ENTRY))
 
 
-def alpha_vantage_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
-    """Raw entries of the daily series: ids, ``result_pos, bar_pos`` and texts.
+def _item(result_pos, bar_pos, t, o, h, low, c, v) -> Column:
+    """One raw bar: its place in the document and its element texts."""
+    return F.struct(
+        result_pos.cast("int").alias("result_pos"),
+        bar_pos.cast("int").alias("bar_pos"),
+        t.alias("t"),
+        o.alias("o"),
+        h.alias("h"),
+        low.alias("l"),
+        c.alias("c"),
+        v.alias("v"),
+    )
+
+
+def alpha_vantage_items(payload: Column) -> Column:
+    """Raw bars of a daily-series document, as an array in text order.
 
     ``t`` is the date key and ``o, h, l, c, v`` the five entry fields.  The
     series is parsed straight into a map of entry structs; one entry that is
     not an object would null that map, so only then is the series read as
-    a map of raw texts and each object entry parsed on its own.
+    a map of raw texts and each object entry parsed on its own.  Entries
+    keep their place in the text, non-object entries included.
     """
-    text = _object_text(F.col("payload"))
+    text = _object_text(payload)
     direct = F.from_json(text, _ALPHA_DIRECT)["Time Series (Daily)"]
-    parsed = docs.select(*ids, text.alias("_text"), direct.alias("_direct"))
-    loose = F.from_json(F.col("_text"), _ALPHA_LOOSE)["Time Series (Daily)"]
-    as_entries = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
+    loose = F.from_json(text, _ALPHA_LOOSE)["Time Series (Daily)"]
+    series = F.when(direct.isNotNull(), direct).otherwise(
         F.transform_values(loose, lambda _, v: _entry_of(v))
     )
-    exploded = parsed.select(
-        *ids, F.posexplode(as_entries).alias("bar_pos", "t", "entry")
-    ).where(F.col("entry").isNotNull())
-    return exploded.select(
-        *ids,
-        F.lit(0).alias("result_pos"),
-        "bar_pos",
-        "t",
-        *[F.col("entry")[f].alias(n) for f, n in zip(ALPHA_FIELDS, RAW_COLUMNS[1:])],
+    items = F.transform(
+        F.map_entries(series),
+        lambda e, i: F.when(
+            e["value"].isNotNull(),
+            _item(F.lit(0), i, e["key"], *[e["value"][f] for f in ALPHA_FIELDS]),
+        ),
     )
-
-
-def alpha_vantage_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
-    """One typed bar per object entry of the daily series.
-
-    ``timestamp`` is the date key at 00:00 UTC (null when not a real
-    date); ``bar_pos`` is the entry's place in the text, ``result_pos`` 0.
-    """
-    raw = alpha_vantage_raw_bars(docs, ids)
-    return typed_bars(raw, "alpha_vantage", ids, date_key_to_timestamp)
+    return F.filter(items, lambda x: x.isNotNull())
 
 
 def _zip_rows(arrays: dict[str, Column]) -> Column:
@@ -135,25 +137,81 @@ def _zip_rows(arrays: dict[str, Column]) -> Column:
     return F.when(present, F.arrays_zip(*[c.alias(n) for n, c in arrays.items()]))
 
 
+def _zipped_items(arrays: dict[str, Column], result_pos) -> Column:
+    return F.transform(
+        _zip_rows(arrays),
+        lambda z, i: _item(result_pos, i, *[z[n] for n in RAW_COLUMNS]),
+    )
+
+
+def yahoo_items(payload: Column) -> Column:
+    """Raw bars of a chart document: every result's first quote, by position."""
+    doc = F.from_json(_object_text(payload), _YAHOO)
+
+    def per_result(result: Column, result_pos: Column) -> Column:
+        quote = F.get(result["indicators"]["quote"], 0)
+        arrays = {
+            "t": result["timestamp"],
+            "o": quote["open"],
+            "h": quote["high"],
+            "l": quote["low"],
+            "c": quote["close"],
+            "v": quote["volume"],
+        }
+        return _zipped_items(arrays, result_pos)
+
+    per = F.transform(doc["chart"]["result"], per_result)
+    return F.flatten(F.filter(per, lambda a: a.isNotNull()))
+
+
+def finnhub_items(payload: Column) -> Column:
+    """Raw bars of a candle document with status ``ok``, by position."""
+    doc = F.from_json(_object_text(payload), _FINNHUB)
+    arrays = {n: doc[n] for n in RAW_COLUMNS}
+    return F.when(doc["s"] == "ok", _zipped_items(arrays, F.lit(0)))
+
+
+ITEMS = {
+    "alpha_vantage": alpha_vantage_items,
+    "yahoo": yahoo_items,
+    "finnhub": finnhub_items,
+}
+TIME_READERS = {
+    "alpha_vantage": date_key_to_timestamp,
+    "yahoo": epoch_to_timestamp,
+    "finnhub": epoch_to_timestamp,
+}
+
+
+def _raw(docs: DataFrame, ids: tuple[str, ...], items: Column, keep=()) -> DataFrame:
+    exploded = docs.select(*ids, *keep, F.explode(items).alias("_b"))
+    fields = ("result_pos", "bar_pos", *RAW_COLUMNS)
+    return exploded.select(*ids, *keep, *[F.col("_b")[c].alias(c) for c in fields])
+
+
+def alpha_vantage_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
+    """Raw daily-series entries: ids, ``result_pos, bar_pos`` and element texts."""
+    return _raw(docs, ids, alpha_vantage_items(F.col("payload")))
+
+
 def yahoo_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
     """Raw bars of every chart result: ids, ``result_pos, bar_pos`` and texts."""
-    doc = F.from_json(_object_text(F.col("payload")), _YAHOO)
-    results = docs.select(
-        *ids, F.posexplode(doc["chart"]["result"]).alias("result_pos", "result")
-    ).where(F.col("result").isNotNull())
-    result = F.col("result")
-    quote = F.get(result["indicators"]["quote"], 0)
-    arrays = {
-        "t": result["timestamp"],
-        "o": quote["open"],
-        "h": quote["high"],
-        "l": quote["low"],
-        "c": quote["close"],
-        "v": quote["volume"],
-    }
-    return results.select(
-        *ids, "result_pos", F.posexplode(_zip_rows(arrays)).alias("bar_pos", "bar")
-    ).select(*ids, "result_pos", "bar_pos", *[F.col("bar")[c].alias(c) for c in RAW_COLUMNS])
+    return _raw(docs, ids, yahoo_items(F.col("payload")))
+
+
+def finnhub_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
+    """Raw bars of candle documents with status ``ok``."""
+    return _raw(docs, ids, finnhub_items(F.col("payload")))
+
+
+def alpha_vantage_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
+    """One typed bar per object entry of the daily series.
+
+    ``timestamp`` is the date key at 00:00 UTC (null when not a real
+    date); ``bar_pos`` is the entry's place in the text, ``result_pos`` 0.
+    """
+    raw = alpha_vantage_raw_bars(docs, ids)
+    return typed_bars(raw, "alpha_vantage", ids, date_key_to_timestamp)
 
 
 def yahoo_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
@@ -161,19 +219,6 @@ def yahoo_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
     return typed_bars(yahoo_raw_bars(docs, ids), "yahoo", ids, epoch_to_timestamp)
 
 
-def finnhub_raw_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
-    """Raw bars of candle documents with status ``ok``."""
-    doc = F.from_json(_object_text(F.col("payload")), _FINNHUB)
-    parsed = docs.select(*ids, doc.alias("doc")).where(F.col("doc")["s"] == "ok")
-    d = F.col("doc")
-    arrays = {n: d[n] for n in RAW_COLUMNS}
-    return parsed.select(
-        *ids,
-        F.lit(0).alias("result_pos"),
-        F.posexplode(_zip_rows(arrays)).alias("bar_pos", "bar"),
-    ).select(*ids, "result_pos", "bar_pos", *[F.col("bar")[c].alias(c) for c in RAW_COLUMNS])
-
-
 def finnhub_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
     """One typed bar per position of the ``t, o, h, l, c, v`` arrays."""
     return typed_bars(finnhub_raw_bars(docs, ids), "finnhub", ids, epoch_to_timestamp)
@@ -186,24 +231,37 @@ RAW_READERS = {
 }
 
 
-NORMALISERS = {
-    "alpha_vantage": alpha_vantage_bars,
-    "yahoo": yahoo_bars,
-    "finnhub": finnhub_bars,
-}
-
-
 def provider_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
-    """Bars of a mixed document table, each read by its provider's normaliser.
+    """Bars of a mixed document table, each document read by its provider's rules.
 
-    ``docs`` needs a ``source`` column; each branch filters its provider
-    before parsing, and the branches are stacked by name.
+    ``docs`` needs a ``source`` column.  Every document is parsed by one
+    expression chosen by its provider and exploded once, so a mixed table
+    is scanned a single time instead of once per provider.
     """
-    frames = [
-        fn(docs.where(F.col("source") == source), ids)
-        for source, fn in NORMALISERS.items()
-    ]
-    return union_bars(*frames)
+    source = F.col("source")
+    items = None
+    for name, build in ITEMS.items():
+        branch = build(F.col("payload"))
+        if items is None:
+            items = F.when(source == name, branch)
+        else:
+            items = items.when(source == name, branch)
+    raw = _raw(docs, ids, items, keep=("source",))
+    time = F.when(source == "alpha_vantage", date_key_to_timestamp(F.col("t"))).otherwise(
+        epoch_to_timestamp(F.col("t"))
+    )
+    return raw.select(
+        *[F.col(i) for i in ids],
+        "source",
+        "result_pos",
+        "bar_pos",
+        time.alias("timestamp"),
+        read_double(F.col("o")).alias("open"),
+        read_double(F.col("h")).alias("high"),
+        read_double(F.col("l")).alias("low"),
+        read_double(F.col("c")).alias("close"),
+        read_volume(F.col("v")).alias("volume"),
+    )
 
 
 def union_bars(*frames: DataFrame) -> DataFrame:
