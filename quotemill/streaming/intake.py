@@ -22,7 +22,11 @@ from quotemill.operators import intake as intake_ops
 from quotemill.operators.responses import REQUEST_KEY, classify
 from quotemill.operators.symbols import request_plan
 from quotemill.plans.intake import latest_documents
-from quotemill.streaming.common import change_log_writer, latest_from_change_log
+from quotemill.streaming.common import (
+    DEFAULT_TRIGGER,
+    change_log_writer,
+    latest_from_change_log,
+)
 
 FINAL_FIELDS = (
     "attempt",
@@ -70,7 +74,7 @@ def final_attempt_updates(responses: DataFrame, keep_documents: bool = True) ->
 
 
 def start_outcome_stream(
-    responses: DataFrame, outcome_log: str, checkpoint: str
+    responses: DataFrame, outcome_log: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the current outcome of every request key in a change log."""
     return (
@@ -78,7 +82,7 @@ def start_outcome_stream(
         .writeStream.outputMode("update")
         .foreachBatch(change_log_writer(outcome_log))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
@@ -97,7 +101,7 @@ def _run_outcomes(
 
 
 def start_document_stream(
-    responses: DataFrame, outcome_log: str, checkpoint: str
+    responses: DataFrame, outcome_log: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the final attempt of every request key, with its document, current.
 
@@ -109,7 +113,7 @@ def start_document_stream(
         .writeStream.outputMode("update")
         .foreachBatch(change_log_writer(outcome_log))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
