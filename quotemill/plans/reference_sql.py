@@ -290,6 +290,142 @@ SELECT timestamp, open, high, low, close, volume, symbol, source, ingestion_time
 FROM curated_bars
 """
 
+# Run summary ignoring providers a run did not select.
+SYMBOLS_FETCHED_PER_RUN_SELECTED = f"""
+WITH o AS ({OUTCOME_PER_REQUEST}),
+per_symbol AS (
+  SELECT run_id, symbol, bool_and(status <> 'error') AS all_ok FROM o GROUP BY run_id, symbol
+)
+SELECT run_id, count(*) AS total, count(*) FILTER (WHERE all_ok) AS fetched,
+       count(*) - count(*) FILTER (WHERE all_ok) AS errors
+FROM per_symbol GROUP BY run_id
+"""
+
+# Where each planned request is filed.
+DESTINATION_PER_REQUEST = f"""
+WITH o AS ({OUTCOME_PER_REQUEST})
+SELECT o.run_id, o.source, o.symbol,
+       CASE WHEN r.dry_run OR o.status = 'skipped' THEN 'none'
+            WHEN o.status = 'ok' THEN 'landing' ELSE 'quarantine' END AS destination,
+       o.ingest_date
+FROM o JOIN run_requests r USING (run_id)
+"""
+
+# Daily requests, successes and errors per provider.
+PROVIDER_DAILY_ERROR_RATES = f"""
+SELECT source, ingest_date, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       (count(*) FILTER (WHERE status = 'error'))::DOUBLE / count(*) AS error_rate
+FROM ({OUTCOME_PER_REQUEST}) WHERE status <> 'skipped'
+GROUP BY source, ingest_date
+"""
+
+# Rejected requests per provider, reason and month.
+REJECTIONS_PER_MONTH = f"""
+SELECT source, reason, strftime(ingest_date, '%Y-%m') AS month,
+       count(*) AS requests, count(DISTINCT symbol) AS symbols
+FROM ({OUTCOME_PER_REQUEST}) WHERE status = 'error'
+GROUP BY ALL
+"""
+
+# The twenty symbols with most failed requests.
+MOST_FAILING_SYMBOLS = f"""
+WITH e AS (
+  SELECT symbol, count(*) AS errors, count(DISTINCT reason) AS reasons
+  FROM ({OUTCOME_PER_REQUEST}) WHERE status = 'error' GROUP BY symbol
+)
+SELECT CAST(row_number() OVER (ORDER BY errors DESC, symbol) AS INTEGER) AS rank,
+       symbol, errors, reasons
+FROM e ORDER BY errors DESC, symbol LIMIT 20
+"""
+
+# Symbol and provider pairs without a success for more than thirty days.
+PAIRS_WITHOUT_RECENT_SUCCESS = f"""
+WITH t AS (SELECT * FROM ({OUTCOME_PER_REQUEST}) WHERE status <> 'skipped'),
+r AS (SELECT max(ingest_date) AS latest FROM t),
+p AS (
+  SELECT symbol, source, max(ingest_date) FILTER (WHERE status = 'ok') AS last_ok_date,
+         max(ingest_date) AS last_request_date
+  FROM t GROUP BY symbol, source
+)
+SELECT symbol, source, last_ok_date, last_request_date,
+       CAST(r.latest - last_ok_date AS INTEGER) AS days_since_ok
+FROM p, r
+WHERE last_ok_date IS NULL OR r.latest - last_ok_date > 30
+"""
+
+# Requests per provider and attempt count, and how many ended accepted.
+ATTEMPTS_PER_REQUEST = f"""
+WITH f AS ({FINAL_ATTEMPT_PER_REQUEST}), c AS ({FINAL_ANSWER_STATUS})
+SELECT f.source, f.attempts, count(*) AS requests,
+       count(*) FILTER (WHERE c.status = 'ok') AS final_ok
+FROM f JOIN c USING (run_id, source, symbol)
+GROUP BY f.source, f.attempts
+"""
+
+# Size statistics of accepted final bodies per provider.
+ACCEPTED_BODY_SIZES = f"""
+WITH d AS (SELECT DISTINCT * FROM responses),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id, source, symbol
+    ORDER BY attempt DESC, fetched_at DESC NULLS LAST, response_id DESC) AS rn
+  FROM d
+),
+final AS (SELECT *, {_REASON} AS reason FROM ranked WHERE rn = 1)
+SELECT source, count(*) AS documents, min(length(body)) AS min_chars,
+       max(length(body)) AS max_chars, avg(length(body)) AS avg_chars
+FROM final WHERE reason IS NULL GROUP BY source
+"""
+
+# Every symbol ever requested, with first and last request and run count.
+SYMBOL_REQUEST_HISTORY = f"""
+WITH lists AS (
+  SELECT run_id, coalesce(string_split(symbols_arg, ','), []) AS parts FROM run_requests
+),
+pieces AS (
+  SELECT run_id, regexp_replace(parts[i], '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS symbol
+  FROM lists, range(1, len(parts) + 1) AS t(i)
+),
+typed AS (SELECT DISTINCT run_id, symbol FROM pieces WHERE symbol <> ''),
+fallback AS (
+  SELECT r.run_id, w.symbol FROM run_requests r CROSS JOIN watchlist w
+  WHERE r.run_id NOT IN (SELECT run_id FROM typed)
+),
+s AS (
+  SELECT run_id, symbol, false AS from_default FROM typed
+  UNION ALL SELECT run_id, symbol, true FROM fallback
+)
+SELECT symbol, count(DISTINCT run_id) AS runs, min(r.requested_at) AS first_requested,
+       max(r.requested_at) AS last_requested, bool_or(from_default) AS from_default
+FROM s JOIN run_requests r USING (run_id) GROUP BY symbol
+"""
+
+_VALIDITY = """
+SELECT DISTINCT response_id, run_id, symbol,
+  coalesce(CASE WHEN json_valid(body) THEN ({rule}) ELSE false END, false) AS valid
+FROM responses WHERE source = '{source}' AND transport_error IS NULL
+"""
+
+# Whether each alpha_vantage answer holds the daily series key.
+ALPHA_VANTAGE_ANSWER_VALID = _VALIDITY.format(
+    source="alpha_vantage",
+    rule="json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'Time Series (Daily)')",
+)
+# Whether each yahoo answer holds a chart object with a result entry.
+YAHOO_ANSWER_VALID = _VALIDITY.format(
+    source="yahoo",
+    rule="json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.chart') = 'OBJECT', false)"
+    " AND list_contains(json_keys(body, '$.chart'), 'result')",
+)
+# Whether each finnhub answer is a candle object with status ok.
+FINNHUB_ANSWER_VALID = _VALIDITY.format(
+    source="finnhub",
+    rule="json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.s') = 'VARCHAR', false)"
+    " AND json_extract_string(body, '$.s') = 'ok'",
+)
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -312,4 +448,16 @@ ALL = {
     "partition_inventory": CURATED_PARTITION_SIZES,
     "read_symbol_history": WATCHLIST_HISTORY,
     "compact_curated_partitions": CURATED_ROWS,
+    "run_summary_selected_policy": SYMBOLS_FETCHED_PER_RUN_SELECTED,
+    "route_landing_quarantine": DESTINATION_PER_REQUEST,
+    "provider_error_rates_daily": PROVIDER_DAILY_ERROR_RATES,
+    "quarantine_reasons_by_month": REJECTIONS_PER_MONTH,
+    "top_failing_symbols": MOST_FAILING_SYMBOLS,
+    "stale_symbols": PAIRS_WITHOUT_RECENT_SUCCESS,
+    "retry_attempt_stats": ATTEMPTS_PER_REQUEST,
+    "payload_size_stats": ACCEPTED_BODY_SIZES,
+    "requested_symbols_history": SYMBOL_REQUEST_HISTORY,
+    "alpha_vantage_validity": ALPHA_VANTAGE_ANSWER_VALID,
+    "yahoo_validity": YAHOO_ANSWER_VALID,
+    "finnhub_validity": FINNHUB_ANSWER_VALID,
 }

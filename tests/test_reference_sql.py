@@ -26,6 +26,18 @@ CASES = [
     (transform_jobs.curated_latest_bar, reference_sql.LATEST_CURATED_BAR),
     (transform_jobs.partition_inventory, reference_sql.CURATED_PARTITION_SIZES),
     (transform_jobs.read_symbol_history, reference_sql.WATCHLIST_HISTORY),
+    (intake_jobs.run_summary_selected_policy, reference_sql.SYMBOLS_FETCHED_PER_RUN_SELECTED),
+    (intake_jobs.route_landing_quarantine, reference_sql.DESTINATION_PER_REQUEST),
+    (intake_jobs.alpha_vantage_validity, reference_sql.ALPHA_VANTAGE_ANSWER_VALID),
+    (intake_jobs.yahoo_validity, reference_sql.YAHOO_ANSWER_VALID),
+    (intake_jobs.finnhub_validity, reference_sql.FINNHUB_ANSWER_VALID),
+    (monitor_jobs.provider_error_rates_daily, reference_sql.PROVIDER_DAILY_ERROR_RATES),
+    (monitor_jobs.quarantine_reasons_by_month, reference_sql.REJECTIONS_PER_MONTH),
+    (monitor_jobs.top_failing_symbols, reference_sql.MOST_FAILING_SYMBOLS),
+    (monitor_jobs.stale_symbols, reference_sql.PAIRS_WITHOUT_RECENT_SUCCESS),
+    (monitor_jobs.retry_attempt_stats, reference_sql.ATTEMPTS_PER_REQUEST),
+    (monitor_jobs.payload_size_stats, reference_sql.ACCEPTED_BODY_SIZES),
+    (monitor_jobs.requested_symbols_history, reference_sql.SYMBOL_REQUEST_HISTORY),
 ]
 
 
