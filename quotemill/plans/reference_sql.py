@@ -426,6 +426,62 @@ FINNHUB_ANSWER_VALID = _VALIDITY.format(
     " AND json_extract_string(body, '$.s') = 'ok'",
 )
 
+# Longest and current runs of failed requests per symbol and provider.
+FAILURE_RUNS_PER_PAIR = f"""
+WITH o AS (
+  SELECT o.symbol, o.source, o.status, o.run_id, r.requested_at
+  FROM ({OUTCOME_PER_REQUEST}) o JOIN run_requests r USING (run_id)
+  WHERE o.status <> 'skipped'
+),
+seq AS (
+  SELECT symbol, source, status,
+         sum(CASE WHEN status = 'ok' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY symbol, source ORDER BY requested_at, run_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS oks
+  FROM o
+),
+runs AS (
+  SELECT symbol, source, oks, count(*) AS len FROM seq WHERE status = 'error'
+  GROUP BY symbol, source, oks
+),
+pairs AS (
+  SELECT symbol, source, count(*) AS requests,
+         count(*) FILTER (WHERE status = 'error') AS errors, max(oks) AS total_oks
+  FROM seq GROUP BY symbol, source
+)
+SELECT p.symbol, p.source, p.requests, p.errors,
+       CAST(coalesce(max(r.len), 0) AS INTEGER) AS longest_error_streak,
+       CAST(coalesce(max(r.len) FILTER (WHERE r.oks = p.total_oks), 0) AS INTEGER)
+         AS current_error_streak
+FROM pairs p LEFT JOIN runs r USING (symbol, source)
+GROUP BY p.symbol, p.source, p.requests, p.errors
+"""
+
+# Weekdays in the folder's span on which a provider landed no document.
+WEEKDAYS_WITHOUT_DOCUMENTS = f"""
+WITH d AS ({_DOCS}),
+span AS (SELECT min(ingest_date) AS lo, max(ingest_date) AS hi FROM d),
+days AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM span WHERE lo IS NOT NULL
+),
+grid AS (
+  SELECT p.source, days.day
+  FROM days CROSS JOIN (VALUES ('alpha_vantage'), ('yahoo'), ('finnhub')) AS p(source)
+  WHERE isodow(days.day) <= 5
+)
+SELECT source, day FROM grid
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.source = grid.source AND d.ingest_date = grid.day)
+"""
+
+# Symbols requested under spellings that differ only in letter case.
+CASE_VARIANT_SYMBOLS = f"""
+WITH s AS ({REQUESTED_SYMBOLS_PER_RUN})
+SELECT upper(symbol) AS folded, list_sort(list(DISTINCT symbol)) AS spellings,
+       count(DISTINCT run_id) AS runs
+FROM s GROUP BY upper(symbol) HAVING count(DISTINCT symbol) >= 2
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -460,4 +516,7 @@ ALL = {
     "alpha_vantage_validity": ALPHA_VANTAGE_ANSWER_VALID,
     "yahoo_validity": YAHOO_ANSWER_VALID,
     "finnhub_validity": FINNHUB_ANSWER_VALID,
+    "symbol_failure_streaks": FAILURE_RUNS_PER_PAIR,
+    "missed_run_days": WEEKDAYS_WITHOUT_DOCUMENTS,
+    "symbol_case_collisions": CASE_VARIANT_SYMBOLS,
 }

@@ -38,6 +38,9 @@ CASES = [
     (monitor_jobs.retry_attempt_stats, reference_sql.ATTEMPTS_PER_REQUEST),
     (monitor_jobs.payload_size_stats, reference_sql.ACCEPTED_BODY_SIZES),
     (monitor_jobs.requested_symbols_history, reference_sql.SYMBOL_REQUEST_HISTORY),
+    (monitor_jobs.symbol_failure_streaks, reference_sql.FAILURE_RUNS_PER_PAIR),
+    (monitor_jobs.symbol_case_collisions, reference_sql.CASE_VARIANT_SYMBOLS),
+    (bar_jobs.missed_run_days, reference_sql.WEEKDAYS_WITHOUT_DOCUMENTS),
 ]
 
 
@@ -46,6 +49,8 @@ def _norm(value):
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return round(value, 6)
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 
