@@ -247,3 +247,126 @@ def duplicate_keys(bars: list[tuple]) -> list[tuple]:
         for key, v in groups.items()
         if len(v) > 1
     ]
+
+
+def _all_bars(folder):
+    return alpha_bars(folder) + yahoo_bars(folder) + finnhub_bars(folder)
+
+
+def coverage(folder):
+    days: dict = {}
+    for sym, src, ts, *_ in dedupe(_all_bars(folder)):
+        if ts is not None:
+            days.setdefault((sym, ts.date()), set()).add(src)
+    return [
+        (sym, day, "alpha_vantage" in s, "yahoo" in s, "finnhub" in s, len(s))
+        for (sym, day), s in days.items()
+    ]
+
+
+def gaps(folder):
+    series: dict = {}
+    for sym, src, ts, *_ in dedupe(_all_bars(folder)):
+        if ts is not None and src in ("alpha_vantage", "finnhub"):
+            series.setdefault((sym, src), set()).add(ts.date())
+    out = []
+    for (sym, src), days in series.items():
+        ordered = sorted(days)
+        for a, b in zip(ordered, ordered[1:]):
+            missing = sum(
+                1 for k in range(1, (b - a).days) if (a + dt.timedelta(days=k)).weekday() < 5
+            )
+            if missing:
+                out.append((sym, src, a, b, missing))
+    return out
+
+
+def violations(folder):
+    out = []
+
+    def lt(x, y):
+        return x is not None and y is not None and x < y
+
+    for sym, src, ts, o, h, lo, c, v in dedupe(_all_bars(folder)):
+        if lt(h, lo):
+            out.append((sym, src, ts, "high_below_low"))
+        if lt(o, lo) or lt(h, o):
+            out.append((sym, src, ts, "open_outside"))
+        if lt(c, lo) or lt(h, c):
+            out.append((sym, src, ts, "close_outside"))
+        if any(x is not None and x <= 0 for x in (o, h, lo, c)):
+            out.append((sym, src, ts, "non_positive_price"))
+        if v is not None and v < 0:
+            out.append((sym, src, ts, "negative_volume"))
+    return out
+
+
+def null_values(folder):
+    groups: dict = {}
+    for sym, src, ts, *vals in dedupe(_all_bars(folder)):
+        key = (src, ts.year if ts else None, ts.month if ts else None)
+        g = groups.setdefault(key, [0, 0, 0])
+        g[0] += 1
+        g[1] += any(x is None for x in vals)
+        g[2] += all(x is None for x in vals)
+    return [(*k, *v) for k, v in groups.items()]
+
+
+def intraday_rollup(folder):
+    days: dict = {}
+    for sym, src, ts, o, h, lo, c, v in dedupe(_all_bars(folder)):
+        if src == "yahoo" and ts is not None:
+            days.setdefault((sym, ts.date()), []).append((ts, o, h, lo, c, v))
+    out = []
+    for (sym, day), bars in days.items():
+        bars.sort()
+        opens = [b[1] for b in bars if b[1] is not None]
+        closes = [b[4] for b in bars if b[4] is not None]
+        highs = [b[2] for b in bars if b[2] is not None]
+        lows = [b[3] for b in bars if b[3] is not None]
+        vols = [b[5] for b in bars if b[5] is not None]
+        out.append(
+            (sym, day, len(bars), opens[0] if opens else None, max(highs) if highs else None,
+             min(lows) if lows else None, closes[-1] if closes else None,
+             sum(vols) if vols else None)
+        )
+    return out
+
+
+def close_disagreement(folder):
+    closes: dict = {}
+    for sym, src, ts, o, h, lo, c, v in dedupe(_all_bars(folder)):
+        if c is not None and src in ("alpha_vantage", "finnhub"):
+            closes.setdefault((sym, ts), {})[src] = c
+    out = []
+    for (sym, ts), by in closes.items():
+        if len(by) == 2:
+            a, f = by["alpha_vantage"], by["finnhub"]
+            d = abs(a - f)
+            out.append((sym, ts, a, f, d, d / abs(f) if f != 0 else None))
+    return out
+
+
+def revisions(folder):
+    kept: dict = {}
+    for path, day, sym, src, rpos, pos, ts, *vals in _all_bars(folder):
+        if ts is None:
+            continue
+        k = (path, sym, src, ts)
+        if k not in kept or (rpos, pos) > kept[k][0]:
+            kept[k] = ((rpos, pos), day, tuple(vals))
+    per_key: dict = {}
+    for (path, sym, src, ts), (_, day, vals) in kept.items():
+        per_key.setdefault((sym, src, ts), []).append((day, path, vals))
+    out = []
+    for (sym, src, ts), rows in per_key.items():
+        days = {r[0] for r in rows}
+        versions = {r[2] for r in rows}
+        if len(days) >= 2 and len(versions) >= 2:
+            rows.sort()
+            first, last = rows[0][2], rows[-1][2]
+            out.append(
+                (sym, src, ts, len(versions), rows[0][0], rows[-1][0], first[3], last[3],
+                 first[4], last[4])
+            )
+    return out

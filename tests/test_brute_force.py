@@ -61,3 +61,24 @@ def test_duplicate_audit(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     bars = bf.alpha_bars(folder) + bf.yahoo_bars(folder) + bf.finnhub_bars(folder)
     _cmp(bar_jobs.duplicate_bar_audit(spark, folder).collect(), bf.duplicate_keys(bars))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job,expected",
+    [
+        (bar_jobs.provider_coverage, bf.coverage),
+        (bar_jobs.daily_bar_gaps, bf.gaps),
+        (bar_jobs.ohlc_sanity_violations, bf.violations),
+        (bar_jobs.null_value_bars, bf.null_values),
+        (bar_jobs.yahoo_intraday_daily_rollup, bf.intraday_rollup),
+        (bar_jobs.provider_close_disagreement, bf.close_disagreement),
+        (bar_jobs.bar_revisions, bf.revisions),
+    ],
+    ids=["coverage", "gaps", "violations", "nulls", "rollup", "closes", "revisions"],
+)
+def test_bar_analytics(spark, data_root, folder_name, job, expected):
+    folder = f"{data_root}/{folder_name}"
+    got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in job(spark, folder).collect()]
+    want = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in expected(folder)]
+    _cmp(got, want)
