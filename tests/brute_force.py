@@ -370,3 +370,68 @@ def revisions(folder):
                  first[4], last[4])
             )
     return out
+
+
+def _raw_alpha(folder):
+    for path, source, day, sym, content in data_files(folder):
+        if source != "alpha_vantage":
+            continue
+        doc = _parse(content)
+        series = _get(doc, "Time Series (Daily)") if _is_obj(doc) else None
+        if not _is_obj(series):
+            continue
+        for key, entry in series:
+            if _is_obj(entry):
+                yield key, entry
+
+
+def date_keys(folder):
+    counts: dict = {}
+    for key, _ in _raw_alpha(folder):
+        counts[key] = counts.get(key, 0) + 1
+    return [(k, date_key_time(k), n) for k, n in counts.items()]
+
+
+def epochs(folder):
+    elements: dict = {}
+    for path, source, day, sym, content in data_files(folder):
+        doc = _parse(content)
+        if not _is_obj(doc):
+            continue
+        if source == "finnhub" and _get(doc, "s") == "ok":
+            arrays = [_get(doc, f) for f in "tohlcv"]
+            z = _zip(arrays)
+            if z:
+                for row in z:
+                    elements.setdefault(source, []).append(row[0])
+        if source == "yahoo":
+            chart = _get(doc, "chart")
+            results = _get(chart, "result") if _is_obj(chart) else None
+            if not isinstance(results, list) or (_is_obj(results) and results):
+                continue
+            for res in results:
+                if not _is_obj(res) or not res:
+                    continue
+                ind = _get(res, "indicators")
+                quotes = _get(ind, "quote") if _is_obj(ind) else None
+                if not isinstance(quotes, list) or not quotes or (_is_obj(quotes) and quotes):
+                    continue
+                q = quotes[0]
+                if not _is_obj(q):
+                    continue
+                arrays = [_get(res, "timestamp")] + [_get(q, f) for f in ("open", "high", "low", "close", "volume")]
+                z = _zip(arrays)
+                if z:
+                    for row in z:
+                        elements.setdefault(source, []).append(row[0])
+    out: dict = {}
+    for source, values in elements.items():
+        for v in values:
+            t = _text(v)
+            if t is None or not _NUM.match(t):
+                continue
+            d = Decimal(t)
+            if d != d.to_integral_value() or not (-(2**63) <= int(d) < 2**63):
+                continue
+            out[(source, int(d))] = out.get((source, int(d)), 0) + 1
+    return [(s, e, epoch_time(str(e)), n) for (s, e), n in out.items()]

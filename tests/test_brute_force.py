@@ -82,3 +82,10 @@ def test_bar_analytics(spark, data_root, folder_name, job, expected):
     got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in job(spark, folder).collect()]
     want = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in expected(folder)]
     _cmp(got, want)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_date_keys_and_epochs(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    _cmp(bar_jobs.alpha_date_keys(spark, folder).collect(), bf.date_keys(folder))
+    _cmp(bar_jobs.provider_epoch_times(spark, folder).collect(), bf.epochs(folder))
