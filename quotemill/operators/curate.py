@@ -24,12 +24,17 @@ def touched_partitions(batch: DataFrame) -> DataFrame:
 
 
 def in_partitions(table: DataFrame, partitions: DataFrame, keep: bool) -> DataFrame:
-    """Rows of ``table`` inside (``keep``) or outside the given partitions."""
+    """Rows of ``table`` inside (``keep``) or outside the given partitions.
+
+    Symbols are never null, so they are compared with plain equality; that
+    leaves ``symbol`` an ordinary join key on a partition column, which lets
+    Spark prune the table's symbol folders at run time from the (small)
+    list of touched partitions.  Year and month compare null-safely.
+    """
     parts = partitions.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_KEY])
-    cond = None
-    for c in PARTITION_KEY:
-        part = table[c].eqNullSafe(parts[f"_p_{c}"])
-        cond = part if cond is None else cond & part
+    cond = table["symbol"] == parts["_p_symbol"]
+    for c in ("year", "month"):
+        cond = cond & table[c].eqNullSafe(parts[f"_p_{c}"])
     how = "left_semi" if keep else "left_anti"
     return table.join(parts, cond, how)
 
