@@ -64,11 +64,23 @@ def write_landing(rows: DataFrame, path: str) -> None:
     _replace_partitions(rows.select(*cols), path, LANDING_PARTITIONS)
 
 
+LANDING_COLUMNS = ("run_id", "source", "ingest_date", "symbol", "fetched_at", "payload")
+QUARANTINE_COLUMNS = (
+    "run_id",
+    "source",
+    "ingest_date",
+    "symbol",
+    "reason",
+    "retry_after_s",
+    "fetched_at",
+    "document",
+)
+SUMMARY_COLUMNS = ("run_id", "total", "fetched", "errors", "per_symbol")
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landing table: ``run_id, source, ingest_date, symbol, fetched_at, payload``."""
-    return _read(spark, path, LANDING_SCHEMA).select(
-        "run_id", "source", "ingest_date", "symbol", "fetched_at", "payload"
-    )
+    return _read(spark, path, LANDING_SCHEMA).select(*LANDING_COLUMNS)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
@@ -86,16 +98,7 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine table in its documented column order."""
-    return _read(spark, path, QUARANTINE_SCHEMA).select(
-        "run_id",
-        "source",
-        "ingest_date",
-        "symbol",
-        "reason",
-        "retry_after_s",
-        "fetched_at",
-        "document",
-    )
+    return _read(spark, path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 def write_summaries(records: DataFrame, path: str) -> None:
@@ -106,9 +109,7 @@ def write_summaries(records: DataFrame, path: str) -> None:
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     """The run summaries: ``run_id, total, fetched, errors, per_symbol``."""
-    return _read(spark, path, SUMMARY_SCHEMA).select(
-        "run_id", "total", "fetched", "errors", "per_symbol"
-    )
+    return _read(spark, path, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
 
 
 def write_curated(bars: DataFrame, path: str) -> None:

@@ -211,3 +211,22 @@ def test_run_summary_policies(spark, watchlist):
     }
     assert every == {rid1: (3, 2, 1), rid2: (3, 0, 3)}
     assert chosen == {rid1: (3, 2, 1), rid2: (3, 3, 0)}
+
+
+def test_dry_runs_file_no_documents_but_keep_summaries(spark, watchlist, scratch):
+    import os
+
+    from quotemill.plans import intake as pipeline
+
+    rid = "20240201T180000Z"
+    runs = spark.createDataFrame([run(rid, "A", save=True)], RUN_SCHEMA)
+    answers = spark.createDataFrame(
+        [answer(1, rid, "alpha_vantage", "A", body=ALPHA_OK), answer(2, rid, "yahoo", "A", 500, "x")],
+        RESP_SCHEMA,
+    )
+    result = pipeline.run_intake(spark, runs, answers, watchlist, scratch, all_dry=True)
+    assert not os.path.exists(os.path.join(scratch, "landing"))
+    assert not os.path.exists(os.path.join(scratch, "quarantine"))
+    summary = pipeline.read_summaries(spark, result.summary_path).collect()
+    assert [(r.run_id, r.total, r.fetched, r.errors) for r in summary] == [(rid, 1, 0, 1)]
+    assert len(summary[0].per_symbol) == 1
