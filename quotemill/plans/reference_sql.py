@@ -482,6 +482,151 @@ SELECT upper(symbol) AS folded, list_sort(list(DISTINCT symbol)) AS spellings,
 FROM s GROUP BY upper(symbol) HAVING count(DISTINCT symbol) >= 2
 """
 
+# Reading JSON leaves the way the bar table types them, in DuckDB terms.
+_NUMBER = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _double_sql(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_NUMBER}) THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+def _volume_sql(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, {_NUMBER}) THEN CASE WHEN regexp_matches({x}, "
+        f"'^[+-]?[0-9]+$') THEN TRY_CAST({x} AS BIGINT) ELSE TRY_CAST(trunc(TRY_CAST({x} "
+        f"AS DECIMAL(38,10))) AS BIGINT) END END"
+    )
+
+
+def _epoch_sql(x: str) -> str:
+    seconds = f"TRY_CAST({x} AS DECIMAL(38,6))"
+    return (
+        f"CASE WHEN regexp_matches({x}, {_NUMBER}) AND {seconds} BETWEEN -62135596800 "
+        f"AND 253402300799 THEN make_timestamp(CAST({seconds} * 1000000 AS BIGINT)) END"
+    )
+
+
+def _element(array: str, pos: str = "pos") -> str:
+    return f"json_extract_string({array}, '$[' || {pos} || ']')"
+
+
+# Bars of every daily-series document, one per object entry in text order.
+ALPHA_VANTAGE_DOCUMENT_BARS = f"""
+WITH d AS (SELECT * FROM ({_DOCS}) WHERE source = 'alpha_vantage'),
+s AS (
+  SELECT file_path, ingest_date, symbol,
+         json_extract(payload, '$."Time Series (Daily)"') AS series
+  FROM d WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+k AS (
+  SELECT file_path, ingest_date, symbol, series,
+         unnest(json_keys(series)) AS key, unnest(range(len(json_keys(series)))) AS pos
+  FROM s WHERE json_type(series) = 'OBJECT'
+),
+e AS (SELECT *, json_extract(series, '$."' || key || '"') AS entry FROM k)
+SELECT file_path, ingest_date, symbol, 'alpha_vantage' AS source, 0 AS result_pos,
+  CAST(pos AS INTEGER) AS bar_pos,
+  CASE WHEN regexp_matches(key, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+       THEN CAST(TRY_CAST(key AS DATE) AS TIMESTAMP) END AS "timestamp",
+  {_double_sql("json_extract_string(entry, '$.\"1. open\"')")} AS open,
+  {_double_sql("json_extract_string(entry, '$.\"2. high\"')")} AS high,
+  {_double_sql("json_extract_string(entry, '$.\"3. low\"')")} AS low,
+  {_double_sql("json_extract_string(entry, '$.\"4. close\"')")} AS close,
+  {_volume_sql("json_extract_string(entry, '$.\"5. volume\"')")} AS volume
+FROM e WHERE json_type(entry) = 'OBJECT'
+"""
+
+
+def _zipped_bars(source: str, arrays_cte: str, result_pos: str) -> str:
+    """Bars from six parallel arrays ``t, o, h, l, c, v`` padded to the longest."""
+    lengths = ", ".join(f"CAST(json_array_length({a}) AS BIGINT)" for a in "tohlcv")
+    present = " AND ".join(f"coalesce(json_type({a}) = 'ARRAY', false)" for a in "tohlcv")
+    return f"""
+  SELECT file_path, ingest_date, symbol, '{source}' AS source,
+    CAST({result_pos} AS INTEGER) AS result_pos, CAST(pos AS INTEGER) AS bar_pos,
+    {_epoch_sql(_element("t"))} AS "timestamp",
+    {_double_sql(_element("o"))} AS open, {_double_sql(_element("h"))} AS high,
+    {_double_sql(_element("l"))} AS low, {_double_sql(_element("c"))} AS close,
+    {_volume_sql(_element("v"))} AS volume
+  FROM (
+    SELECT *, unnest(range(greatest({lengths}))) AS pos
+    FROM {arrays_cte} WHERE {present}
+  )
+"""
+
+
+# Bars of every chart document: each result's first quote, by position.
+YAHOO_DOCUMENT_BARS = f"""
+WITH d AS (SELECT * FROM ({_DOCS}) WHERE source = 'yahoo'),
+r AS (
+  SELECT file_path, ingest_date, symbol, json_extract(payload, '$.chart.result') AS results
+  FROM d WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+each AS (
+  SELECT file_path, ingest_date, symbol, results,
+         unnest(range(CAST(json_array_length(results) AS BIGINT))) AS rpos
+  FROM r WHERE coalesce(json_type(results) = 'ARRAY', false)
+),
+q AS (
+  SELECT file_path, ingest_date, symbol, rpos,
+         json_extract(results, '$[' || rpos || ']') AS res
+  FROM each
+),
+arrays AS (
+  SELECT file_path, ingest_date, symbol, rpos,
+    json_extract(res, '$.timestamp') AS t,
+    json_extract(res, '$.indicators.quote[0].open') AS o,
+    json_extract(res, '$.indicators.quote[0].high') AS h,
+    json_extract(res, '$.indicators.quote[0].low') AS l,
+    json_extract(res, '$.indicators.quote[0].close') AS c,
+    json_extract(res, '$.indicators.quote[0].volume') AS v
+  FROM q WHERE coalesce(json_type(res) = 'OBJECT', false)
+)
+{_zipped_bars("yahoo", "arrays", "rpos")}
+"""
+
+# Bars of every candle document with status ok.
+FINNHUB_DOCUMENT_BARS = f"""
+WITH d AS (SELECT * FROM ({_DOCS}) WHERE source = 'finnhub'),
+arrays AS (
+  SELECT file_path, ingest_date, symbol,
+    json_extract(payload, '$.t') AS t, json_extract(payload, '$.o') AS o,
+    json_extract(payload, '$.h') AS h, json_extract(payload, '$.l') AS l,
+    json_extract(payload, '$.c') AS c, json_extract(payload, '$.v') AS v
+  FROM d
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND coalesce(json_type(payload, '$.s') = 'VARCHAR', false)
+    AND json_extract_string(payload, '$.s') = 'ok'
+)
+{_zipped_bars("finnhub", "arrays", "0")}
+"""
+
+# Bars of all three providers stacked.
+ALL_DOCUMENT_BARS = f"""
+SELECT * FROM ({ALPHA_VANTAGE_DOCUMENT_BARS})
+UNION ALL
+SELECT * FROM ({YAHOO_DOCUMENT_BARS})
+UNION ALL
+SELECT * FROM ({FINNHUB_DOCUMENT_BARS})
+"""
+
+# One bar per symbol, provider and time from the latest document.
+LATEST_BAR_PER_KEY = f"""
+WITH b AS ({ALL_DOCUMENT_BARS}),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, source, "timestamp"
+    ORDER BY ingest_date DESC, result_pos DESC, bar_pos DESC, open DESC NULLS LAST,
+             high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+             volume DESC NULLS LAST) AS rn
+  FROM b
+)
+SELECT symbol, source, "timestamp", open, high, low, close, volume FROM r WHERE rn = 1
+"""
+
+# Number of bars a full load writes.
+BARS_AFTER_DEDUPE = f"SELECT count(*) AS bars FROM ({LATEST_BAR_PER_KEY})"
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -519,4 +664,10 @@ ALL = {
     "symbol_failure_streaks": FAILURE_RUNS_PER_PAIR,
     "missed_run_days": WEEKDAYS_WITHOUT_DOCUMENTS,
     "symbol_case_collisions": CASE_VARIANT_SYMBOLS,
+    "alpha_vantage_bars": ALPHA_VANTAGE_DOCUMENT_BARS,
+    "yahoo_bars": YAHOO_DOCUMENT_BARS,
+    "finnhub_bars": FINNHUB_DOCUMENT_BARS,
+    "union_provider_bars": ALL_DOCUMENT_BARS,
+    "dedupe_bars": LATEST_BAR_PER_KEY,
+    "bar_count": BARS_AFTER_DEDUPE,
 }

@@ -41,6 +41,12 @@ CASES = [
     (monitor_jobs.symbol_failure_streaks, reference_sql.FAILURE_RUNS_PER_PAIR),
     (monitor_jobs.symbol_case_collisions, reference_sql.CASE_VARIANT_SYMBOLS),
     (bar_jobs.missed_run_days, reference_sql.WEEKDAYS_WITHOUT_DOCUMENTS),
+    (bar_jobs.alpha_vantage_bars, reference_sql.ALPHA_VANTAGE_DOCUMENT_BARS),
+    (bar_jobs.yahoo_bars, reference_sql.YAHOO_DOCUMENT_BARS),
+    (bar_jobs.finnhub_bars, reference_sql.FINNHUB_DOCUMENT_BARS),
+    (bar_jobs.union_provider_bars, reference_sql.ALL_DOCUMENT_BARS),
+    (bar_jobs.dedupe_bars, reference_sql.LATEST_BAR_PER_KEY),
+    (bar_jobs.bar_count, reference_sql.BARS_AFTER_DEDUPE),
 ]
 
 
