@@ -7,6 +7,8 @@ SQL reads JSON with DuckDB's own functions, so it shares no parsing with
 the Spark code it checks.  ``ALL`` maps query names to their SQL.
 """
 
+from quotemill.plans.context import DEFAULT_AS_OF
+
 # The final attempt of each run, provider and symbol, with distinct attempts.
 FINAL_ATTEMPT_PER_REQUEST = """
 WITH d AS (SELECT DISTINCT * FROM responses),
@@ -211,7 +213,7 @@ DATED_LANDING_PATHS = f"SELECT path, kind, source, folder_date, file_name FROM (
 # Files copied into a folder after its day had ended.
 FILES_COPIED_LATE = f"""
 WITH d AS ({_DATED}),
-e AS (SELECT *, CAST(folder_date + 1 AS TIMESTAMPTZ) AS day_end FROM d
+e AS (SELECT *, timezone('UTC', CAST(folder_date + 1 AS TIMESTAMP)) AS day_end FROM d
       WHERE folder_date IS NOT NULL)
 SELECT path, kind, source, folder_date, modified_at,
        CAST(floor((epoch_us(modified_at) - epoch_us(day_end)) / 86400e6) AS INTEGER) AS days_late
@@ -510,9 +512,9 @@ def _element(array: str, pos: str = "pos") -> str:
     return f"json_extract_string({array}, '$[' || {pos} || ']')"
 
 
-# Bars of every daily-series document, one per object entry in text order.
-ALPHA_VANTAGE_DOCUMENT_BARS = f"""
-WITH d AS (SELECT * FROM ({_DOCS}) WHERE source = 'alpha_vantage'),
+def _alpha_bars_sql(docs: str) -> str:
+    return f"""
+WITH d AS (SELECT * FROM ({docs}) WHERE source = 'alpha_vantage'),
 s AS (
   SELECT file_path, ingest_date, symbol,
          json_extract(payload, '$."Time Series (Daily)"') AS series
@@ -537,6 +539,10 @@ FROM e WHERE json_type(entry) = 'OBJECT'
 """
 
 
+# Bars of every daily-series document, one per object entry in text order.
+ALPHA_VANTAGE_DOCUMENT_BARS = _alpha_bars_sql(_DOCS)
+
+
 def _zipped_bars(source: str, arrays_cte: str, result_pos: str) -> str:
     """Bars from six parallel arrays ``t, o, h, l, c, v`` padded to the longest."""
     lengths = ", ".join(f"CAST(json_array_length({a}) AS BIGINT)" for a in "tohlcv")
@@ -555,9 +561,9 @@ def _zipped_bars(source: str, arrays_cte: str, result_pos: str) -> str:
 """
 
 
-# Bars of every chart document: each result's first quote, by position.
-YAHOO_DOCUMENT_BARS = f"""
-WITH d AS (SELECT * FROM ({_DOCS}) WHERE source = 'yahoo'),
+def _yahoo_bars_sql(docs: str) -> str:
+    return f"""
+WITH d AS (SELECT * FROM ({docs}) WHERE source = 'yahoo'),
 r AS (
   SELECT file_path, ingest_date, symbol, json_extract(payload, '$.chart.result') AS results
   FROM d WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -585,9 +591,13 @@ arrays AS (
 {_zipped_bars("yahoo", "arrays", "rpos")}
 """
 
-# Bars of every candle document with status ok.
-FINNHUB_DOCUMENT_BARS = f"""
-WITH d AS (SELECT * FROM ({_DOCS}) WHERE source = 'finnhub'),
+
+# Bars of every chart document: each result's first quote, by position.
+YAHOO_DOCUMENT_BARS = _yahoo_bars_sql(_DOCS)
+
+def _finnhub_bars_sql(docs: str) -> str:
+    return f"""
+WITH d AS (SELECT * FROM ({docs}) WHERE source = 'finnhub'),
 arrays AS (
   SELECT file_path, ingest_date, symbol,
     json_extract(payload, '$.t') AS t, json_extract(payload, '$.o') AS o,
@@ -601,32 +611,237 @@ arrays AS (
 {_zipped_bars("finnhub", "arrays", "0")}
 """
 
-# Bars of all three providers stacked.
-ALL_DOCUMENT_BARS = f"""
-SELECT * FROM ({ALPHA_VANTAGE_DOCUMENT_BARS})
+
+# Bars of every candle document with status ok.
+FINNHUB_DOCUMENT_BARS = _finnhub_bars_sql(_DOCS)
+
+def _all_bars_sql(docs: str) -> str:
+    return f"""
+SELECT * FROM ({_alpha_bars_sql(docs)})
 UNION ALL
-SELECT * FROM ({YAHOO_DOCUMENT_BARS})
+SELECT * FROM ({_yahoo_bars_sql(docs)})
 UNION ALL
-SELECT * FROM ({FINNHUB_DOCUMENT_BARS})
+SELECT * FROM ({_finnhub_bars_sql(docs)})
 """
 
-# One bar per symbol, provider and time from the latest document.
-LATEST_BAR_PER_KEY = f"""
-WITH b AS ({ALL_DOCUMENT_BARS}),
+
+def _latest_bars_sql(docs: str, by: str = "") -> str:
+    keep = f"{by}, " if by else ""
+    return f"""
+WITH b AS ({_all_bars_sql(docs)}),
 r AS (
   SELECT *, row_number() OVER (
-    PARTITION BY symbol, source, "timestamp"
+    PARTITION BY {keep}symbol, source, "timestamp"
     ORDER BY ingest_date DESC, result_pos DESC, bar_pos DESC, open DESC NULLS LAST,
              high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
              volume DESC NULLS LAST) AS rn
   FROM b
 )
-SELECT symbol, source, "timestamp", open, high, low, close, volume FROM r WHERE rn = 1
+SELECT {keep}symbol, source, "timestamp", open, high, low, close, volume FROM r WHERE rn = 1
 """
 
+
+# Bars of all three providers stacked.
+ALL_DOCUMENT_BARS = _all_bars_sql(_DOCS)
+
+# One bar per symbol, provider and time from the latest document.
+LATEST_BAR_PER_KEY = _latest_bars_sql(_DOCS)
+
 # Number of bars a full load writes.
 BARS_AFTER_DEDUPE = f"SELECT count(*) AS bars FROM ({LATEST_BAR_PER_KEY})"
 
+# The load time the example jobs stamp on bars.
+_AS_OF = f"timezone('UTC', TIMESTAMP '{DEFAULT_AS_OF:%Y-%m-%d %H:%M:%S}')"
+_CURATED = (
+    '"timestamp", open, high, low, close, volume, symbol, source, ingestion_time, year, month'
+)
+_LATEST_DAY_DOCS = (
+    f"SELECT * FROM ({_DOCS}) WHERE ingest_date = (SELECT max(ingest_date) FROM ({_DOCS}))"
+)
+
+
+def _enriched_sql(latest: str, keep: str = "") -> str:
+    extra = f"{keep}, " if keep else ""
+    return f"""
+SELECT {extra}timezone('UTC', "timestamp") AS "timestamp", open, high, low, close, volume,
+       symbol, source, {_AS_OF} AS ingestion_time,
+       CAST(year("timestamp") AS INTEGER) AS year, CAST(month("timestamp") AS INTEGER) AS month
+FROM ({latest})
+"""
+
+
+def _replaced_sql(batch: str) -> str:
+    return f"""
+WITH batch AS ({batch}),
+parts AS (SELECT DISTINCT symbol, year, month FROM batch)
+SELECT {_CURATED} FROM curated_bars c
+WHERE NOT EXISTS (
+  SELECT 1 FROM parts p WHERE p.symbol = c.symbol
+    AND p.year IS NOT DISTINCT FROM c.year AND p.month IS NOT DISTINCT FROM c.month)
+UNION ALL
+SELECT {_CURATED} FROM batch
+"""
+
+
+def _merged_sql(batch: str) -> str:
+    return f"""
+WITH batch AS ({batch}),
+parts AS (SELECT DISTINCT symbol, year, month FROM batch),
+marked AS (
+  SELECT c.*, EXISTS (
+    SELECT 1 FROM parts p WHERE p.symbol = c.symbol
+      AND p.year IS NOT DISTINCT FROM c.year AND p.month IS NOT DISTINCT FROM c.month
+  ) AS touched
+  FROM curated_bars c
+),
+candidates AS (
+  SELECT {_CURATED}, 0 AS from_batch FROM marked WHERE touched
+  UNION ALL
+  SELECT {_CURATED}, 1 AS from_batch FROM batch
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, source, "timestamp"
+    ORDER BY from_batch DESC, ingestion_time DESC NULLS LAST, open DESC NULLS LAST,
+             high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+             volume DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST) AS rn
+  FROM candidates
+)
+SELECT {_CURATED} FROM marked WHERE NOT touched
+UNION ALL
+SELECT {_CURATED} FROM ranked WHERE rn = 1
+"""
+
+
+# Deduplicated bars stamped with the load time and their partition keys.
+BARS_WITH_LOAD_STAMP = _enriched_sql(LATEST_BAR_PER_KEY)
+
+# The first five stamped bars by symbol, provider and time.
+FIRST_BARS_OF_LOAD = f"""
+SELECT * FROM ({BARS_WITH_LOAD_STAMP})
+ORDER BY symbol, source, "timestamp" NULLS FIRST LIMIT 5
+"""
+
+# The curated table after loading every document in replace mode.
+CURATED_AFTER_FULL_REPLACE = _replaced_sql(BARS_WITH_LOAD_STAMP)
+
+# The curated table after merging every document.
+CURATED_AFTER_FULL_MERGE = _merged_sql(BARS_WITH_LOAD_STAMP)
+
+_LATEST_DAY_BATCH = _enriched_sql(_latest_bars_sql(_LATEST_DAY_DOCS))
+
+# The curated table after a replace-mode load of the latest folder day.
+CURATED_AFTER_DAY_REPLACE = _replaced_sql(_LATEST_DAY_BATCH)
+
+# The curated table after merging the latest folder day.
+CURATED_AFTER_DAY_MERGE = _merged_sql(_LATEST_DAY_BATCH)
+
+# Day-by-day replace loads: each partition holds the rows of the latest day touching it.
+CURATED_AFTER_REPLAY = _replaced_sql(
+    f"""
+WITH per_day AS ({_enriched_sql(_latest_bars_sql(_DOCS, by="ingest_date"), keep="ingest_date")}),
+last AS (
+  SELECT symbol AS l_symbol, year AS l_year, month AS l_month, max(ingest_date) AS d
+  FROM per_day GROUP BY symbol, year, month
+)
+SELECT {_CURATED} FROM per_day p JOIN last l
+  ON p.symbol = l.l_symbol AND p.year IS NOT DISTINCT FROM l.l_year
+ AND p.month IS NOT DISTINCT FROM l.l_month AND p.ingest_date = l.d
+"""
+)
+
+# Curated rows a replace-mode load of the latest day would drop.
+ROWS_LOST_BY_DAY_REPLACE = f"""
+WITH batch AS ({_LATEST_DAY_BATCH}),
+parts AS (SELECT DISTINCT symbol, year, month FROM batch),
+touched AS (
+  SELECT c.* FROM curated_bars c JOIN parts p ON p.symbol = c.symbol
+   AND p.year IS NOT DISTINCT FROM c.year AND p.month IS NOT DISTINCT FROM c.month
+)
+SELECT symbol, year, month, source, count(*) AS lost_rows FROM touched t
+WHERE NOT EXISTS (
+  SELECT 1 FROM batch b WHERE b.symbol = t.symbol AND b.source = t.source
+    AND b."timestamp" IS NOT DISTINCT FROM t."timestamp")
+GROUP BY symbol, year, month, source
+"""
+
+# Which providers supplied a bar for each symbol and UTC day.
+DAILY_PROVIDER_COVERAGE = f"""
+SELECT symbol, CAST("timestamp" AS DATE) AS day,
+       bool_or(source = 'alpha_vantage') AS has_alpha_vantage,
+       bool_or(source = 'yahoo') AS has_yahoo, bool_or(source = 'finnhub') AS has_finnhub,
+       CAST(count(DISTINCT source) AS INTEGER) AS providers
+FROM ({LATEST_BAR_PER_KEY}) WHERE "timestamp" IS NOT NULL
+GROUP BY symbol, CAST("timestamp" AS DATE)
+"""
+
+# Deduplicated bars breaking price-bar rules, one row per rule.
+PRICE_RULE_BREAKS = f"""
+WITH b AS ({LATEST_BAR_PER_KEY})
+SELECT symbol, source, "timestamp", 'high_below_low' AS rule FROM b WHERE high < low
+UNION ALL SELECT symbol, source, "timestamp", 'open_outside' FROM b
+  WHERE coalesce(open < low, false) OR coalesce(open > high, false)
+UNION ALL SELECT symbol, source, "timestamp", 'close_outside' FROM b
+  WHERE coalesce(close < low, false) OR coalesce(close > high, false)
+UNION ALL SELECT symbol, source, "timestamp", 'non_positive_price' FROM b
+  WHERE coalesce(open <= 0, false) OR coalesce(high <= 0, false)
+     OR coalesce(low <= 0, false) OR coalesce(close <= 0, false)
+UNION ALL SELECT symbol, source, "timestamp", 'negative_volume' FROM b WHERE volume < 0
+"""
+
+# Bars with missing values per provider and month.
+MISSING_VALUE_COUNTS = f"""
+SELECT source, CAST(year("timestamp") AS INTEGER) AS year,
+       CAST(month("timestamp") AS INTEGER) AS month, count(*) AS bars,
+       count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+                          OR volume IS NULL) AS any_null,
+       count(*) FILTER (WHERE open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL
+                          AND volume IS NULL) AS all_null
+FROM ({LATEST_BAR_PER_KEY}) GROUP BY ALL
+"""
+
+# Yahoo intraday bars rolled up per symbol and UTC day.
+YAHOO_DAILY_BARS = f"""
+SELECT symbol, CAST("timestamp" AS DATE) AS day, count(*) AS bars,
+       arg_min(open, "timestamp") FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, "timestamp") FILTER (WHERE close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM ({LATEST_BAR_PER_KEY}) WHERE source = 'yahoo' AND "timestamp" IS NOT NULL
+GROUP BY symbol, CAST("timestamp" AS DATE)
+"""
+
+# Closes of the two daily providers side by side.
+DAILY_CLOSE_PAIRS = f"""
+WITH b AS ({LATEST_BAR_PER_KEY})
+SELECT a.symbol, a."timestamp", a.close AS alpha_close, f.close AS finnhub_close,
+       abs(a.close - f.close) AS abs_diff,
+       CASE WHEN f.close <> 0 THEN abs(a.close - f.close) / abs(f.close) END AS rel_diff
+FROM b a JOIN b f ON a.symbol = f.symbol AND a."timestamp" = f."timestamp"
+WHERE a.source = 'alpha_vantage' AND f.source = 'finnhub'
+  AND a.close IS NOT NULL AND f.close IS NOT NULL
+"""
+
+# Landed bars the curated table does not hold, per symbol and provider.
+BARS_NOT_IN_CURATED = f"""
+SELECT b.symbol, b.source, count(*) AS missing_bars,
+       min(b."timestamp") AS first_missing, max(b."timestamp") AS last_missing
+FROM ({LATEST_BAR_PER_KEY}) b
+WHERE b."timestamp" IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM curated_bars c WHERE c.symbol = b.symbol AND c.source = b.source
+    AND c."timestamp" = timezone('UTC', b."timestamp"))
+GROUP BY b.symbol, b.source
+"""
+
+# Bar keys found more than once, with files and value versions.
+REPEATED_BAR_KEYS = f"""
+SELECT symbol, source, "timestamp", count(*) AS candidates,
+       count(DISTINCT file_path) AS files,
+       count(DISTINCT {{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}}) AS versions
+FROM ({ALL_DOCUMENT_BARS})
+GROUP BY symbol, source, "timestamp" HAVING count(*) > 1
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -670,4 +885,21 @@ ALL = {
     "union_provider_bars": ALL_DOCUMENT_BARS,
     "dedupe_bars": LATEST_BAR_PER_KEY,
     "bar_count": BARS_AFTER_DEDUPE,
+    "enrich_bars": BARS_WITH_LOAD_STAMP,
+    "bar_preview": FIRST_BARS_OF_LOAD,
+    "curated_partition_write": CURATED_AFTER_FULL_REPLACE,
+    "transform_range_backfill": CURATED_AFTER_FULL_MERGE,
+    "streaming_landing_to_curated": CURATED_AFTER_FULL_MERGE,
+    "transform_day_replace": CURATED_AFTER_DAY_REPLACE,
+    "transform_rerun_after_stop": CURATED_AFTER_DAY_REPLACE,
+    "transform_day_merge": CURATED_AFTER_DAY_MERGE,
+    "replay_missed_days": CURATED_AFTER_REPLAY,
+    "replace_mode_history_loss": ROWS_LOST_BY_DAY_REPLACE,
+    "provider_coverage": DAILY_PROVIDER_COVERAGE,
+    "ohlc_sanity_violations": PRICE_RULE_BREAKS,
+    "null_value_bars": MISSING_VALUE_COUNTS,
+    "yahoo_intraday_daily_rollup": YAHOO_DAILY_BARS,
+    "provider_close_disagreement": DAILY_CLOSE_PAIRS,
+    "unloaded_bars": BARS_NOT_IN_CURATED,
+    "duplicate_bar_audit": REPEATED_BAR_KEYS,
 }

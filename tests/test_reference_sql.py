@@ -47,6 +47,24 @@ CASES = [
     (bar_jobs.union_provider_bars, reference_sql.ALL_DOCUMENT_BARS),
     (bar_jobs.dedupe_bars, reference_sql.LATEST_BAR_PER_KEY),
     (bar_jobs.bar_count, reference_sql.BARS_AFTER_DEDUPE),
+    (bar_jobs.enrich_bars, reference_sql.BARS_WITH_LOAD_STAMP),
+    (bar_jobs.bar_preview, reference_sql.FIRST_BARS_OF_LOAD),
+    (bar_jobs.provider_coverage, reference_sql.DAILY_PROVIDER_COVERAGE),
+    (bar_jobs.ohlc_sanity_violations, reference_sql.PRICE_RULE_BREAKS),
+    (bar_jobs.null_value_bars, reference_sql.MISSING_VALUE_COUNTS),
+    (bar_jobs.yahoo_intraday_daily_rollup, reference_sql.YAHOO_DAILY_BARS),
+    (bar_jobs.provider_close_disagreement, reference_sql.DAILY_CLOSE_PAIRS),
+    (bar_jobs.duplicate_bar_audit, reference_sql.REPEATED_BAR_KEYS),
+    (transform_jobs.unloaded_bars, reference_sql.BARS_NOT_IN_CURATED),
+    (transform_jobs.replace_mode_history_loss, reference_sql.ROWS_LOST_BY_DAY_REPLACE),
+]
+
+LOADS = [
+    (transform_jobs.curated_partition_write, reference_sql.CURATED_AFTER_FULL_REPLACE),
+    (transform_jobs.transform_range_backfill, reference_sql.CURATED_AFTER_FULL_MERGE),
+    (transform_jobs.transform_day_replace, reference_sql.CURATED_AFTER_DAY_REPLACE),
+    (transform_jobs.transform_day_merge, reference_sql.CURATED_AFTER_DAY_MERGE),
+    (transform_jobs.replay_missed_days, reference_sql.CURATED_AFTER_REPLAY),
 ]
 
 
@@ -82,3 +100,13 @@ def test_query_matches_reference_sql(spark, data_root, folder_name, job, sql):
     expected = _sorted(result.fetchall())
     got = _sorted(job(spark, folder).select(*columns).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("job,sql", LOADS, ids=[c[0].__name__ for c in LOADS])
+def test_load_matches_reference_sql(spark, data_root, job, sql):
+    folder = f"{data_root}/sf0.001"
+    result = _duckdb(folder).execute(sql)
+    columns = [d[0] for d in result.description]
+    expected = _sorted(result.fetchall())
+    got = _sorted(job(spark, folder).select(*columns).collect())
+    assert got == expected
