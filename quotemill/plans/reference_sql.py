@@ -842,6 +842,61 @@ FROM ({ALL_DOCUMENT_BARS})
 GROUP BY symbol, source, "timestamp" HAVING count(*) > 1
 """
 
+# Files written after their folder's day ended, with the delay in hours.
+LATE_FILE_ALERTS = f"""
+WITH d AS ({_DATED}),
+e AS (SELECT *, timezone('UTC', CAST(folder_date + 1 AS TIMESTAMP)) AS day_end FROM d
+      WHERE folder_date IS NOT NULL)
+SELECT path, kind, source, folder_date, modified_at,
+       (epoch_us(modified_at) - epoch_us(day_end)) / 3600e6 AS hours_late
+FROM e WHERE modified_at >= day_end
+"""
+
+# Answers per provider and UTC hour of fetch, logged at most a day late.
+HOURLY_ANSWER_COUNTS = """
+WITH d AS (
+  SELECT DISTINCT response_id, source, fetched_at, body IS NOT NULL AS has_body,
+         transport_error IS NOT NULL AS has_error
+  FROM responses
+  WHERE fetched_at IS NOT NULL AND epoch_us(logged_at) - epoch_us(fetched_at) <= 86400000000
+),
+h AS (SELECT *, to_timestamp(floor(epoch_us(fetched_at) / 3600e6) * 3600) AS window_start FROM d)
+SELECT source, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count(*) AS answers, count(*) FILTER (WHERE has_body) AS with_body,
+       count(*) FILTER (WHERE has_error) AS transport_errors
+FROM h GROUP BY source, window_start
+"""
+
+# Daily-series answers carrying a notice key, one row per key.
+NOTICES_PER_ANSWER = """
+WITH o AS (
+  SELECT DISTINCT response_id, run_id, symbol, body FROM responses
+  WHERE source = 'alpha_vantage'
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+k AS (
+  SELECT o.*, t.k AS notice_key FROM o
+  CROSS JOIN (VALUES ('Note'), ('Information'), ('Error Message')) AS t(k)
+  WHERE list_contains(json_keys(o.body), t.k)
+)
+SELECT response_id, run_id, symbol, notice_key,
+  CASE json_type(body, '$."' || notice_key || '"')
+    WHEN 'VARCHAR' THEN json_extract_string(body, '$."' || notice_key || '"')
+    WHEN 'NULL' THEN NULL
+    ELSE CAST(json_extract(body, '$."' || notice_key || '"') AS VARCHAR) END AS notice_text,
+  list_contains(json_keys(body), 'Time Series (Daily)') AS has_series
+FROM k
+"""
+
+# Files and bars per provider for the latest folder day, zeros included.
+LATEST_DAY_PROVIDER_VOLUME = f"""
+WITH providers(source) AS (VALUES ('alpha_vantage'), ('yahoo'), ('finnhub')),
+f AS (SELECT source, count(*) AS files FROM ({_LATEST_DAY_DOCS}) GROUP BY source),
+b AS (SELECT source, count(*) AS bars FROM ({_all_bars_sql(_LATEST_DAY_DOCS)}) GROUP BY source)
+SELECT p.source, coalesce(f.files, 0) AS files, coalesce(b.bars, 0) AS bars
+FROM providers p LEFT JOIN f USING (source) LEFT JOIN b USING (source)
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -902,4 +957,9 @@ ALL = {
     "provider_close_disagreement": DAILY_CLOSE_PAIRS,
     "unloaded_bars": BARS_NOT_IN_CURATED,
     "duplicate_bar_audit": REPEATED_BAR_KEYS,
+    "intake_restart_after_stop": OUTCOME_PER_REQUEST,
+    "streaming_late_file_alerts": LATE_FILE_ALERTS,
+    "streaming_hourly_fetch_counts": HOURLY_ANSWER_COUNTS,
+    "provider_notice_detection": NOTICES_PER_ANSWER,
+    "empty_provider_fallback": LATEST_DAY_PROVIDER_VOLUME,
 }

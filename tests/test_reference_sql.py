@@ -57,6 +57,8 @@ CASES = [
     (bar_jobs.duplicate_bar_audit, reference_sql.REPEATED_BAR_KEYS),
     (transform_jobs.unloaded_bars, reference_sql.BARS_NOT_IN_CURATED),
     (transform_jobs.replace_mode_history_loss, reference_sql.ROWS_LOST_BY_DAY_REPLACE),
+    (intake_jobs.provider_notice_detection, reference_sql.NOTICES_PER_ANSWER),
+    (bar_jobs.empty_provider_fallback, reference_sql.LATEST_DAY_PROVIDER_VOLUME),
 ]
 
 LOADS = [
