@@ -59,3 +59,27 @@ def test_heavy_hitters_bounds(spark, data_root, folder_name):
         if c > c20 + 0.001 * total:
             assert symbol in reported
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_payload_size_quantiles_within_one_percent_of_rank(spark, data_root, folder_name):
+    from quotemill.operators import responses as resp
+    from quotemill.plans.context import table
+
+    folder = f"{data_root}/{folder_name}"
+    accepted = resp.classified_final_responses(table(spark, folder, "responses")).where(
+        "status = 'ok' AND fetched_at IS NOT NULL"
+    )
+    groups = defaultdict(list)
+    for r in accepted.select("source", "fetched_at", "body").collect():
+        groups[(r.source, r.fetched_at.strftime("%Y-%m"))].append(len(r.body))
+    got = monitor_jobs.approx_payload_size_quantiles(spark, folder).collect()
+    assert {(r.source, r.month) for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[(r.source, r.month)])
+        n = len(values)
+        assert r.documents == n
+        for q, value in ((0.5, r.p50_chars), (0.99, r.p99_chars)):
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 1)
