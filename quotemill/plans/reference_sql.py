@@ -897,6 +897,55 @@ SELECT p.source, coalesce(f.files, 0) AS files, coalesce(b.bars, 0) AS bars
 FROM providers p LEFT JOIN f USING (source) LEFT JOIN b USING (source)
 """
 
+# Accepted outcomes with the final answer's body.
+_ACCEPTED_WITH_BODY = f"""
+WITH o AS ({OUTCOME_PER_REQUEST}),
+d AS (SELECT DISTINCT * FROM responses),
+ranked AS (
+  SELECT run_id, source, symbol, body, row_number() OVER (
+    PARTITION BY run_id, source, symbol
+    ORDER BY attempt DESC, fetched_at DESC NULLS LAST, response_id DESC) AS rn
+  FROM d
+)
+SELECT o.run_id, o.source, o.symbol, o.ingest_date, o.fetched_at, r.body, q.dry_run
+FROM o JOIN ranked r USING (run_id, source, symbol)
+JOIN run_requests q USING (run_id)
+WHERE o.status = 'ok' AND r.rn = 1
+"""
+
+# Accepted documents of runs that are not dry runs, as the landing table holds them.
+LANDED_DOCUMENTS = f"""
+SELECT run_id, source, ingest_date, symbol, fetched_at, body AS payload
+FROM ({_ACCEPTED_WITH_BODY}) WHERE NOT dry_run
+"""
+
+# Bars read straight from every accepted answer, dry runs included.
+ANSWER_BARS = f"""
+WITH docs AS (
+  SELECT run_id AS file_path, source, ingest_date, symbol, body AS payload
+  FROM ({_ACCEPTED_WITH_BODY})
+)
+SELECT file_path AS run_id, source, symbol, ingest_date, result_pos, bar_pos, "timestamp",
+       open, high, low, close, volume
+FROM ({_all_bars_sql("SELECT * FROM docs")})
+"""
+
+# One accepted document per provider, day and symbol from both landing layouts.
+DOCUMENTS_FROM_BOTH_LAYOUTS = f"""
+WITH c AS (
+  SELECT source, ingest_date, symbol, run_id, fetched_at, payload FROM ({LANDED_DOCUMENTS})
+  UNION ALL
+  SELECT source, ingest_date, symbol, NULL, NULL, payload FROM ({_DOCS})
+),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY source, ingest_date, symbol
+    ORDER BY fetched_at DESC NULLS LAST, run_id DESC NULLS LAST) AS rn
+  FROM c
+)
+SELECT source, ingest_date, symbol, run_id, fetched_at, payload FROM r WHERE rn = 1
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -962,4 +1011,7 @@ ALL = {
     "streaming_hourly_fetch_counts": HOURLY_ANSWER_COUNTS,
     "provider_notice_detection": NOTICES_PER_ANSWER,
     "empty_provider_fallback": LATEST_DAY_PROVIDER_VOLUME,
+    "landing_write": LANDED_DOCUMENTS,
+    "response_bars": ANSWER_BARS,
+    "combined_payloads": DOCUMENTS_FROM_BOTH_LAYOUTS,
 }

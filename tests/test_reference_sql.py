@@ -59,6 +59,8 @@ CASES = [
     (transform_jobs.replace_mode_history_loss, reference_sql.ROWS_LOST_BY_DAY_REPLACE),
     (intake_jobs.provider_notice_detection, reference_sql.NOTICES_PER_ANSWER),
     (bar_jobs.empty_provider_fallback, reference_sql.LATEST_DAY_PROVIDER_VOLUME),
+    (monitor_jobs.response_bars, reference_sql.ANSWER_BARS),
+    (monitor_jobs.combined_payloads, reference_sql.DOCUMENTS_FROM_BOTH_LAYOUTS),
 ]
 
 LOADS = [
@@ -67,6 +69,7 @@ LOADS = [
     (transform_jobs.transform_day_replace, reference_sql.CURATED_AFTER_DAY_REPLACE),
     (transform_jobs.transform_day_merge, reference_sql.CURATED_AFTER_DAY_MERGE),
     (transform_jobs.replay_missed_days, reference_sql.CURATED_AFTER_REPLAY),
+    (intake_jobs.landing_write, reference_sql.LANDED_DOCUMENTS),
 ]
 
 
