@@ -946,6 +946,64 @@ r AS (
 SELECT source, ingest_date, symbol, run_id, fetched_at, payload FROM r WHERE rn = 1
 """
 
+# The document filed for each rejected request.
+QUARANTINE_DOCUMENT_PER_REJECTION = f"""
+WITH o AS ({OUTCOME_PER_REQUEST}),
+d AS (SELECT DISTINCT * FROM responses),
+ranked AS (
+  SELECT run_id, source, symbol, body, http_status, retry_after, transport_error,
+    row_number() OVER (
+      PARTITION BY run_id, source, symbol
+      ORDER BY attempt DESC, fetched_at DESC NULLS LAST, response_id DESC) AS rn
+  FROM d
+),
+e AS (
+  SELECT o.run_id, o.source, o.symbol, o.reason, r.body, r.http_status, r.retry_after,
+         r.transport_error, CASE WHEN json_valid(r.body) THEN true ELSE false END AS is_json
+  FROM o LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r USING (run_id, source, symbol)
+  WHERE o.status = 'error'
+)
+SELECT run_id, source, symbol, reason,
+  CASE
+    WHEN reason = 'no_response' THEN 'null'
+    WHEN reason = 'transport' THEN CAST(json_object('error', transport_error) AS VARCHAR)
+    WHEN source = 'alpha_vantage' THEN
+      CASE WHEN coalesce(is_json, false) THEN body
+           ELSE CAST(json_object('error', body) AS VARCHAR) END
+    WHEN source = 'yahoo' AND http_status = 429 THEN CAST(json_object('error',
+      'Yahoo 429: retry-after=' || CASE WHEN coalesce(retry_after, '') = '' THEN 'None'
+      ELSE retry_after END || ' text=' || coalesce(body, 'None')) AS VARCHAR)
+    WHEN (source IN ('yahoo', 'finnhub') AND http_status IS DISTINCT FROM 200)
+      OR NOT coalesce(is_json, false)
+      OR (source = 'yahoo' AND CASE WHEN is_json THEN json_type(body) = 'NULL' ELSE false END)
+      THEN CAST(json_object('error', json_object('status', http_status, 'text', body)) AS VARCHAR)
+    ELSE body END AS document
+FROM e
+"""
+
+# Rejected requests of runs that are not dry runs, as the quarantine table holds them.
+QUARANTINED_REQUESTS = f"""
+WITH o AS ({OUTCOME_PER_REQUEST}), q AS ({QUARANTINE_DOCUMENT_PER_REJECTION})
+SELECT o.run_id, o.source, o.ingest_date, o.symbol, o.reason, o.retry_after_s,
+       o.fetched_at, q.document
+FROM o JOIN q USING (run_id, source, symbol) JOIN run_requests r USING (run_id)
+WHERE o.status = 'error' AND NOT r.dry_run
+"""
+
+# One status record per run and symbol.
+STATUS_PER_RUN_SYMBOL = f"""
+WITH o AS ({OUTCOME_PER_REQUEST}), q AS ({QUARANTINE_DOCUMENT_PER_REJECTION})
+SELECT o.run_id, o.symbol,
+  max(CASE WHEN o.source = 'alpha_vantage' THEN o.status END) AS alpha_status,
+  max(CASE WHEN o.source = 'yahoo' THEN o.status END) AS yahoo_status,
+  max(CASE WHEN o.source = 'finnhub' THEN o.status END) AS finnhub_status,
+  max(CASE WHEN o.source = 'alpha_vantage' THEN q.document END) AS alpha_error,
+  max(CASE WHEN o.source = 'yahoo' THEN q.document END) AS yahoo_error,
+  max(CASE WHEN o.source = 'finnhub' THEN q.document END) AS finnhub_error
+FROM o LEFT JOIN q USING (run_id, source, symbol)
+GROUP BY o.run_id, o.symbol
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -1014,4 +1072,7 @@ ALL = {
     "landing_write": LANDED_DOCUMENTS,
     "response_bars": ANSWER_BARS,
     "combined_payloads": DOCUMENTS_FROM_BOTH_LAYOUTS,
+    "quarantine_documents": QUARANTINE_DOCUMENT_PER_REJECTION,
+    "quarantine_write": QUARANTINED_REQUESTS,
+    "symbol_status": STATUS_PER_RUN_SYMBOL,
 }

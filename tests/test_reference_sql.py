@@ -61,6 +61,8 @@ CASES = [
     (bar_jobs.empty_provider_fallback, reference_sql.LATEST_DAY_PROVIDER_VOLUME),
     (monitor_jobs.response_bars, reference_sql.ANSWER_BARS),
     (monitor_jobs.combined_payloads, reference_sql.DOCUMENTS_FROM_BOTH_LAYOUTS),
+    (intake_jobs.quarantine_documents, reference_sql.QUARANTINE_DOCUMENT_PER_REJECTION),
+    (intake_jobs.symbol_status, reference_sql.STATUS_PER_RUN_SYMBOL),
 ]
 
 LOADS = [
@@ -70,6 +72,7 @@ LOADS = [
     (transform_jobs.transform_day_merge, reference_sql.CURATED_AFTER_DAY_MERGE),
     (transform_jobs.replay_missed_days, reference_sql.CURATED_AFTER_REPLAY),
     (intake_jobs.landing_write, reference_sql.LANDED_DOCUMENTS),
+    (intake_jobs.quarantine_write, reference_sql.QUARANTINED_REQUESTS),
 ]
 
 
