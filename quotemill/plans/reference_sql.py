@@ -1004,6 +1004,25 @@ FROM o LEFT JOIN q USING (run_id, source, symbol)
 GROUP BY o.run_id, o.symbol
 """
 
+# Latest landed and quarantined document per provider, day and symbol.
+LATEST_DOCUMENT_PER_KIND = f"""
+WITH c AS (
+  SELECT 'landing' AS kind, source, ingest_date, symbol, run_id, fetched_at,
+         payload AS document
+  FROM ({LANDED_DOCUMENTS})
+  UNION ALL
+  SELECT 'quarantine', source, ingest_date, symbol, run_id, fetched_at, document
+  FROM ({QUARANTINED_REQUESTS})
+),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY kind, source, ingest_date, symbol
+    ORDER BY fetched_at DESC NULLS LAST, run_id DESC NULLS LAST) AS rn
+  FROM c
+)
+SELECT kind, source, ingest_date, symbol, run_id, fetched_at, document FROM r WHERE rn = 1
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -1075,4 +1094,6 @@ ALL = {
     "quarantine_documents": QUARANTINE_DOCUMENT_PER_REJECTION,
     "quarantine_write": QUARANTINED_REQUESTS,
     "symbol_status": STATUS_PER_RUN_SYMBOL,
+    "latest_landed_payloads": LATEST_DOCUMENT_PER_KIND,
+    "streaming_latest_payloads": LATEST_DOCUMENT_PER_KIND,
 }

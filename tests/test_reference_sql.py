@@ -73,6 +73,7 @@ LOADS = [
     (transform_jobs.replay_missed_days, reference_sql.CURATED_AFTER_REPLAY),
     (intake_jobs.landing_write, reference_sql.LANDED_DOCUMENTS),
     (intake_jobs.quarantine_write, reference_sql.QUARANTINED_REQUESTS),
+    (intake_jobs.latest_landed_payloads, reference_sql.LATEST_DOCUMENT_PER_KIND),
 ]
 
 
