@@ -1023,6 +1023,30 @@ r AS (
 SELECT kind, source, ingest_date, symbol, run_id, fetched_at, document FROM r WHERE rn = 1
 """
 
+# One typed row per run-summary file.
+RUN_SUMMARY_FILES = """
+WITH c AS (
+  SELECT path, content,
+         regexp_extract(path, '^raw/checkpoints/checkpoint_([0-9]{8}T[0-9]{6}Z)[.]json$', 1)
+           AS stamp
+  FROM landed_files
+  WHERE regexp_full_match(path, 'raw/checkpoints/checkpoint_[0-9]{8}T[0-9]{6}Z[.]json')
+),
+j AS (
+  SELECT *, CASE WHEN json_valid(content) THEN
+              CASE WHEN json_type(content) = 'OBJECT' THEN content END END AS obj
+  FROM c
+)
+SELECT path, stamp AS run_stamp,
+  timezone('UTC', try_strptime(stamp, '%Y%m%dT%H%M%SZ')) AS stamp_time,
+  CASE WHEN json_type(obj, '$.total') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(json_extract_string(obj, '$.total') AS DOUBLE) = floor(TRY_CAST(json_extract_string(obj, '$.total') AS DOUBLE)) THEN TRY_CAST(TRY_CAST(json_extract_string(obj, '$.total') AS DOUBLE) AS BIGINT) END AS total,
+  CASE WHEN json_type(obj, '$.fetched') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(json_extract_string(obj, '$.fetched') AS DOUBLE) = floor(TRY_CAST(json_extract_string(obj, '$.fetched') AS DOUBLE)) THEN TRY_CAST(TRY_CAST(json_extract_string(obj, '$.fetched') AS DOUBLE) AS BIGINT) END AS fetched,
+  CASE WHEN json_type(obj, '$.errors') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(json_extract_string(obj, '$.errors') AS DOUBLE) = floor(TRY_CAST(json_extract_string(obj, '$.errors') AS DOUBLE)) THEN TRY_CAST(TRY_CAST(json_extract_string(obj, '$.errors') AS DOUBLE) AS BIGINT) END AS errors,
+  CASE WHEN json_type(obj, '$.per_symbol') = 'ARRAY'
+       THEN CAST(json_array_length(obj, '$.per_symbol') AS INTEGER) END AS symbols
+FROM j
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -1096,4 +1120,5 @@ ALL = {
     "symbol_status": STATUS_PER_RUN_SYMBOL,
     "latest_landed_payloads": LATEST_DOCUMENT_PER_KIND,
     "streaming_latest_payloads": LATEST_DOCUMENT_PER_KIND,
+    "checkpoint_files_parse": RUN_SUMMARY_FILES,
 }

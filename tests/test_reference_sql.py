@@ -63,6 +63,7 @@ CASES = [
     (monitor_jobs.combined_payloads, reference_sql.DOCUMENTS_FROM_BOTH_LAYOUTS),
     (intake_jobs.quarantine_documents, reference_sql.QUARANTINE_DOCUMENT_PER_REJECTION),
     (intake_jobs.symbol_status, reference_sql.STATUS_PER_RUN_SYMBOL),
+    (bar_jobs.checkpoint_files_parse, reference_sql.RUN_SUMMARY_FILES),
 ]
 
 LOADS = [
