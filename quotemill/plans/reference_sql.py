@@ -1047,6 +1047,29 @@ SELECT path, stamp AS run_stamp,
 FROM j
 """
 
+# Stretches of missing weekdays in each daily series.
+DAILY_SERIES_GAPS = f"""
+WITH d AS (
+  SELECT DISTINCT symbol, source, CAST("timestamp" AS DATE) AS day
+  FROM ({LATEST_BAR_PER_KEY})
+  WHERE source IN ('alpha_vantage', 'finnhub') AND "timestamp" IS NOT NULL
+),
+p AS (
+  SELECT symbol, source, day AS gap_start,
+         lead(day) OVER (PARTITION BY symbol, source ORDER BY day) AS gap_end
+  FROM d
+),
+between_days AS (
+  SELECT p.symbol, p.source, p.gap_start, p.gap_end,
+         CAST(unnest(generate_series(p.gap_start + 1, p.gap_end - 1, INTERVAL 1 DAY)) AS DATE) AS x
+  FROM p WHERE p.gap_end IS NOT NULL AND p.gap_end - p.gap_start > 1
+)
+SELECT symbol, source, gap_start, gap_end,
+       CAST(count(*) FILTER (WHERE isodow(x) <= 5) AS INTEGER) AS missing_weekdays
+FROM between_days GROUP BY symbol, source, gap_start, gap_end
+HAVING count(*) FILTER (WHERE isodow(x) <= 5) > 0
+"""
+
 ALL = {
     "final_attempts": FINAL_ATTEMPT_PER_REQUEST,
     "classify_responses": FINAL_ANSWER_STATUS,
@@ -1121,4 +1144,5 @@ ALL = {
     "latest_landed_payloads": LATEST_DOCUMENT_PER_KIND,
     "streaming_latest_payloads": LATEST_DOCUMENT_PER_KIND,
     "checkpoint_files_parse": RUN_SUMMARY_FILES,
+    "daily_bar_gaps": DAILY_SERIES_GAPS,
 }

@@ -64,6 +64,7 @@ CASES = [
     (intake_jobs.quarantine_documents, reference_sql.QUARANTINE_DOCUMENT_PER_REJECTION),
     (intake_jobs.symbol_status, reference_sql.STATUS_PER_RUN_SYMBOL),
     (bar_jobs.checkpoint_files_parse, reference_sql.RUN_SUMMARY_FILES),
+    (bar_jobs.daily_bar_gaps, reference_sql.DAILY_SERIES_GAPS),
 ]
 
 LOADS = [
