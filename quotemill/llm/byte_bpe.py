@@ -30,7 +30,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: the white space after it, so such units can be split one by one.
 _UNIT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Units, and pre-tokens, whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 64
 
 

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quotemill.llm import byte_bpe, compression_quality, line_rules, mixing, passages, simhash
+from quotemill.llm import byte_bpe, compression_quality, line_rules, mixing, passages, simhash, warc
 from quotemill.llm.tables import fold_of, table
+from quotemill.plans.context import new_work_dir
 
 #: Quality score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -59,3 +60,10 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training order of the documents with sources at tempered weights."""
     docs = table(spark, tables_dir, "documents")
     return mixing.mix_sources(docs).select("doc.doc_id", "doc.source", "pass", "position")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and take stock of what the files hold."""
+    folder = new_work_dir(spark, "warc")
+    warc.write_warc(table(spark, tables_dir, "pages"), folder)
+    return warc.page_inventory(warc.read_warc(spark, folder))
