@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quotemill.llm import byte_bpe, compression_quality, line_rules, mixing, passages, simhash, warc
+from quotemill.llm import byte_bpe, compression_quality, line_rules, mixing, passages, simhash, vector_dedup, warc
 from quotemill.llm.tables import fold_of, table
 from quotemill.plans.context import new_work_dir
 
@@ -67,3 +67,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "warc")
     warc.write_warc(table(spark, tables_dir, "pages"), folder)
     return warc.page_inventory(warc.read_warc(spark, folder))
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embedding vectors."""
+    return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
