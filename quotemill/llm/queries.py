@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quotemill.llm import byte_bpe, compression_quality, line_rules, mixing, passages, simhash, vector_dedup, warc
+from quotemill.llm import bit_mixing, byte_bpe, compression_quality, line_rules, mixing, passages, simhash, vector_dedup, warc
 from quotemill.llm.tables import fold_of, table
 from quotemill.plans.context import new_work_dir
 
@@ -72,3 +72,10 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all embedding vectors."""
     return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document; a tenth of them is held out of training."""
+    held_out = fold_of("doc_id", 10) == 0
+    docs = table(spark, tables_dir, "documents")
+    return bit_mixing.score_documents(docs, ~held_out).withColumn("held_out", held_out)
