@@ -30,7 +30,7 @@ from quotemill.llm.tables import checkpointed
 #: First bytes by which tokens are dealt out; up to there contexts are hashed.
 HEAD = 3
 #: Slots shared by all hashed contexts.
-SLOTS = 1 << 20
+SLOTS = 1 << 19
 #: Bytes of a token up to which the whole token so far is a context.
 LONGEST = 64
 #: Tokens as frequent as one in so many are looked up by every task; there can't
@@ -67,7 +67,7 @@ def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 def _slot(context: np.ndarray, order: int, node: np.ndarray) -> np.ndarray:
     h = (context * np.uint64(8) + np.uint64(order)) * _MIX + node.astype(np.uint64)
     h = (h ^ (h >> np.uint64(31))) * _MIX
-    return (h >> np.uint64(44)).astype(np.int64)
+    return (h >> np.uint64(45)).astype(np.int64)
 
 
 def _columns(tokens: list[bytes], counts: np.ndarray) -> Iterator[tuple]:
@@ -288,9 +288,9 @@ def _fit(dealt: DataFrame) -> tuple[np.ndarray, Mixer]:
             used = np.flatnonzero(zeros + ones)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(zeros[used]), pa.array(ones[used])], ["slot", "zeros", "ones"])
 
-    found = trained.mapInArrow(slots, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas()
+    found = trained.mapInArrow(slots, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
     table = np.zeros((2, SLOTS), np.float32)
-    table[:, found["slot"].to_numpy(np.int64)] = found[["zeros", "ones"]].to_numpy().T
+    table[:, found["slot"].to_numpy()] = found["zeros"].to_numpy(), found["ones"].to_numpy()
 
     def total(of, shape: tuple[int, ...]) -> np.ndarray:
         """Sum over all tasks of the arrays that ``of(tokens, counts)`` gives."""
@@ -300,9 +300,9 @@ def _fit(dealt: DataFrame) -> tuple[np.ndarray, Mixer]:
                 values = of(tokens, counts).ravel()
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
 
-        sums = trained.mapInArrow(arrays, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+        sums = trained.mapInArrow(arrays, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
         out = np.zeros(math.prod(shape))
-        out[sums["at"].to_numpy(np.int64)] = sums["value"]
+        out[sums["at"].to_numpy()] = sums["value"].to_numpy()
         return out.reshape(shape)
 
     mixer = mean_weights(total(lambda t, n: learn_weights(t, n, table), (_GATES, _INPUTS + 1)))
@@ -336,7 +336,8 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
 
     known = checkpointed(dealt.mapInArrow(scored, "token binary, n long, score double"))
     often = F.col("n") * FREQUENT >= F.greatest(F.lit(total), F.lit(FREQUENT))
-    frequent = {bytes(r["token"]): (math.log10(r["n"] + 0.1), r["score"]) for r in known.where(often).collect()}
+    top = known.where(often).toArrow()
+    frequent = dict(zip(top["token"].to_pylist(), zip(np.log10(top["n"].to_numpy() + 0.1).tolist(), top["score"].to_pylist())))
 
     def parts(batches):
         for batch in batches:
