@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
-from quotemill.llm.tables import checkpointed
+from quotemill.llm.tables import checkpointed, in_small_batches
 
 #: First bytes by which tokens are dealt out; up to there contexts are hashed.
 HEAD = 3
@@ -240,13 +240,23 @@ def _tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), b""]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], most: int = 300_000) -> Iterator[pa.RecordBatch]:
+    """Token counts of a task, sent on whenever ``most`` different ones are held."""
+    learned, others = Counter(), set()
+
+    def held() -> pa.RecordBatch:
+        names = list(learned.keys() | others)
+        batch = pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array([learned[t] for t in names], pa.int64())], ["token", "n"])
+        learned.clear()
+        others.clear()
+        return batch
+
     for batch in batches:
-        learned, others = Counter(), Counter()
         for text, learn in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             (learned if learn else others).update(_tokens(text))
-        names = list(learned | others)
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array([learned[t] for t in names], pa.int64())], ["token", "n"])
+        if len(learned) + len(others) >= most:
+            yield held()
+    yield held()
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -323,7 +333,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     Repeated rows score alike; without training rows all tokens are unknown.
     Rare tokens meet their counts by a 64-bit hash.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    rows = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = checkpointed(token_counts(rows))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     dealt = checkpointed(counts.repartition(F.substring("token", 1, HEAD)).sortWithinPartitions("token"))

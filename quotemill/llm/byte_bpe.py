@@ -22,6 +22,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
+from quotemill.llm.tables import in_small_batches
+
 #: How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode white space, as a character class.
@@ -187,5 +189,5 @@ def decode(ids: str | Column, rank_file: str) -> Column:
 
 def tokenize_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, token_ids`` of every document, one row per input row."""
-    ids = docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col), rank_file).alias("token_ids"))
+    ids = in_small_batches(docs).select(F.col(id_col).alias("doc_id"), encode(F.col(text_col), rank_file).alias("token_ids"))
     return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")

@@ -17,6 +17,8 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
+from quotemill.llm.tables import in_small_batches
+
 #: Bytes of text at which its own evidence weighs as much as the labels' share.
 PRIOR_BYTES = 100
 #: Texts are compressed in pieces of this many bytes, so that the dictionary
@@ -122,7 +124,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int = 30
             .withColumn("share", F.lit(totals[f"n{value}"] / max(1, totals["n0"] + totals["n1"])))
         )
         chosen = part if chosen is None else chosen.union(part)
-    return docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(
+    return in_small_batches(docs).join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(
         "_id", F.col(text_col).alias("text"), "label", "share"
     )
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
-from quotemill.llm.tables import checkpointed, words_of
+from quotemill.llm.tables import checkpointed, in_small_batches, words_of
 
 #: Words of a seed.
 SEED_WORDS = 5
@@ -197,7 +197,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and short texts and null ids give none; rows repeating an id are taken
     as the same document.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = seeds(texts)
     first = (
         found.groupBy("seed")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from quotemill.llm.components import connected_components
-from quotemill.llm.tables import checkpointed
+from quotemill.llm.tables import checkpointed, in_small_batches
 
 #: Largest number of differing bits for which one half of the segments must
 #: have embeddings at most one apart.
@@ -140,7 +140,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_
     group unless their fingerprint is shared.  Copies are handled as one
     fingerprint and never paired.  Other columns are ignored.
     """
-    prints = checkpointed(docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
+    prints = checkpointed(in_small_batches(docs).select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
     classes = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("id")))
     groups = connected_components(fingerprint_links(classes.where("id is not null"), max_bits))
     of_print = classes.join(groups, classes["id"] == groups["node"], "left").select(

@@ -9,6 +9,8 @@ from quotemill.sources.tables import read_table
 
 #: ASCII white space, which separates words everywhere in this package.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Documents sent to Python together.
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,6 +35,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with at most ``BATCH_ROWS`` rows sent to Python at once from now on.
+
+    Texts may be very long, and Spark counts a batch's rows, not its bytes.  A
+    smaller setting of the session stays.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
+    return df
+
+
 def fold_of(key: str, folds: int) -> Column:
     """CRC-32 of the key as text, modulo ``folds``: a fixed hold-out split."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
