@@ -1,10 +1,10 @@
 """JSON predicates over document text.
 
 Provider answers are kept as text and inspected with Spark's JSON functions,
-which run inside whole-stage code generation.  ``try_parse_json`` rejects
-objects with repeated keys, which ordinary JSON readers accept (the last
-value wins), so an object whose top-level keys can be listed, or an array
-whose length can be read, also counts as valid JSON.
+which run inside whole-stage code generation.  Those functions stop at the end
+of the first value and some take single quotes, so :func:`is_json` reads the
+text as the only item of a list, where anything left over is an error.  Of
+repeated keys the last value wins.
 """
 
 from pyspark.sql import Column
@@ -27,14 +27,15 @@ def top_level_keys(col: Column) -> Column:
 
 
 def is_json(col: Column) -> Column:
-    """True when the text is one JSON value (object, array, scalar or null)."""
+    """True when the whole text is one JSON value (object, array, scalar or null).
+
+    ``try_parse_json`` is strict but takes no repeated keys; a text that it
+    rejects still counts if nothing in it starts with a single quote.
+    """
+    item = F.concat(F.lit("["), col, F.lit("]"))
     return F.coalesce(
-        col.isNotNull()
-        & (
-            F.try_parse_json(col).isNotNull()
-            | F.json_object_keys(col).isNotNull()
-            | F.json_array_length(col).isNotNull()
-        ),
+        (F.json_array_length(item) == 1)
+        & (F.try_parse_json(item).isNotNull() | ~col.rlike(r"[{\[,:]\s*'")),
         F.lit(False),
     )
 

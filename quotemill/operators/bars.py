@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.json import is_json
 from quotemill.functions.numbers import epoch_to_timestamp, read_double, read_volume
 from quotemill.functions.time import date_key_to_timestamp, utc_month, utc_year
 
@@ -63,8 +64,9 @@ _FINNHUB = (
 
 
 def _object_text(payload: Column) -> Column:
-    """Only JSON objects are documents; a top-level list gives no bars."""
-    return F.when(F.coalesce(payload.rlike(r"^\s*\{"), F.lit(False)), payload)
+    """Only JSON objects are documents; lists and text that isn't JSON give no bars."""
+    is_object = F.coalesce(payload.rlike(r"^\s*\{"), F.lit(False))
+    return F.when(is_object & is_json(payload), payload)
 
 
 RAW_COLUMNS = ("t", "o", "h", "l", "c", "v")

@@ -102,14 +102,14 @@ def merge_preview(curated: DataFrame, batch: DataFrame) -> DataFrame:
     old_values = before.groupBy(*key).agg(
         F.collect_set(F.struct(*VALUE_COLUMNS)).alias("_old")
     )
-    compared = batch.join(old_values, key, "left").select(
+    compared = _null_safe_join(batch, old_values, key, "left").select(
         *PARTITION_KEY,
         F.col("_old").isNull().alias("_new"),
         (
             F.col("_old").isNotNull()
             & ~F.coalesce(
                 (F.size("_old") == 1)
-                & (F.col("_old")[0] == F.struct(*VALUE_COLUMNS)),
+                & F.col("_old")[0].eqNullSafe(F.struct(*VALUE_COLUMNS)),
                 F.lit(False),
             )
         ).alias("_changed"),

@@ -39,7 +39,7 @@ def outcomes(run_requests: DataFrame, responses: DataFrame, watchlist: DataFrame
     Output: the intake columns (``run_id, source, symbol, status, reason,
     retry_after_s, fetched_at, ingest_date``) plus what later steps need:
     ``selected, position, from_default, dry_run, save_summary, http_status,
-    retry_after, body, transport_error``.  Answers whose run, provider or
+    retry_after, body, body_chars, transport_error``.  Answers whose run, provider or
     symbol was not requested are ignored.  ``ingest_date`` is the UTC date
     of ``fetched_at``, else the date written in the run id.
     """
@@ -58,6 +58,7 @@ def final_answers(classified: DataFrame) -> DataFrame:
         "http_status",
         "retry_after",
         "body",
+        "body_chars",
         "transport_error",
     )
 
@@ -91,6 +92,7 @@ def outcomes_from_answers(plan: DataFrame, final: DataFrame) -> DataFrame:
         F.when(sel, F.col("http_status")).alias("http_status"),
         F.when(sel, F.col("retry_after")).alias("retry_after"),
         F.when(sel, F.col("body")).alias("body"),
+        F.when(sel, F.col("body_chars")).alias("body_chars"),
         F.when(sel, F.col("transport_error")).alias("transport_error"),
     )
 

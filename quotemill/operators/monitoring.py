@@ -256,7 +256,7 @@ def requested_history(symbols: DataFrame, run_requests: DataFrame) -> DataFrame:
 
 def payload_sizes(classified: DataFrame) -> DataFrame:
     """Exact size statistics of accepted bodies per provider."""
-    size = F.char_length("body").cast("bigint")
+    size = F.col("body_chars")
     return (
         classified.where(F.col("status") == "ok")
         .groupBy("source")

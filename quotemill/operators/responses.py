@@ -3,8 +3,9 @@
 ``responses`` logs every fetch attempt; retries of one run, provider and
 symbol count up ``attempt`` and a row may be logged twice.  The final attempt
 of each request is picked with window functions partitioned by the request
-key, so the log (bodies included) is shuffled once, and the partitioning is
-reused by the join with the request plan downstream.
+key, and the partitioning is reused by the join with the request plan
+downstream.  Answers are classified before that shuffle, so bodies only cross
+the network for results that return them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,23 +63,26 @@ def alpha_vantage_valid(body: Column) -> Column:
     return is_json(body) & has_key(F.json_object_keys(body), DAILY_SERIES_KEY)
 
 
+def _chart_has_result(body: Column) -> Column:
+    """``chart`` is an object, not a text of one, and holds ``result``."""
+    keys = F.json_object_keys(F.get_json_object(body, "$.chart"))
+    chart = F.from_json(body, "chart struct<result:string>")["chart"]
+    return has_key(keys, "result") & chart.isNotNull()
+
+
+def _status_ok(body: Column) -> Column:
+    """The last ``s`` of the object is the string ``ok``."""
+    return F.coalesce(F.from_json(body, "s string")["s"] == "ok", F.lit(False))
+
+
 def yahoo_valid(body: Column) -> Column:
     """A JSON object whose ``chart`` is an object holding ``result``."""
-    chart = F.get_json_object(body, "$.chart")
-    return (
-        is_json(body)
-        & is_json_object(body)
-        & has_key(F.json_object_keys(chart), "result")
-    )
+    return is_json(body) & is_json_object(body) & _chart_has_result(body)
 
 
 def finnhub_valid(body: Column) -> Column:
     """A JSON object whose ``s`` is the string ``ok``."""
-    return (
-        is_json(body)
-        & is_json_object(body)
-        & F.coalesce(F.get_json_object(body, "$.s") == F.lit("ok"), F.lit(False))
-    )
+    return is_json(body) & is_json_object(body) & _status_ok(body)
 
 
 def provider_valid(source: Column, body: Column) -> Column:
@@ -105,15 +109,16 @@ def retry_after_seconds(header: Column) -> Column:
     return F.when(digits, text.try_cast("int"))
 
 
-def classify(final: DataFrame) -> DataFrame:
-    """Status and reason of each final answer by its provider's rules.
+def classify(answers: DataFrame) -> DataFrame:
+    """Status and reason of each answer by its provider's rules.
 
     The first matching rule decides: a transport error; a yahoo 429; a
     yahoo or finnhub status other than 200; a body that is not JSON; a JSON
     null body; then the provider's validity, an invalid alpha_vantage object
     with a notice key being a ``provider_notice``.  alpha_vantage ignores
-    the HTTP status.  Adds ``status, reason, retry_after_s``.  The body's
-    top-level keys are read once and shared by every rule.
+    the HTTP status.  Adds ``status, reason, retry_after_s`` and
+    ``body_chars``, the body's length.  The body's top-level keys are read
+    once and shared by every rule.
     """
     source = F.col("source")
     body = F.col("body")
@@ -122,19 +127,10 @@ def classify(final: DataFrame) -> DataFrame:
     hosted = source.isin("yahoo", "finnhub")
     not_200 = F.coalesce(http != 200, F.lit(True))
     is_object = keys.isNotNull()
-    parsed = F.coalesce(
-        body.isNotNull()
-        & (is_object | F.try_parse_json(body).isNotNull() | F.json_array_length(body).isNotNull()),
-        F.lit(False),
-    )
-    chart_keys = F.json_object_keys(F.get_json_object(body, "$.chart"))
     valid = (
         F.when(source == "alpha_vantage", has_key(keys, DAILY_SERIES_KEY))
-        .when(source == "yahoo", is_object & has_key(chart_keys, "result"))
-        .when(
-            source == "finnhub",
-            is_object & F.coalesce(F.get_json_object(body, "$.s") == "ok", F.lit(False)),
-        )
+        .when(source == "yahoo", is_object & _chart_has_result(body))
+        .when(source == "finnhub", is_object & _status_ok(body))
         .otherwise(F.lit(False))
     )
     notices = F.array(*map(F.lit, NOTICE_KEYS))
@@ -145,7 +141,7 @@ def classify(final: DataFrame) -> DataFrame:
             F.lit("rate_limited"),
         )
         .when(hosted & not_200, F.lit("http_status"))
-        .when(~parsed, F.lit("not_json"))
+        .when(~is_json(body), F.lit("not_json"))
         .when(is_json_null(body), F.lit("null_body"))
         .when(valid, F.lit(None).cast("string"))
         .when(
@@ -154,7 +150,7 @@ def classify(final: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit("invalid_shape"))
     )
-    with_reason = final.withColumn("_keys", F.json_object_keys(body)).withColumn(
+    with_reason = answers.withColumn("_keys", F.json_object_keys(body)).withColumn(
         "reason", reason
     )
     return with_reason.drop("_keys").withColumns(
@@ -166,16 +162,25 @@ def classify(final: DataFrame) -> DataFrame:
                 F.col("reason") == "rate_limited",
                 retry_after_seconds(F.col("retry_after")),
             ),
+            "body_chars": F.char_length(body).cast("bigint"),
         }
     )
 
 
 def classified_final_responses(responses: DataFrame) -> DataFrame:
     """Final attempts with their classification and the columns needed later."""
-    final = final_attempts(
-        responses, carry=("retry_after", "body", "transport_error")
+    return final_attempts(
+        classify(responses),
+        carry=(
+            "retry_after",
+            "body",
+            "transport_error",
+            "status",
+            "reason",
+            "retry_after_s",
+            "body_chars",
+        ),
     )
-    return classify(final)
 
 
 def distinct_answers(responses: DataFrame) -> DataFrame:

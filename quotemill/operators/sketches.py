@@ -36,7 +36,7 @@ def distinct_symbols(intake: DataFrame) -> DataFrame:
 
 def payload_size_quantiles(classified: DataFrame) -> DataFrame:
     """Approximate median and 99th percentile of accepted body sizes."""
-    size = F.char_length("body").cast("bigint")
+    size = F.col("body_chars")
     q = F.percentile_approx(size, [0.5, 0.99], QUANTILE_ACCURACY)
     month = F.date_format(utc_date(F.col("fetched_at")), "yyyy-MM")
     return (

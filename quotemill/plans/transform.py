@@ -96,12 +96,15 @@ def run_transform(
 ) -> LoadReport:
     """The daily transform: scan dated folders, normalise, load.
 
-    Only the folders of ``[start, end]`` are listed (both default to the
-    whole folder); ``errors/`` and ``checkpoints/`` are never read.  A
+    Only the folders of ``[start, end]`` are listed.  Without either, that is
+    today in UTC; with one, the folder's other end.  ``errors/`` and ``checkpoints/`` are never read.  A
     provider without files adds nothing.  ``as_of`` defaults to the time
     of the call, one value for every row of the load.
     """
-    stamp = as_of or dt.datetime.now(dt.timezone.utc)
+    now = dt.datetime.now(dt.timezone.utc)
+    stamp = as_of or now
+    if start is None and end is None:
+        start = end = now.date()
     listing = read_landing_folder(spark, landing_root, start, end, sources)
     docs = data_files(listing, start, end, sources)
     return load_documents(spark, docs, table_path, stamp, mode)

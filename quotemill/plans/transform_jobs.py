@@ -200,12 +200,24 @@ def daily_end_to_end(
     responses = table(spark, tables_dir, "responses")
     watchlist = table(spark, tables_dir, "watchlist")
     root = new_work_dir(spark, "daily")
-    outcomes = intake_pipeline.compute_outcomes(runs, responses, watchlist)
-    landed = intake_ops.landing_rows(outcomes)
-    the_day = day if day is not None else latest_day(landed)
-    day_runs = outcomes.where(F.col("ingest_date") == F.lit(the_day)).select("run_id").distinct()
-    intake_pipeline.file_outcomes(outcomes.join(day_runs, "run_id", "left_semi"), root)
-    todays = landed.where(F.col("ingest_date") == F.lit(the_day))
+    # Find the day's runs without their documents, then take in only those.
+    every = intake_ops.outcomes(runs, responses, watchlist).select(
+        "run_id", "ingest_date", ((F.col("status") == "ok") & ~F.col("dry_run")).alias("landed")
+    )
+    the_day = day if day is not None else latest_day(every.where("landed"))
+    day_runs = (
+        every.where(F.col("ingest_date") == F.lit(the_day))
+        .select("run_id")
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    outcomes = intake_pipeline.compute_outcomes(
+        runs.join(day_runs, "run_id", "left_semi"),
+        responses.join(day_runs, "run_id", "left_semi"),
+        watchlist,
+    )
+    intake_pipeline.file_outcomes(outcomes, root)
+    todays = intake_ops.landing_rows(outcomes).where(F.col("ingest_date") == F.lit(the_day))
     docs = intake_pipeline.latest_per_key(
         todays, ("source", "ingest_date", "symbol"), "payload"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.operators.bars import CURATED_COLUMNS
 
@@ -58,10 +59,34 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_landing(rows: DataFrame, path: str) -> None:
-    """Accepted documents by provider, UTC ingest day and run."""
+def _replace_runs(rows: DataFrame, path: str, runs: DataFrame | None) -> None:
+    """Write ``rows``; partitions of ``runs`` that get none are emptied.
+
+    A run filed again may land its documents under another day, or none at
+    all.  What it left elsewhere is overwritten by one row without a symbol,
+    which readers skip.
+    """
+    if runs is not None and table_exists(rows.sparkSession, path):
+        there = rows.sparkSession.read.parquet(path).select(*LANDING_PARTITIONS).distinct()
+        stale = (
+            there.withColumn("run_id", F.col("run_id").cast("string"))
+            .join(runs.select("run_id").distinct(), "run_id", "left_semi")
+            .join(rows, list(LANDING_PARTITIONS), "left_anti")
+            .checkpoint(eager=True)
+        )
+        rows = rows.unionByName(stale, allowMissingColumns=True)
+    if not rows.isEmpty():
+        _replace_partitions(rows, path, LANDING_PARTITIONS)
+
+
+def write_landing(rows: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Accepted documents by provider, UTC ingest day and run.
+
+    With ``runs`` (``run_id``), all that earlier filings of those runs left is
+    replaced; without, only the partitions that ``rows`` fills.
+    """
     cols = ["symbol", "fetched_at", "payload", *LANDING_PARTITIONS]
-    _replace_partitions(rows.select(*cols), path, LANDING_PARTITIONS)
+    _replace_runs(rows.select(*cols), path, runs)
 
 
 LANDING_COLUMNS = ("run_id", "source", "ingest_date", "symbol", "fetched_at", "payload")
@@ -75,16 +100,31 @@ QUARANTINE_COLUMNS = (
     "fetched_at",
     "document",
 )
+STATUS_COLUMNS = (
+    "run_id",
+    "symbol",
+    "position",
+    "alpha_status",
+    "yahoo_status",
+    "finnhub_status",
+    "alpha_error",
+    "yahoo_error",
+    "finnhub_error",
+)
+STATUS_SCHEMA = ", ".join(
+    f"{c} {'int' if c == 'position' else 'string'}" for c in STATUS_COLUMNS
+)
 SUMMARY_COLUMNS = ("run_id", "total", "fetched", "errors", "per_symbol")
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landing table: ``run_id, source, ingest_date, symbol, fetched_at, payload``."""
-    return _read(spark, path, LANDING_SCHEMA).select(*LANDING_COLUMNS)
+    filed = _read(spark, path, LANDING_SCHEMA).where(F.col("symbol").isNotNull())
+    return filed.select(*LANDING_COLUMNS)
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Rejected requests with reason and document, apart from landing."""
+def write_quarantine(rows: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Rejected requests with reason and document; ``runs`` as for landing."""
     cols = [
         "symbol",
         "reason",
@@ -93,12 +133,23 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
         "document",
         *LANDING_PARTITIONS,
     ]
-    _replace_partitions(rows.select(*cols), path, LANDING_PARTITIONS)
+    _replace_runs(rows.select(*cols), path, runs)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine table in its documented column order."""
-    return _read(spark, path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+    filed = _read(spark, path, QUARANTINE_SCHEMA).where(F.col("symbol").isNotNull())
+    return filed.select(*QUARANTINE_COLUMNS)
+
+
+def write_status(records: DataFrame, path: str) -> None:
+    """One status record per run and symbol, partitioned by run."""
+    _replace_partitions(records.select(*STATUS_COLUMNS), path, ("run_id",))
+
+
+def read_status(spark: SparkSession, path: str) -> DataFrame:
+    """The per-symbol status records of every filed run."""
+    return _read(spark, path, STATUS_SCHEMA).select(*STATUS_COLUMNS)
 
 
 def write_summaries(records: DataFrame, path: str) -> None:

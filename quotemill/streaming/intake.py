@@ -97,6 +97,7 @@ def _run_outcomes(
 ) -> DataFrame:
     """Intake outcomes of the given runs from final answers seen so far."""
     plan = request_plan(run_requests, watchlist)
+    final = final.withColumn("body_chars", F.char_length("body").cast("bigint"))
     return intake_ops.outcomes_from_answers(plan, intake_ops.final_answers(final))
 
 
@@ -148,9 +149,10 @@ def current_summaries(
 def watermarked_outcomes(responses: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Final outcome per request and UTC day, dropping answers that come too late.
 
-    An answer whose ``fetched_at`` is older than the newest fetch time seen
-    minus ``delay`` is dropped by the watermark; each request's outcome is
-    emitted once its day can no longer change.  Answers without a fetch time
+    A day is closed once the newest fetch time seen lies more than ``delay``
+    after its end; answers for closed days are dropped and their state is
+    released.  Run it in update mode: each micro-batch then emits the outcomes
+    that it changed, the newest day's included.  Answers without a fetch time
     cannot be placed in time and are left out.
     """
     classified = classify(responses.where(F.col("fetched_at").isNotNull()))

@@ -5,9 +5,14 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quotemill.operators import intake as ops
 from quotemill.operators import responses as resp
 from quotemill.operators.symbols import normalize_symbol_list, request_plan
+from quotemill.plans import intake as pipeline
+from quotemill.plans import intake_jobs, monitor_jobs
+from quotemill.sinks import tables as sinks
 
 RESP_SCHEMA = (
     "response_id bigint, run_id string, fetched_at timestamp, logged_at timestamp, "
@@ -230,3 +235,74 @@ def test_dry_runs_file_no_documents_but_keep_summaries(spark, watchlist, scratch
     summary = pipeline.read_summaries(spark, result.summary_path).collect()
     assert [(r.run_id, r.total, r.fetched, r.errors) for r in summary] == [(rid, 1, 0, 1)]
     assert len(summary[0].per_symbol) == 1
+
+
+def _one_run(spark, bodies, save_summary=True):
+    """A made-up run asking yahoo and finnhub for one symbol; bodies are
+    ``(response_id, source, attempt, fetched_at, body)``."""
+    run = "20240102T100000Z"
+    runs = spark.createDataFrame(
+        [(run, dt.datetime(2024, 1, 2, 10), "AAA", False, True, True, False, save_summary, 1)],
+        "run_id string, requested_at timestamp, symbols_arg string, only_alpha boolean, "
+        "only_yahoo boolean, only_finnhub boolean, dry_run boolean, save_summary boolean, concurrency int",
+    )
+    answers = spark.createDataFrame(
+        [(i, run, at, at, s, "AAA", n, 200, None, b, None) for i, s, n, at, b in bodies],
+        "response_id long, run_id string, fetched_at timestamp, logged_at timestamp, source string, "
+        "symbol string, attempt int, http_status int, retry_after string, body string, transport_error string",
+    )
+    return runs, answers, spark.createDataFrame([("AAA",)], "symbol string").withColumns(
+        {"position": F.lit(1), "added_on": F.current_date()}
+    )
+
+
+def test_filing_a_run_again_replaces_all_it_left(spark, scratch):
+    day, next_day = dt.datetime(2024, 1, 2, 12), dt.datetime(2024, 1, 3, 12)
+    chart, candle = '{"chart": {"result": []}}', '{"s": "ok"}'
+    first = [(1, "yahoo", 1, day, chart), (2, "finnhub", 1, day, candle)]
+    later = [(3, "yahoo", 2, next_day, chart), (4, "finnhub", 2, next_day, '{"s": "no_data"}')]
+    root = scratch + "/intake"
+    pipeline.run_intake(spark, *_one_run(spark, first), root)
+    result = pipeline.run_intake(spark, *_one_run(spark, first + later, save_summary=False), root)
+    landed = pipeline.read_landing(spark, result.landing_path).collect()
+    rejected = pipeline.read_quarantine(spark, result.quarantine_path).collect()
+    assert [(r.source, r.ingest_date) for r in landed] == [("yahoo", dt.date(2024, 1, 3))]
+    assert [(r.source, r.reason) for r in rejected] == [("finnhub", "invalid_shape")]
+
+
+def test_status_is_kept_for_runs_without_summary(spark, scratch):
+    answers = [(1, "yahoo", 1, dt.datetime(2024, 1, 2, 12), '{"chart": {"result": []}}')]
+    root = scratch + "/intake"
+    result = pipeline.run_intake(spark, *_one_run(spark, answers, save_summary=False), root)
+    assert pipeline.read_summaries(spark, result.summary_path).count() == 0
+    status = sinks.read_status(spark, pipeline.status_path(root)).collect()
+    assert [(r.symbol, r.yahoo_status, r.finnhub_status) for r in status] == [("AAA", "ok", "error")]
+
+
+# Bodies made up to look like JSON without being it, or to be unusual JSON.
+@pytest.mark.parametrize(
+    "source,body,reason",
+    [
+        ("finnhub", '{"s": "ok"} garbage', "not_json"),
+        ("finnhub", '{"s":"ok"}{"s":"ok"}', "not_json"),
+        ("finnhub", "{'s': 'ok'}", "not_json"),
+        ("finnhub", '{"s": "no", "s": "ok"}', None),
+        ("yahoo", '{"chart": "{\\"result\\": []}"}', "invalid_shape"),
+        ("yahoo", '{"chart": {"result": null}}', None),
+        ("alpha_vantage", '{"Time Series (Daily)": {}}<html>', "not_json"),
+        ("alpha_vantage", '{"Note": "wait", "Note": "longer"}', "provider_notice"),
+    ],
+)
+def test_one_strict_json_rule(spark, source, body, reason):
+    _, answers, _ = _one_run(spark, [(1, source, 1, dt.datetime(2024, 1, 2), body)])
+    row = resp.classify(answers).first()
+    assert row["reason"] == reason
+    assert resp.validity(answers, source).first()["valid"] == (reason is None)
+
+
+@pytest.mark.parametrize("job", [intake_jobs.run_summary, monitor_jobs.provider_error_rates_daily])
+def test_bodies_stay_out_of_the_shuffle(spark, small_dir, job, capsys):
+    job(spark, small_dir).explain("formatted")
+    parts = capsys.readouterr().out.split("\n\n")
+    moved = [p for p in parts if ") Exchange\n" in p]
+    assert moved and not any("body#" in p for p in moved)
