@@ -290,11 +290,13 @@ def null_values(deduped: DataFrame) -> DataFrame:
     )
 
 
-def intraday_rollup(deduped: DataFrame) -> DataFrame:
-    """Yahoo intraday bars rolled up to one daily bar per symbol and UTC day."""
-    bars = deduped.where((F.col("source") == "yahoo") & F.col("timestamp").isNotNull())
+def daily_bars(bars: DataFrame, *keys: str) -> DataFrame:
+    """One bar per ``keys`` and UTC day: first open, last close, extremes, volume.
+
+    Null values are passed over; a value is null when no bar of the day has it.
+    """
     ts = F.col("timestamp")
-    return bars.groupBy("symbol", utc_date(ts).alias("day")).agg(
+    return bars.groupBy(*keys, utc_date(ts).alias("day")).agg(
         F.count(F.lit(1)).alias("bars"),
         F.min_by("open", F.when(F.col("open").isNotNull(), ts)).alias("open"),
         F.max("high").alias("high"),
@@ -304,6 +306,12 @@ def intraday_rollup(deduped: DataFrame) -> DataFrame:
     )
 
 
+def intraday_rollup(deduped: DataFrame) -> DataFrame:
+    """Yahoo intraday bars rolled up to one daily bar per symbol and UTC day."""
+    bars = deduped.where((F.col("source") == "yahoo") & F.col("timestamp").isNotNull())
+    return daily_bars(bars, "symbol")
+
+
 def volume_quantiles(deduped: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th volume percentiles per symbol and provider.
 

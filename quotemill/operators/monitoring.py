@@ -268,3 +268,20 @@ def payload_sizes(classified: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def arrival_lags(bars: DataFrame) -> DataFrame:
+    """Bars per provider and whole hours from their time to their first arrival.
+
+    ``bars`` needs ``fetched_at``, the arrival of the document carrying each.  A
+    document that arrived before the bar's time gives a negative lag.
+    """
+    first = (
+        bars.where(F.col("timestamp").isNotNull())
+        .groupBy("symbol", "source", "timestamp")
+        .agg(F.min("fetched_at").alias("arrived"))
+    )
+    micros = F.unix_micros("arrived") - F.unix_micros("timestamp")
+    return first.groupBy("source", F.floor(micros / _MICROS_PER_HOUR).alias("lag_hours")).agg(
+        F.count(F.lit(1)).alias("bars")
+    )

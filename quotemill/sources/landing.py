@@ -85,10 +85,12 @@ def data_files(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     sources: Iterable[str] = PROVIDERS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accepted documents of chosen providers and folder days.
 
-    Output: ``file_path, source, ingest_date, symbol, payload``.  A document
+    Output: ``file_path, source, ingest_date, symbol, payload`` and the
+    listing's columns named in ``keep``.  A document
     is ``raw/<source>/YYYY/MM/DD/<name>.json`` with a real folder date in
     ``[start, end]`` (both optional), a provider in ``sources`` and a name
     that is not hidden; empty files, side files (``.crc``, ``.json.tmp``)
@@ -107,20 +109,37 @@ def data_files(
         cond = cond & (day >= F.lit(start).cast("date"))
     if end is not None:
         cond = cond & (day <= F.lit(end).cast("date"))
-    return listing.where(cond).select(
+    return listing.where(_paths_between(wanted, start, end) & cond).select(
         path.alias("file_path"),
         source.alias("source"),
         day.alias("ingest_date"),
         name.alias("symbol"),
         F.col("content").alias("payload"),
+        *keep,
     )
 
 
-def error_files(listing: DataFrame) -> DataFrame:
+def _paths_between(
+    sources: list[str], start: dt.date | str | None, end: dt.date | str | None
+) -> Column:
+    """Plain bounds on the path, which a Parquet scan can skip row groups by."""
+    found = F.lit(not sources or (start is None and end is None))
+    if start is None and end is None:
+        return found
+    path = F.col("path")
+    for source in sources:
+        first = f"raw/{source}/" + ("" if start is None else f"{start}".replace("-", "/"))
+        # "0" follows "/", so this lies behind all files of the last day.
+        last = f"raw/{source}0" if end is None else f"raw/{source}/{end}0".replace("-", "/")
+        found = found | ((path >= first) & (path < last))
+    return found
+
+
+def error_files(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rejected documents under ``raw/errors/`` with their error text.
 
     Output: ``file_path, source, ingest_date, symbol, wrapped, error_text,
-    document``.  ``wrapped`` tells whether the document is an object whose
+    document`` and the columns in ``keep``.  ``wrapped`` tells whether the document is an object whose
     only key is ``error``; ``error_text`` is that value, a string as it is
     and anything else as its JSON text as written in the file.
     """
@@ -151,6 +170,7 @@ def error_files(listing: DataFrame) -> DataFrame:
         wrapped.alias("wrapped"),
         error_text.alias("error_text"),
         content.alias("document"),
+        *keep,
     )
 
 
@@ -236,8 +256,12 @@ def checkpoint_per_symbol(listing: DataFrame) -> DataFrame:
     )
 
 
-def _day_range(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+def _month_folders(start: dt.date | None, end: dt.date | None) -> list[str]:
+    """``YYYY/MM`` of every month in a range, or a pattern for all of them."""
+    if start is None or end is None:
+        return ["*/*"]
+    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [f"{m // 12:04d}/{m % 12 + 1:02d}" for m in months]
 
 
 def read_landing_folder(
@@ -250,31 +274,25 @@ def read_landing_folder(
 ) -> DataFrame:
     """List a real landing folder as a listing DataFrame.
 
-    With ``start`` and ``end`` only the folders of those days are globbed, so
-    other days are never listed (input pruning by path).  Files are read
-    whole with ``wholetext``; Spark skips names starting with ``.`` or
+    Only day folders are looked up here, one month at a time where ``start``
+    and ``end`` are given; Spark lists the files of those in range.  Files are
+    read whole with ``wholetext``; Spark skips names starting with ``.`` or
     ``_``.  Missing folders contribute nothing instead of failing.
     """
     base = root.rstrip("/")
-    globs: list[str] = []
-    kinds = ["raw"] + (["raw/errors"] if include_errors else [])
-    for kind in kinds:
-        for source in sources:
-            if start is None or end is None:
-                globs.append(f"{base}/{kind}/{source}/*/*/*/*")
-            else:
-                for day in _day_range(start, end):
-                    globs.append(f"{base}/{kind}/{source}/{day:%Y/%m/%d}/*")
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    conf = spark._jsc.hadoopConfiguration()
     root_path = hadoop_path(base)
-    fs = root_path.getFileSystem(conf)
+    fs = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
     qualified_root = fs.makeQualified(root_path).toString().rstrip("/")
+    first, last = f"{start or dt.date.min:%Y/%m/%d}", f"{end or dt.date.max:%Y/%m/%d}"
     existing = []
-    for g in globs:
-        statuses = fs.globStatus(hadoop_path(g))
-        if statuses is not None and len(statuses) > 0:
-            existing.append(g)
+    for kind in ["raw"] + (["raw/errors"] if include_errors else []):
+        for source in sources:
+            for month in _month_folders(start, end):
+                for status in fs.globStatus(hadoop_path(f"{base}/{kind}/{source}/{month}/*")) or []:
+                    day = "/".join(status.getPath().toString().split("/")[-3:])
+                    if status.isDirectory() and first <= day <= last:
+                        existing.append(f"{base}/{kind}/{source}/{day}")
     schema = "path string, modified_at timestamp, size_bytes bigint, content string"
     if not existing:
         return spark.createDataFrame([], schema)
