@@ -259,12 +259,17 @@ def daily_gaps(deduped: DataFrame) -> DataFrame:
 
 
 def sanity_violations(deduped: DataFrame) -> DataFrame:
-    """One row per bar and broken price-bar rule; rules with nulls never fire."""
+    """One row per bar and broken price-bar rule.
+
+    Being outside the day's range needs both its ends; a null price is not
+    compared with zero.
+    """
     o, h, l, c, v = (F.col(x) for x in VALUES)
+    ranged = h.isNotNull() & l.isNotNull()
     rules = [
         F.when(h < l, F.lit("high_below_low")),
-        F.when((o < l) | (o > h), F.lit("open_outside")),
-        F.when((c < l) | (c > h), F.lit("close_outside")),
+        F.when(ranged & ((o < l) | (o > h)), F.lit("open_outside")),
+        F.when(ranged & ((c < l) | (c > h)), F.lit("close_outside")),
         F.when((o <= 0) | (h <= 0) | (l <= 0) | (c <= 0), F.lit("non_positive_price")),
         F.when(v < 0, F.lit("negative_volume")),
     ]

@@ -117,9 +117,7 @@ def quarantine_document() -> Column:
     reason = F.col("reason")
     hosted = source.isin("yahoo", "finnhub")
     retry_after = F.col("retry_after")
-    shown_retry = F.when(
-        retry_after.isNull() | (retry_after == ""), F.lit("None")
-    ).otherwise(retry_after)
+    shown_retry = F.coalesce(retry_after, F.lit("None"))
     yahoo_429 = (source == "yahoo") & F.coalesce(http == 429, F.lit(False))
     status_and_text = F.struct(http.alias("status"), body.alias("text"))
     return (

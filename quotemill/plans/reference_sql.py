@@ -780,9 +780,9 @@ PRICE_RULE_BREAKS = f"""
 WITH b AS ({LATEST_BAR_PER_KEY})
 SELECT symbol, source, "timestamp", 'high_below_low' AS rule FROM b WHERE high < low
 UNION ALL SELECT symbol, source, "timestamp", 'open_outside' FROM b
-  WHERE coalesce(open < low, false) OR coalesce(open > high, false)
+  WHERE low IS NOT NULL AND high IS NOT NULL AND (open < low OR open > high)
 UNION ALL SELECT symbol, source, "timestamp", 'close_outside' FROM b
-  WHERE coalesce(close < low, false) OR coalesce(close > high, false)
+  WHERE low IS NOT NULL AND high IS NOT NULL AND (close < low OR close > high)
 UNION ALL SELECT symbol, source, "timestamp", 'non_positive_price' FROM b
   WHERE coalesce(open <= 0, false) OR coalesce(high <= 0, false)
      OR coalesce(low <= 0, false) OR coalesce(close <= 0, false)
@@ -971,8 +971,7 @@ SELECT run_id, source, symbol, reason,
       CASE WHEN coalesce(is_json, false) THEN body
            ELSE CAST(json_object('error', body) AS VARCHAR) END
     WHEN source = 'yahoo' AND http_status = 429 THEN CAST(json_object('error',
-      'Yahoo 429: retry-after=' || CASE WHEN coalesce(retry_after, '') = '' THEN 'None'
-      ELSE retry_after END || ' text=' || coalesce(body, 'None')) AS VARCHAR)
+      'Yahoo 429: retry-after=' || coalesce(retry_after, 'None') || ' text=' || coalesce(body, 'None')) AS VARCHAR)
     WHEN (source IN ('yahoo', 'finnhub') AND http_status IS DISTINCT FROM 200)
       OR NOT coalesce(is_json, false)
       OR (source = 'yahoo' AND CASE WHEN is_json THEN json_type(body) = 'NULL' ELSE false END)

@@ -114,12 +114,11 @@ def read_symbol_history(
 ) -> DataFrame:
     """Bars of chosen symbols in a closed time range (default: the watchlist, all time).
 
-    On a partitioned table the symbol and year filters prune partitions;
-    on a flat file they are pushed to the Parquet scan.
+    Reads only the symbol, year and month partitions asked for.
     """
     if symbols is None:
         symbols = [r[0] for r in table(spark, tables_dir, "watchlist").select("symbol").collect()]
-    return history(table(spark, tables_dir, "curated_bars"), symbols, start, end)
+    return history(read_curated(spark, _staged(spark, tables_dir, "history")), symbols, start, end)
 
 
 def history(
@@ -129,11 +128,14 @@ def history(
     end: dt.datetime | None = None,
 ) -> DataFrame:
     """Rows of the given symbols with a timestamp in ``[start, end]``."""
+    month = F.col("year") * 12 + F.col("month")
     cond = F.col("symbol").isin(list(symbols)) & F.col("timestamp").isNotNull()
     if start is not None:
-        cond = cond & (F.col("timestamp") >= F.lit(start)) & (F.col("year") >= start.year)
+        first = start.astimezone(dt.timezone.utc)
+        cond = cond & (F.col("timestamp") >= F.lit(start)) & (month >= first.year * 12 + first.month)
     if end is not None:
-        cond = cond & (F.col("timestamp") <= F.lit(end)) & (F.col("year") <= end.year)
+        last = end.astimezone(dt.timezone.utc)
+        cond = cond & (F.col("timestamp") <= F.lit(end)) & (month <= last.year * 12 + last.month)
     return curated.where(cond).select(*bar_ops.CURATED_COLUMNS)
 
 

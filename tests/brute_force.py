@@ -290,9 +290,10 @@ def violations(folder):
     for sym, src, ts, o, h, lo, c, v in dedupe(_all_bars(folder)):
         if lt(h, lo):
             out.append((sym, src, ts, "high_below_low"))
-        if lt(o, lo) or lt(h, o):
+        ranged = h is not None and lo is not None
+        if ranged and (lt(o, lo) or lt(h, o)):
             out.append((sym, src, ts, "open_outside"))
-        if lt(c, lo) or lt(h, c):
+        if ranged and (lt(c, lo) or lt(h, c)):
             out.append((sym, src, ts, "close_outside"))
         if any(x is not None and x <= 0 for x in (o, h, lo, c)):
             out.append((sym, src, ts, "non_positive_price"))

@@ -178,6 +178,7 @@ def test_quarantine_documents(spark, watchlist):
         answer(5, rid, "yahoo", "B", 200, "null"),
         answer(6, rid, "finnhub", "B", 502, "<html>"),
         answer(7, rid, "alpha_vantage", "C", 200, '{"Note": "n"}'),
+        answer(8, rid, "yahoo", "D", 429, None, retry=None),
     ]
     docs = {
         (r.source, r.symbol): r.document
@@ -187,7 +188,8 @@ def test_quarantine_documents(spark, watchlist):
     }
     parsed = {k: json.loads(v) for k, v in docs.items()}
     assert parsed[("alpha_vantage", "A")] == {"error": "<html>"}
-    assert parsed[("yahoo", "A")] == {"error": "Yahoo 429: retry-after=None text=Too many requests"}
+    assert parsed[("yahoo", "A")] == {"error": "Yahoo 429: retry-after= text=Too many requests"}
+    assert parsed[("yahoo", "D")] == {"error": "Yahoo 429: retry-after=None text=None"}
     assert parsed[("finnhub", "A")] == {"s": "no_data"}
     assert parsed[("alpha_vantage", "B")] == {"error": "boom"}
     assert parsed[("yahoo", "B")] == {"error": {"status": 200, "text": "null"}}

@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, no cross joins, pushed-down scans."""
 
+import datetime as dt
+
 import pytest
 
 from quotemill.plans import bar_jobs, intake_jobs, monitor_jobs, transform_jobs
@@ -47,3 +49,19 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_day_scan_pushes_path_filter(spark, small_dir):
     plan = _plan(bar_jobs.documents(spark, small_dir, sources=["yahoo"]))
     assert "RLIKE(path" in plan and "DataFilters" in plan
+
+
+def test_day_load_skips_other_days_row_groups(spark, small_dir):
+    day = dt.date(2024, 2, 29)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    plan = _plan(bar_jobs.documents(spark, small_dir, day, day))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(path,raw/yahoo/2024/" in pushed
+
+
+def test_symbol_history_prunes_partitions(spark, small_dir):
+    start = dt.datetime(2023, 11, 5, tzinfo=dt.timezone.utc)
+    plan = _plan(transform_jobs.read_symbol_history(spark, small_dir, ["A", "B"], start))
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert all(f"{c}#" in filters for c in ("symbol", "year", "month"))
