@@ -23,9 +23,8 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = simhash.simhash_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"] == first["_first"], "left_semi")
+    """Keep one document, the first, of each group of near-duplicates."""
+    return simhash.first_of_groups(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

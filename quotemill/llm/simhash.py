@@ -149,6 +149,38 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_
     return prints.join(of_print, "fp").select("doc_id", "fp", "component_id")
 
 
+def first_of_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` per near-duplicate group: the one with the smallest id.
+
+    Rows without an id are grouped by their texts like all others and stay where
+    no row with an id is in their group.  Of rows that repeat both id and text
+    one stays.  Groups are those of fingerprints, so different texts under one
+    id don't link what else resembles them.
+    """
+    own = F.xxhash64(F.col(text_col))
+    prints = in_small_batches(docs).select(F.col(id_col).alias("id"), own.alias("text_hash"), fingerprint(F.col(text_col), shingle_words).alias("fp"))
+    # Rows with the same id and text count as copies; the first by id stands for its fingerprint.
+    copies = checkpointed(prints.groupBy("id", "text_hash", "fp").agg(F.count(F.lit(1)).alias("copies")))
+    ranked = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "copies")
+    classes = checkpointed(copies.groupBy("fp").agg(F.min(ranked).alias("first")))
+    groups = connected_components(fingerprint_links(classes.select(F.col("fp").alias("id"), "fp"), max_bits))
+    first = checkpointed(
+        classes.join(groups, classes["fp"] == groups["node"], "left")
+        .groupBy(F.coalesce("component", "fp").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.id").alias("_first_id"), F.col("first.text_hash").alias("_first_hash"), F.col("first.copies").alias("_copies"))
+    )
+
+    def chosen(of: DataFrame) -> DataFrame:
+        return docs.join(of, docs[id_col].eqNullSafe(of["_first_id"]) & (own == of["_first_hash"]), "left_semi")
+
+    repeated = first.where("_copies > 1")
+    if repeated.isEmpty():
+        return chosen(first)
+    row = F.first(F.struct(*(F.col(f"`{c}`") for c in docs.columns))).alias("row")
+    return chosen(first.where("_copies = 1")).union(chosen(repeated).groupBy(F.col(id_col), own).agg(row).select("row.*"))
+
+
 def fingerprint_hex(fp: str | Column) -> Column:
     """A fingerprint as 16 lower-case hexadecimal digits."""
     return F.lpad(F.lower(F.hex(fp)), 16, "0")
