@@ -34,13 +34,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of small sources so that sources meet their weights."""
-    return mixing.mix_sources(docs).select("doc.*")
+    """Repeat documents of small sources so that sources meet their weights.
+
+    The rows are sorted into training order, which ``position`` keeps; texts
+    part documents at the same position, such as those without an id.
+    """
+    return mixing.mix_sources(docs).orderBy("position", F.xxhash64("doc.text")).select("doc.*", "position")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document in the mix."""
-    return byte_bpe.tokenize_documents(docs, rank_file())
+    """Token ids of every document in the mix, with its ``position`` in training order."""
+    return byte_bpe.tokenize_documents(docs, rank_file(), keep=("position",))
 
 
 STAGES = [

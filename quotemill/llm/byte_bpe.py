@@ -187,7 +187,7 @@ def decode(ids: str | Column, rank_file: str) -> Column:
     return decoded(ids)
 
 
-def tokenize_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_tokens, token_ids`` of every document, one row per input row."""
-    ids = in_small_batches(docs).select(F.col(id_col).alias("doc_id"), encode(F.col(text_col), rank_file).alias("token_ids"))
-    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+def tokenize_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, n_tokens, token_ids`` and the columns ``keep`` of every document, one row per input row."""
+    ids = in_small_batches(docs).select(F.col(id_col).alias("doc_id"), encode(F.col(text_col), rank_file).alias("token_ids"), *keep)
+    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", *keep)
