@@ -59,22 +59,23 @@ def _hashed_words(text: str, memory: dict[bytes, int]) -> np.ndarray:
     return np.array(out, np.uint64)
 
 
-def _numbered(hashes: np.ndarray) -> np.ndarray:
-    """Tell apart the first, second ... time that a text has the same seed, so that
-    repetitive passages still match in order."""
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the second, third ... time that a text has the same seed, and which
+    seeds these are.  With them repetitive passages match in order."""
     order = np.argsort(hashes, kind="stable")
     in_order = hashes[order]
     starts = np.flatnonzero(np.r_[True, in_order[1:] != in_order[:-1]])
-    if len(starts) == len(hashes):
-        return hashes
     nth = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.r_[starts, len(hashes)]))
-    out = np.empty_like(hashes)
-    out[order] = in_order + nth.astype(np.uint64) * _MIX
-    return out
+    again = nth > 0
+    return in_order[again] + nth[again].astype(np.uint64) * _MIX, order[again]
 
 
 def text_seeds(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of a text's sampled five-word runs."""
+    """Keys and word positions of a text's sampled five-word runs.
+
+    Every run has its hash as a key, and another where the text had the same run
+    before.
+    """
     words = _hashed_words(text or "", memory)
     n = len(words) - SEED_WORDS + 1
     if n < 1:
@@ -86,7 +87,9 @@ def text_seeds(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray,
     wide = min(WINDOW, n)
     windows = np.lib.stride_tricks.sliding_window_view(runs, wide)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return _numbered(runs[at]).view(np.int64), at.astype(np.int32)
+    taken = runs[at]
+    again, which = _numbered(taken)
+    return np.concatenate([taken, again]).view(np.int64), np.concatenate([at, at[which]]).astype(np.int32)
 
 
 def seeds(docs: DataFrame) -> DataFrame:

@@ -119,6 +119,15 @@ def test_shared_passages_exact_and_fuzzy(spark):
     assert passages.shared_passages(table.limit(0)).count() == 0
 
 
+def test_every_copy_of_a_shared_passage_is_found(spark):
+    rng = random.Random(8)
+    passage = words(rng, 80, 10_000)
+    own = lambda n: words(rng, n, 100_000)
+    texts = [own(40) + passage + own(40), own(100) + passage + own(100) + passage + own(30)]
+    found = passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == [(1, 100, 180), (1, 280, 360)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(50):
