@@ -3,7 +3,10 @@
 Documents are sampled into seeds: hashes of five-word runs, chosen so that any
 longer stretch common to two documents has some in common.  Each seed is
 joined with the first document that has it, never with all others, so a
-passage in thousands of documents costs one match per copy and seed.  Matches
+passage in thousands of documents costs one match per copy and seed.  A common
+phrase may have another first document than the passage around it; therefore
+neighbouring seeds are also joined as pairs, whose longer run of words seldom
+occurs outside the passage.  Matches
 in the same order in both documents are chained, long gaps costing score, and
 the words of each chain are aligned to decide whether the passage really is
 the same.
@@ -25,7 +28,7 @@ from quotemill.llm.tables import checkpointed, in_small_batches, words_of
 #: Words of a seed.
 SEED_WORDS = 5
 #: Of this many neighbouring seeds the one with the smallest hash is taken.
-WINDOW = 16
+WINDOW = 4
 #: Words that a repeated passage must have.
 MIN_WORDS = 50
 #: Part of the words that an alignment must match.
@@ -38,6 +41,8 @@ _LONGEST_GAP = 60
 #: Score that a match adds, and that each word of a gap takes.
 _MATCH_SCORE = float(SEED_WORDS)
 _GAP_COST = 0.1
+#: Score that the ends of a passage may lose before the search for them stops.
+_LONGEST_DOUBT = 8
 #: Words beside a chain in which its ends are looked for.
 _MARGIN = 24
 #: Words that may lie between two passages of a document that count as one.
@@ -70,11 +75,17 @@ def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_order[again] + nth[again].astype(np.uint64) * _MIX, order[again]
 
 
+def _paired(hashes: np.ndarray) -> np.ndarray:
+    """Keys of each seed together with the next one."""
+    both = (hashes[:-1] ^ (hashes[1:] >> np.uint64(7))) * _MIX + hashes[1:]
+    return both ^ (both >> np.uint64(31))
+
+
 def text_seeds(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Keys and word positions of a text's sampled five-word runs.
 
-    Every run has its hash as a key, and another where the text had the same run
-    before.
+    Every run has its hash as a key, one for it and the next run together, and
+    another where the text had the same run before.
     """
     words = _hashed_words(text or "", memory)
     n = len(words) - SEED_WORDS + 1
@@ -89,7 +100,7 @@ def text_seeds(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray,
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     taken = runs[at]
     again, which = _numbered(taken)
-    return np.concatenate([taken, again]).view(np.int64), np.concatenate([at, at[which]]).astype(np.int32)
+    return np.concatenate([taken, _paired(taken), again]).view(np.int64), np.concatenate([at, at[:-1], at[which]]).astype(np.int32)
 
 
 def seeds(docs: DataFrame) -> DataFrame:
@@ -166,14 +177,15 @@ def common_words(a: list[str], b: list[str]) -> int:
 
 
 def _same_run(a: list[str], b: list[str]) -> int:
-    """Words from the start on which both agree, single replaced words included."""
-    n = i = 0
-    while i < min(len(a), len(b)):
-        if a[i] == b[i]:
-            n = i + 1
-        elif a[i + 1 : i + 4] != b[i + 1 : i + 4] or len(a) < i + 4:
+    """Words from the start on which both agree, replaced words included where
+    over one and a half times as many equal ones follow."""
+    n, score, best = 0, 0.0, 0.0
+    for i, (x, y) in enumerate(zip(a, b)):
+        score += 1 if x == y else -1.5
+        if score > best:
+            n, best = i + 1, score
+        elif score < best - _LONGEST_DOUBT:
             break
-        i += 1
     return n
 
 

@@ -128,6 +128,17 @@ def test_every_copy_of_a_shared_passage_is_found(spark):
     assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == [(1, 100, 180), (1, 280, 360)]
 
 
+def test_changed_passages_are_found_though_others_share_their_phrases(spark):
+    rng = random.Random(9)
+    own = lambda n: words(rng, n, 100_000)
+    originals = [own(60) for _ in range(100)]
+    phrases = [own(20) + p[i : i + 6] + own(20) for p in originals for i in (5, 25, 45)]
+    changed = [[w if i in (0, 59) or rng.random() >= 0.1 else "other" for i, w in enumerate(p)] for p in originals]
+    texts = phrases + [own(50) + p + own(50) for p in originals] + [own(50) + p + own(50) for p in changed]
+    found = {r.doc_id for r in passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect()}
+    assert found <= set(range(400, 500)) and len(found) >= 90
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(50):
