@@ -10,7 +10,11 @@ turned out over- or underconfident.
 
 Everything counted comes from all training texts.  Tokens are dealt out by
 their first bytes, so each task knows every token that shares a longer start,
-and a token's probability is computed once however often it occurs.
+and a token's probability by its bits is computed once however often it occurs.
+
+The word before a token is a context too.  Every pair of neighbouring words is
+counted; a discount taken from each pair's count is the share that a context
+leaves to the probability by bits, so that together they still sum to one.
 """
 
 from __future__ import annotations
@@ -33,14 +37,15 @@ HEAD = 3
 SLOTS = 1 << 19
 #: Bytes of a token up to which the whole token so far is a context.
 LONGEST = 64
-#: Tokens as frequent as one in so many are looked up by every task; there can't
-#: be more of them than that.
+#: Pairs as frequent as one in so many tokens are looked up by every task; there
+#: can't be more of them than that.
 FREQUENT = 100_000
 _GATES = 96
 _INPUTS = 6
 _BINS = 33
 _RATE = 0.01
 _TOGETHER = 8192
+_MEMORY = 500_000
 _ORDERS = ((1, 0xFF), (2, 0xFFFF), (3, 0xFFFFFF), (5, 0xFFFFFFFFFF))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -264,6 +269,67 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(_counted, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _pairs(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each token of a text: the key of it and the one before, and both hashes.
+    Before the first comes the end of another text."""
+    tokens = _tokens(text)
+    if len(memory) > _MEMORY:
+        memory.clear()
+    hashes = []
+    for t in (b"", *tokens):
+        h = memory.get(t)
+        if h is None:
+            h = memory[t] = xxh64_intdigest(t, 42)
+        hashes.append(h)
+    every = np.array(hashes, np.uint64)
+    before, token = every[:-1], every[1:]
+    key = ((before ^ (before >> np.uint64(29))) * _MIX + token) * _MIX
+    return (key ^ (key >> np.uint64(32))).view(np.int64), before.view(np.int64), token.view(np.int64)
+
+
+def _counted_pairs(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Pair counts of a task, sent on whenever ``most`` tokens are held."""
+    memory: dict[bytes, int] = {}
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
+
+    def counted() -> pa.RecordBatch:
+        key, before, token, learned = (np.concatenate(x) for x in zip(*held))
+        keys, first, which = np.unique(key, return_index=True, return_inverse=True)
+        n = np.bincount(which, learned, len(keys)).astype(np.int64)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, before[first], token[first], n)], ["key", "before", "token", "n"])
+
+    for batch in batches:
+        for text, learn in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            found = _pairs(text, memory)
+            held.append((*found, np.full(len(found[0]), learn, np.int8)))
+            size += len(found[0])
+            if size >= most:
+                yield counted()
+                size = 0
+    if held:
+        yield counted()
+
+
+def pair_scores(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``key, pairs, n, score`` of every token after every word it follows.
+
+    ``known`` has ``token, n, score``: counts and log10 probabilities without
+    the word before.  ``pairs`` is how often the pair was met in training.
+    """
+    counted = docs.select("text", "learn").mapInArrow(_counted_pairs, "key long, before long, token long, n long")
+    pairs = checkpointed(counted.groupBy("key").agg(F.min("before").alias("before"), F.min("token").alias("follower"), F.sum("n").alias("pairs")))
+    once, twice = pairs.agg(F.count_if(F.col("pairs") == 1), F.count_if(F.col("pairs") == 2)).first()
+    discount = F.lit((once + 1) / (once + 2 * twice + 2))
+    contexts = pairs.where("pairs > 0").groupBy("before").agg(F.sum("pairs").alias("seen"), F.count(F.lit(1)).alias("followers"))
+    tokens = known.select(F.xxhash64("token").alias("follower"), "n", "score")
+    left = discount * F.col("followers") / F.col("seen")
+    both = (F.col("pairs") - discount) / F.col("seen") + left * F.pow(F.lit(10.0), F.col("score"))
+    score = F.when(F.col("seen").isNull(), F.col("score")).when(F.col("pairs") > 0, F.log10(both)).otherwise(F.log10(left) + F.col("score"))
+    return pairs.join(contexts, "before", "left").join(tokens, "follower").select("key", "pairs", "n", score.alias("score"))
+
+
 def _by_head(batches: Iterator[pa.RecordBatch], least: int = 100_000) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Sorted tokens in groups that never part tokens with the same first bytes."""
     tokens: list[bytes] = []
@@ -331,7 +397,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     over tokens of log10((count + 0.1) / (train_tokens + 0.1 * (distinct + 1))))
     and ``score``, the model's.  Null texts are empty and consist of an end.
     Repeated rows score alike; without training rows all tokens are unknown.
-    Rare tokens meet their counts by a 64-bit hash.
+    Tokens and pairs of them meet their counts by 64-bit hashes.
     """
     rows = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = checkpointed(token_counts(rows))
@@ -345,29 +411,29 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(n.astype(np.int64)), pa.array(values)], ["token", "n", "score"])
 
     known = checkpointed(dealt.mapInArrow(scored, "token binary, n long, score double"))
-    often = F.col("n") * FREQUENT >= F.greatest(F.lit(total), F.lit(FREQUENT))
-    top = known.where(often).toArrow()
-    frequent = dict(zip(top["token"].to_pylist(), zip(np.log10(top["n"].to_numpy() + 0.1).tolist(), top["score"].to_pylist())))
+    paired = checkpointed(pair_scores(rows, known))
+    often = F.col("pairs") * FREQUENT >= F.greatest(F.lit(total), F.lit(FREQUENT))
+    top = paired.where(often).orderBy("key").toArrow()
+    top_keys, top_n, top_score = (top[c].to_numpy() for c in ("key", "n", "score"))
+    top_base = np.log10(top_n + 0.1)
 
     def parts(batches):
+        memory: dict[bytes, int] = {}
         for batch in batches:
             row, key, times, heads = [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                tokens = _tokens(text)
-                base = score = 0.0
-                met = 0
                 own = xxh3_64_intdigest(f"{doc} {text}".encode("utf-8", "replace")) - (1 << 63)
-                for token, n in Counter(tokens).items():
-                    if (at := frequent.get(token)) is not None:
-                        base += n * at[0]
-                        score += n * at[1]
-                        met += n
-                    else:
-                        row.append(own)
-                        key.append(token)
-                        times.append(n)
-                heads.append((own, doc, len(tokens), met, base, score))
-            hashed = np.fromiter((xxh64_intdigest(k, 42) for k in key), np.uint64, len(key)).view(np.int64)
+                keys, n = np.unique(_pairs(text, memory)[0], return_counts=True)
+                at = np.searchsorted(top_keys, keys)
+                found = np.zeros(len(keys), bool)
+                inside = at < len(top_keys)
+                found[inside] = top_keys[at[inside]] == keys[inside]
+                at, met = at[found], n[found]
+                heads.append((own, doc, int(n.sum()), int(met.sum()), float(met @ top_base[at]), float(met @ top_score[at])))
+                key.append(keys[~found])
+                times.append(n[~found])
+                row.append(np.full(len(key[-1]), own, np.int64))
+            row, key, times = (np.concatenate([np.empty(0, np.int64), *x]) for x in (row, key, times))
             own, *columns = zip(*heads) if heads else ((),) * 6
             more = len(heads)
             filled = pa.StructArray.from_arrays(
@@ -375,9 +441,9 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             )
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([*own, *row], pa.int64()),
-                    pa.array(np.r_[np.array(own, np.int64), hashed]),
-                    pa.array([0] * more + times, pa.int32()),
+                    pa.array(np.r_[np.array(own, np.int64), row]),
+                    pa.array(np.r_[np.array(own, np.int64), key]),
+                    pa.array(np.r_[np.zeros(more, np.int64), times].astype(np.int32)),
                     pa.concat_arrays([filled, pa.nulls(len(row), _HEAD_TYPE)]),
                 ],
                 ["row", "key", "times", "head"],
@@ -386,7 +452,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     split = rows.select("id", "text").mapInArrow(
         parts, "row long, key long, times int, head struct<id:long,n_tokens:long,n_known:long,base:double,score:double>"
     )
-    rare = known.where(~often).select(F.xxhash64("token").alias("_key"), "n", "score")
+    rare = paired.where(~often).select(F.col("key").alias("_key"), "n", "score")
     joined = split.join(rare, (F.col("key") == F.col("_key")) & F.col("head").isNull(), "left")
     summed = joined.groupBy("row").agg(
         F.count("head").alias("copies"),

@@ -197,6 +197,18 @@ def test_language_scores(spark, odd_texts):
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
 
 
+def test_language_scores_know_the_word_before(spark):
+    rng = random.Random(10)
+    follower = {f"a{i}": f"b{i}" for i in range(50)}
+    text = lambda: [w for a in rng.choices(list(follower), k=30) for w in (a, follower[a])]
+    held_out = text()
+    mixed = held_out[::2] + held_out[1::2]
+    table = docs(spark, [" ".join(t) for t in [*(text() for _ in range(60)), held_out, mixed]])
+    rows = {r.doc_id: r for r in bit_mixing.score_documents(table, table.doc_id < 60).collect()}
+    assert rows[60].base_score == pytest.approx(rows[61].base_score)
+    assert rows[60].score > rows[61].score + 20 and rows[60].score > rows[60].base_score + 20
+
+
 def test_token_probabilities_sum_to_at_most_one():
     tokens = sorted([b"", *(bytes([a, b]) for a in range(97, 110) for b in range(97, 110))], key=lambda t: t + b" ")
     counts = np.arange(len(tokens), dtype=float) % 5
