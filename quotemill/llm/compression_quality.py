@@ -133,11 +133,13 @@ def fit_quality(sample: DataFrame, max_bytes: int = 64 << 20) -> QualityModel:
     """Fit a model on a bounded sample from :func:`labelled_sample`.
 
     Half of each label's texts build its dictionary, the others calibrate.  At
-    most ``max_bytes`` of text are taken.  Without examples of both labels the
+    most ``max_bytes`` of text are taken, and from the start of one text at most
+    a 64th of that, so that no long text keeps the others out.  Without examples of both labels the
     score is the same for every text: near the only label seen, or one half.
     """
     rows, size = [], 0
-    for row in sample.orderBy(F.xxhash64("_id"), "_id").toLocalIterator():
+    starts = sample.withColumn("text", F.substring("text", 1, max_bytes // 128))
+    for row in starts.orderBy(F.xxhash64("_id"), "_id").toLocalIterator():
         size += len(row["text"] or "") * 2
         if size > max_bytes:
             break

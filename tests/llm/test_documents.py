@@ -103,6 +103,16 @@ def test_quality_is_learned_from_labels(spark):
     assert {r[0] for r in table.select(empty.score("text")).collect()} == {0.5}
 
 
+def test_a_very_long_labelled_text_keeps_no_other_out(spark):
+    rng = random.Random(11)
+    ids = [r[0] for r in spark.range(100).selectExpr("id as _id", "xxhash64(id) as h").orderBy("h").collect()]
+    texts = {i: " ".join(w.upper() if i % 2 else w for w in words(rng, 60)) for i in ids}
+    texts[ids[0]] *= 2_000
+    sample = spark.createDataFrame([(i, t, i % 2, 0.5) for i, t in texts.items()], "_id long, text string, label int, share double")
+    model = compression_quality.fit_quality(sample, max_bytes=400_000)
+    assert model.good and model.bad
+
+
 def test_shared_passages_exact_and_fuzzy(spark):
     rng = random.Random(4)
     passage = words(rng, 80, 10_000)
