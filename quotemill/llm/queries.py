@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quotemill.llm import bit_mixing, byte_bpe, compression_quality, line_rules, mixing, passages, simhash, vector_dedup, warc
+from quotemill.llm import (
+    bit_mixing,
+    byte_bpe,
+    compression_quality,
+    line_dedup,
+    line_rules,
+    mixing,
+    passages,
+    phrases,
+    simhash,
+    vector_dedup,
+    warc,
+    whitening,
+)
 from quotemill.llm.tables import fold_of, table
 from quotemill.plans.context import new_work_dir
 
@@ -79,3 +92,21 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold_of("doc_id", 10) == 0
     docs = table(spark, tables_dir, "documents")
     return bit_mixing.score_documents(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, those it loses to an earlier one, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    digest = F.sha2(F.coalesce("kept_text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc.doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest whitened components of every embedding vector."""
+    white = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
