@@ -37,9 +37,11 @@ MIN_COUNT = 30
 TOP = 2000
 #: A phrase goes if a longer one around it has so many percent of its occurrences.
 COVERED_PERCENT = 80
-#: Text of one prefix range, and words that a shard counts together.
-RANGE_BYTES = 24 << 20
-SHARD_WORDS = 3_000_000
+#: Text of one prefix range, neighbouring ranges that one task unites by turns,
+#: and words that a shard counts together.
+RANGE_BYTES = 6 << 20
+TASK_RANGES = 4
+SHARD_WORDS = 2_000_000
 #: Text read to place the borders, and windows taken from it for each range.
 SAMPLE_BYTES = 32 << 20
 SAMPLE_WINDOWS = 200
@@ -123,11 +125,17 @@ def summed(words: list[bytes], windows: np.ndarray, weights: np.ndarray) -> Coun
 
 
 def united(parts: list[Counts]) -> Counts:
-    """One automaton with the paths of all and their weights added up."""
+    """One automaton with the paths of all ``parts``, which it empties, and their weights added up."""
     words = sorted(set().union(*(p.words for p in parts)))
     number = {w: i for i, w in enumerate(words, 1)}
-    renamed = [np.array([0, *map(number.__getitem__, p.words)], np.int32)[p.windows] for p in parts]
-    return summed(words, np.concatenate(renamed, axis=1), np.concatenate([p.weights for p in parts]))
+    weights = np.concatenate([p.weights for p in parts])
+    windows, end = np.empty((LONGEST, len(weights)), np.int32), len(weights)
+    while parts:  # each part goes once it is copied
+        part = parts.pop()
+        start = end - len(part.weights)
+        windows[:, start:end] = np.array([0, *map(number.__getitem__, part.words)], np.int32)[part.windows]
+        end = start
+    return summed(words, windows, weights)
 
 
 class _Numbers(dict):
@@ -230,7 +238,8 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
             yield _frequent(lang, united([unpack(p) for p in packed]), min_count)
 
     shards = texts.mapInArrow(cut, "range int, lang string, counts binary")
-    found = shards.repartitionById(len(borders) + 1, "range").mapInArrow(unite, "lang string, phrase string, n_words int, f long")
+    tasks = len(borders) // TASK_RANGES + 1
+    found = shards.repartitionById(tasks, F.floor(F.col("range") / TASK_RANGES).cast("int")).mapInArrow(unite, "lang string, phrase string, n_words int, f long")
     return found.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f")).where((F.col("f") >= min_count) | (F.col("n_words") == 0))
 
 
