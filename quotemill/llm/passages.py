@@ -2,28 +2,36 @@
 
 Documents are sampled into seeds: hashes of five-word runs, chosen so that any
 longer stretch common to two documents has some in common.  Each seed is
-joined with the first document that has it, never with all others, so a
+matched with the first document that has it, never with all others, so a
 passage in thousands of documents costs one match per copy and seed.  A common
 phrase may have another first document than the passage around it; therefore
-neighbouring seeds are also joined as pairs, whose longer run of words seldom
-occurs outside the passage.  Matches
-in the same order in both documents are chained, long gaps costing score, and
-the words of each chain are aligned to decide whether the passage really is
+neighbouring seeds are also matched as pairs, whose longer run of words seldom
+occurs outside the passage.
+
+Every task first matches the seeds of its own documents.  Only those of each
+seed's first document there are sent on, once and packed, to the task that
+finds the first document of all.  So a seed that a third of all documents have
+arrives there no more often than there are tasks.
+
+Matches in the same order in both documents are chained, gaps costing score,
+and the words of each chain are aligned to decide whether the passage really is
 the same.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
-from quotemill.llm.tables import checkpointed, in_small_batches, words_of
+from quotemill.llm.tables import checkpointed, in_small_batches, packed, unpacked, words_of
 
 #: Words of a seed.
 SEED_WORDS = 5
@@ -33,22 +41,29 @@ WINDOW = 4
 MIN_WORDS = 50
 #: Part of the words that an alignment must match.
 MIN_IDENTITY = 0.8
+#: Text whose seeds one task compares, and seeds that a task first matches by itself.
+PART_BYTES = 24 << 20
+OWN_SEEDS = 2_000_000
 #: Words that a chain must span, and matches it must hold, to be aligned.
-_CHAIN_WORDS = 20
+_CHAIN_WORDS = 10
 _CHAIN_SEEDS = 2
 #: Words between two matches at which a chain is broken.
 _LONGEST_GAP = 60
-#: Score that a match adds, and that each word of a gap takes.
-_MATCH_SCORE = float(SEED_WORDS)
+#: Words between matches at the same distance in both documents that still are one stretch.
+_STRETCH_GAP = 16
+#: Score that each word of a gap takes.
 _GAP_COST = 0.1
 #: Score that the ends of a passage may lose before the search for them stops.
 _LONGEST_DOUBT = 8
 #: Words beside a chain in which its ends are looked for.
-_MARGIN = 24
+_MARGIN = 48
 #: Words that may lie between two passages of a document that count as one.
 _JOINED = 4
 _MEMORY = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_CHAIN = pa.list_(pa.struct([(name, pa.int32()) for name in "xyn"]))
+#: Stands for a missing id, which makes the document a later one than all others.
+_NO_ID = 2**63 - 1
 
 
 def _hashed_words(text: str, memory: dict[bytes, int]) -> np.ndarray:
@@ -90,7 +105,7 @@ def text_seeds(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray,
     words = _hashed_words(text or "", memory)
     n = len(words) - SEED_WORDS + 1
     if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
+        return np.empty(0, np.uint64), np.empty(0, np.int32)
     runs = np.zeros(n, np.uint64)
     for i in range(SEED_WORDS):
         runs = (runs ^ words[i : i + n]) * _MIX
@@ -100,67 +115,228 @@ def text_seeds(text: str | None, memory: dict[bytes, int]) -> tuple[np.ndarray,
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     taken = runs[at]
     again, which = _numbered(taken)
-    return np.concatenate([taken, _paired(taken), again]).view(np.int64), np.concatenate([at, at[:-1], at[which]]).astype(np.int32)
+    return np.concatenate([taken, _paired(taken), again]), np.concatenate([at, at[:-1], at[which]]).astype(np.int32)
 
 
-def seeds(docs: DataFrame) -> DataFrame:
-    """``seed, doc, pos`` of all documents (``doc_id, text``)."""
+def first_holders(seeds: np.ndarray, docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each seed, the smallest document with the same one, its first place
+    there, and whether the seed's own document is another."""
+    order = np.argsort(seeds)
+    in_order = seeds[order]
+    starts = np.flatnonzero(np.r_[True, in_order[1:] != in_order[:-1]])
+    sizes = np.diff(starts, append=len(seeds))
+    holder = np.repeat(np.minimum.reduceat(docs[order], starts), sizes)
+    later = docs[order] > holder
+    places = np.where(later, np.iinfo(at.dtype).max, at[order])
+    first, place, after = np.empty_like(docs), np.empty_like(at), np.empty(len(seeds), bool)
+    first[order], place[order], after[order] = holder, np.repeat(np.minimum.reduceat(places, starts), sizes), later
+    return first, place, after
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``id, text hash`` in order, and which one each row is."""
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    in_order = keys[order]
+    new = np.r_[True, (in_order[1:] != in_order[:-1]).any(axis=1)]
+    rank = np.empty(len(keys), np.int32)
+    rank[order] = np.cumsum(new) - 1
+    return in_order[new], rank
+
+
+def _matched_here(parts: int, keys: np.ndarray, sizes: list[int], seeds: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """Match the seeds of some documents; yields ``part, seeds, matches`` to send on."""
+    keys, rank = _ranked(keys)
+    docs = np.repeat(rank, sizes)
+    first, place, after = first_holders(seeds, docs, at)
+    if after.any():
+        yield int(seeds[0] % parts), None, packed(keys, docs[after], first[after], at[after], place[after])
+    seeds, docs, at = seeds[~after], docs[~after], at[~after]
+    part = (seeds % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    for p, (start, end) in enumerate(zip(ends, ends[1:])):
+        if start < end:
+            some = order[start:end]
+            used, doc = np.unique(docs[some], return_inverse=True)
+            # Differences of neighbours are small numbers, which take little room.
+            yield p, packed(keys[used], np.diff(doc.astype(np.int32), prepend=0), np.diff(at[some], prepend=0), seeds[some]), None
+
+
+def _by_document(parts: int, keys: np.ndarray, *matches: np.ndarray) -> pa.RecordBatch:
+    """``part, matches``: matches dealt out by their later document, packed.
+    ``matches`` are documents, earlier documents, and the places in both."""
+    # The id takes part, as a third of all documents may have the same text.
+    part = ((keys[:, 0] * 31 + keys[:, 1]) % parts).astype(np.int32)[matches[0]]
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    rows = {"part": [], "matches": []}
+    for p, (start, end) in enumerate(zip(ends, ends[1:])):
+        if start < end:
+            docs, others, at, other_at = (m[order[start:end]] for m in matches)
+            used, named = np.unique(np.stack([docs, others]), return_inverse=True)
+            rows["part"].append(p)
+            rows["matches"].append(packed(keys[used], *named.reshape(2, -1).astype(np.int32), at, other_at))
+    return pa.RecordBatch.from_arrays([pa.array(rows["part"], pa.int32()), pa.array(rows["matches"], pa.binary())], ["part", "matches"])
+
+
+def _all_of(blocks: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys and all matches of packed blocks."""
+    keys, rank = _ranked(np.concatenate([b[0] for b in blocks]))
+    starts = np.cumsum([0, *(len(b[0]) for b in blocks)])
+    docs, others = (rank[np.concatenate([b[i] + n for b, n in zip(blocks, starts)])] for i in (1, 2))
+    return keys, docs, others, *(np.concatenate([b[i] for b in blocks]) for i in (3, 4))
+
+
+def _chained(blocks: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Chains worth aligning, from all matches of some documents."""
+    keys, docs, others, at, other_at = _all_of(blocks)
+    order = np.lexsort((others, docs))
+    docs, others, places = docs[order], others[order], np.stack([at[order], other_at[order]], axis=1)
+    starts = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (others[1:] != others[:-1])])
+    ends = np.append(starts[1:], len(docs))
+    several = ends - starts >= _CHAIN_SEEDS
+    pairs, found = [], []
+
+    def batch() -> pa.RecordBatch:
+        mine, theirs = (keys[of[pairs]] for of in (docs, others))
+        ids = [pa.array(np.ascontiguousarray(k[:, i])) for k in (mine, theirs) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([*ids, pa.array(found, _CHAIN)], ["doc", "doc_text", "other", "other_text", "chain"])
+
+    for start, end in zip(starts[several].tolist(), ends[several].tolist()):
+        for chain in chains(stretches(places[start:end])):
+            if _worth_aligning(chain):
+                pairs.append(start)
+                found.append([{"x": x, "y": y, "n": n} for x, y, n, _ in chain])
+        if len(found) >= 10_000:
+            yield batch()
+            pairs.clear()
+            found.clear()
+    if found:
+        yield batch()
+
+
+def linked_chains(texts: DataFrame) -> DataFrame:
+    """``doc, doc_text, other, other_text, chain``: stretches of ``doc`` that an
+    earlier document has in the same order.
+
+    ``texts`` has ``doc, doc_text, text``, in one or more rows a document.  Each
+    seed of a document matches one place, so the matches of a document, which
+    one task chains, are no more than its words allow.
+    """
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    parts = -(-n_bytes // PART_BYTES)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory: dict[bytes, int] = {}
-        for batch in batches:
-            found = [text_seeds(t, memory) for t in batch.column(1).to_pylist()]
-            if found:
-                ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(p) for _, p in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([h for h, _ in found])), pa.array(ids.astype(np.int64)), pa.array(np.concatenate([p for _, p in found]))],
-                    ["seed", "doc", "pos"],
-                )
-
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(sampled, "seed long, doc long, pos int")
+        keys, found, n = [], [], 0
 
+        def sent() -> pa.RecordBatch:
+            rows = _matched_here(parts, np.array(keys, np.int64), [len(h) for h, _ in found], *(np.concatenate(c) for c in zip(*found)))
+            part, seeds, matches = zip(*rows)
+            return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(seeds, pa.binary()), pa.array(matches, pa.binary())], ["part", "seeds", "matches"])
 
-def chain_matches(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
-    """Chains of matches ``(x[i], y[i])`` that rise in both documents.
-
-    The best chain ending in each match is found with a Fenwick tree that holds
-    the highest score up to each position in the other document.  A gap costs
-    by its length on both sides, which lets the tree compare scores without
-    knowing where the next match lies.  Returns ``start, end, other_start,
-    other_end`` of every chain, ends exclusive, best first.
+        for batch in batches:
+            for doc, own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                hashes, at = text_seeds(text.as_py(), memory)
+                if len(hashes):
+                    keys.append((doc, own))
+                    found.append((hashes, at))
+                    n += len(hashes)
+                if n >= OWN_SEEDS:
+                    yield sent()
+                    keys, found, n = [], [], 0
+        if n:
+            yield sent()
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs, places, seeds, n = [], [], [], [], 0
+        for batch in batches:
+            for block, matches in zip(batch.column(1), batch.column(2)):
+                if matches.is_valid:
+                    yield _by_document(parts, *unpacked(matches.as_py()))
+                else:
+                    some, doc, at, hashes = unpacked(block.as_py())
+                    keys.append(some)
+                    docs.append(np.cumsum(doc) + n)
+                    places.append(np.cumsum(at).astype(np.int32))
+                    seeds.append(hashes)
+                    n += len(some)
+        if n:
+            own, rank = _ranked(np.concatenate(keys))
+            of, at = rank[np.concatenate(docs)], np.concatenate(places)
+            first, place, after = first_holders(np.concatenate(seeds), of, at)
+            if after.any():
+                yield _by_document(parts, own, of[after], first[after], at[after], place[after])
+
+    def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [unpacked(data.as_py()) for batch in batches for data in batch.column(1)]
+        if blocks:
+            yield from _chained(blocks)
+
+    own = texts.mapInArrow(sampled, "part int, seeds binary, matches binary")
+    matches = own.repartitionById(parts, "part").mapInArrow(compared, "part int, matches binary")
+    return matches.repartitionById(parts, "part").mapInArrow(chained, "doc long, doc_text long, other long, other_text long, chain array<struct<x:int,y:int,n:int>>")
+
+
+def stretches(places: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Matches that lie equally far apart in both documents, taken together:
+    start, start in the other document, words, matches."""
+    x, y = np.unique(places, axis=0).T
+    order = np.lexsort((x, x - y))
+    x, y = x[order], y[order]
+    new = np.r_[True, (np.diff(x - y) != 0) | (np.diff(x) > SEED_WORDS + _STRETCH_GAP)]
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(x))
+    return list(zip(x[starts].tolist(), y[starts].tolist(), (x[ends - 1] - x[starts] + SEED_WORDS).tolist(), (ends - starts).tolist()))
+
+
+def chains(parts: list[tuple[int, int, int, int]]) -> list[list[tuple[int, int, int, int]]]:
+    """Chains of stretches that follow each other in both documents, best first.
+
+    The best chain before each stretch is found with a Fenwick tree that holds
+    the highest score of those ending up to each place in the other document.
+    A gap costs by its length on both sides, which lets the tree compare scores
+    without knowing where the next stretch lies.  A chain is broken at long gaps.
     """
-    order = sorted(range(len(x)), key=lambda i: (x[i], -y[i]))
-    rank = {v: r + 1 for r, v in enumerate(sorted(set(y)))}
-    size = len(rank)
-    tree: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)
-    score, previous = [0.0] * len(x), [-1] * len(x)
-    for i in order:
-        toll = _GAP_COST * (x[i] + y[i])
-        best, at = (0.0, -1), rank[y[i]] - 1
+    parts = sorted(parts)
+    done = sorted(range(len(parts)), key=lambda i: parts[i][0] + parts[i][2])
+    ends = sorted({y + n for _, y, n, _ in parts})
+    tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ends) + 1)
+    score, previous, closed = [0.0] * len(parts), [-1] * len(parts), 0
+    for i, (x, y, n, _) in enumerate(parts):
+        while parts[done[closed]][0] + parts[done[closed]][2] <= x:
+            j = done[closed]
+            end, other_end = parts[j][0] + parts[j][2], parts[j][1] + parts[j][2]
+            entry, at = (score[j] + _GAP_COST * (end + other_end), j), bisect_right(ends, other_end)
+            while at < len(tree):
+                tree[at] = max(tree[at], entry)
+                at += at & -at
+            closed += 1
+        best, at = (0.0, -1), bisect_right(ends, y)
         while at:
             best = max(best, tree[at])
             at &= at - 1
-        gain = best[0] - toll
-        score[i] = _MATCH_SCORE + max(0.0, gain)
-        previous[i] = best[1] if gain > 0 else -1
-        entry, at = (score[i] + toll, i), rank[y[i]]
-        while at <= size:
-            if tree[at] < entry:
-                tree[at] = entry
-            at += at & -at
-    chains, used = [], [False] * len(x)
-    for i in sorted(order, key=lambda i: -score[i]):
-        part: list[int] = []
+        gain = best[0] - _GAP_COST * (x + y)
+        score[i], previous[i] = n + max(0.0, gain), best[1] if gain > 0 else -1
+    found, used = [], [False] * len(parts)
+    for i in sorted(range(len(parts)), key=lambda i: -score[i]):
+        chain: list[tuple[int, int, int, int]] = []
         while i >= 0 and not used[i]:
             used[i] = True
-            if part and max(x[part[-1]] - x[i], y[part[-1]] - y[i]) > _LONGEST_GAP:
-                chains.append(part)
-                part = []
-            part.append(i)
+            x, y, n, _ = parts[i]
+            if chain and max(chain[-1][0] - x - n, chain[-1][1] - y - n) > _LONGEST_GAP:
+                found.append(chain[::-1])
+                chain = []
+            chain.append(parts[i])
             i = previous[i]
-        if part:
-            chains.append(part)
-    return [(x[c[-1]], x[c[0]] + SEED_WORDS, y[c[-1]], y[c[0]] + SEED_WORDS) for c in chains if len(c) >= _CHAIN_SEEDS]
+        if chain:
+            found.append(chain[::-1])
+    return found
+
+
+def _worth_aligning(chain: list[tuple[int, int, int, int]]) -> bool:
+    (start, *_), (last, _, n, _) = chain[0], chain[-1]
+    return last + n - start >= _CHAIN_WORDS and sum(c[3] for c in chain) >= _CHAIN_SEEDS
 
 
 def common_words(a: list[str], b: list[str]) -> int:
@@ -176,89 +352,107 @@ def common_words(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
-def _same_run(a: list[str], b: list[str]) -> int:
-    """Words from the start on which both agree, replaced words included where
-    over one and a half times as many equal ones follow."""
-    n, score, best = 0, 0.0, 0.0
-    for i, (x, y) in enumerate(zip(a, b)):
-        score += 1 if x == y else -1.5
-        if score > best:
-            n, best = i + 1, score
-        elif score < best - _LONGEST_DOUBT:
-            break
-    return n
+def _same_run(a: list[str], b: list[str]) -> tuple[int, int]:
+    """Words from the start on which both agree, and how many of them are equal.
+    Replaced words count where at least as many equal ones follow."""
+    n = same = equal = score = best = 0
+    for i, (x, y) in enumerate(zip(a, b), 1):
+        if x == y:
+            equal += 1
+            score += 1
+            if score >= best:
+                n, same, best = i, equal, score
+        else:
+            score -= 1
+            if score < best - _LONGEST_DOUBT:
+                break
+    return n, same
+
+
+def align(a: list[str], b: list[str], chain: list[tuple[int, int, int]]) -> tuple[int, int, float]:
+    """Where the passage around a chain of ``start, other start, words`` begins and
+    ends in ``a``, and which part of its words both share.
+
+    Stretches are compared word by word and only the short gaps between them
+    by their longest common subsequence, so long passages take no longer per word.
+    """
+    same = total = 0
+    for i, (x, y, n) in enumerate(chain):
+        same += sum(map(eq, a[x : x + n], b[y : y + n]))
+        total += n
+        if i + 1 < len(chain):
+            gap, other = a[x + n : chain[i + 1][0]], b[y + n : chain[i + 1][1]]
+            same += common_words(gap, other)
+            total += max(len(gap), len(other))
+    (s, t, _), (e, f, n) = chain[0], chain[-1]
+    before, same_before = _same_run(a[:s][::-1], b[:t][::-1])
+    after, same_after = _same_run(a[e + n :], b[f + n :])
+    return s - before, e + n + after, (same + same_before + same_after) / max(1, total + before + after)
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> tuple[Column, Column]:
+    """What tells a document from others: its id and a hash of its text."""
+    return F.coalesce(docs[id_col].cast("long"), F.lit(_NO_ID)), F.xxhash64(docs[text_col])
+
+
+def _found(docs: DataFrame, id_col: str, text_col: str, min_words: int, min_identity: float) -> DataFrame:
+    """Passages of each document, under its key ``doc, doc_text``."""
+    doc, doc_text = _keyed(docs, id_col, text_col)
+    texts = in_small_batches(docs).select(doc.alias("doc"), doc_text.alias("doc_text"), F.col(text_col).alias("text"))
+
+    linked = checkpointed(linked_chains(texts).withColumn("number", F.monotonically_increasing_id()))
+
+    # Both documents' words come from one join with the texts.
+    last = F.element_at("chain", -1)
+    own = linked.select("doc", "doc_text", "number", F.struct("doc", "doc_text", "other", "chain").alias("of"), F.col("chain")[0]["x"].alias("start"), (last["x"] + last["n"]).alias("end"))
+    theirs = linked.select(F.col("other").alias("doc"), F.col("other_text").alias("doc_text"), "number", F.lit(None).alias("of"), F.col("chain")[0]["y"].alias("start"), (last["y"] + last["n"]).alias("end"))
+    begin = F.greatest(F.col("start") - _MARGIN, F.lit(0))
+    words = F.array_join(F.slice(words_of("text"), begin + 1, F.col("end") + _MARGIN - begin), " ")
+    cut = own.union(theirs).join(texts, ["doc", "doc_text"]).select("number", "of", words.alias("words"))
+    is_own = F.col("of").isNotNull()
+    both = cut.groupBy("number").agg(
+        F.first("of", ignorenulls=True).alias("of"), F.max(F.when(is_own, F.col("words"))).alias("own"), F.max(F.when(~is_own, F.col("words"))).alias("theirs")
+    )
+    aligned = F.pandas_udf(_aligned, "struct<start_word:int,end_word:int,identity:double>")
+    spans = both.select("of.*", aligned("of.chain", "own", "theirs").alias("a")).where(F.col("a.identity") >= min_identity)
+    per_doc = spans.groupBy("doc", "doc_text").agg(F.sort_array(F.collect_set(F.struct("a.start_word", "a.end_word", "other", "a.identity"))).alias("spans"))
+    return _joined(per_doc).where(F.col("end_word") - F.col("start_word") >= min_words)
 
 
-def align(a: list[str], b: list[str], a_core: tuple[int, int], b_core: tuple[int, int]) -> tuple[int, int, float]:
-    """Where the passage around two chained stretches starts and ends in ``a``,
-    and which part of its words both share."""
-    (s, e), (t, f) = a_core, b_core
-    before = _same_run(a[:s][::-1], b[:t][::-1])
-    after = _same_run(a[e:], b[f:])
-    inside_a, inside_b = a[s:e], b[t:f]
-    longest = max(len(inside_a), len(inside_b))
-    same = common_words(inside_a, inside_b) if inside_a != inside_b else longest
-    return s - before, e + after, (same + before + after) / max(1, longest + before + after)
+def _aligned(chain: pd.Series, own: pd.Series, theirs: pd.Series) -> pd.DataFrame:
+    rows = []
+    for parts, a, b in zip(chain, own, theirs):
+        a0, b0 = max(0, parts[0]["x"] - _MARGIN), max(0, parts[0]["y"] - _MARGIN)
+        start, end, same = align(a.lower().split(" "), b.lower().split(" "), [(c["x"] - a0, c["y"] - b0, c["n"]) for c in parts])
+        rows.append((start + a0, end + a0, same))
+    return pd.DataFrame(rows, columns=["start_word", "end_word", "identity"])
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document has too.
 
     Returns one row per passage: ``doc_id``, ``start_word`` and ``end_word``
-    (exclusive, counted from 0), ``n_words``, ``first_docs`` (ids of the
-    documents, each smaller than ``doc_id``, that have its parts first) and
-    ``identity`` (smallest part of words shared with them).  Case and white
-    space don't matter.  The first document with a passage has no row for it.
-    Null and short texts and null ids give none; rows repeating an id are taken
-    as the same document.
+    (exclusive, counted from 0), ``n_words``, ``first_docs`` (ids of earlier
+    documents that have its parts) and ``identity`` (smallest part of words
+    shared with them).  Case and white space don't matter.  The first document
+    with a passage has no row for it.
+
+    Documents are in order of their ids.  Different texts under one id are
+    different documents, in order of their hashes; those without an id come
+    last, and their id in ``first_docs`` is null.  Rows that repeat both id and
+    text are one document.  Null and short texts give no rows.
     """
-    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = seeds(texts)
-    first = (
-        found.groupBy("seed")
-        .agg(F.min(F.struct("doc", "pos")).alias("first"), F.max("doc").alias("last"))
-        .where("first.doc < last")
-        .select("seed", F.col("first.doc").alias("other"), F.col("first.pos").alias("other_pos"))
-    )
-    chained = F.pandas_udf(_chains_of, "array<struct<s:int,e:int,t:int,f:int>>")
-    chains = (
-        found.join(first, "seed")
-        .where("doc > other")
-        .groupBy("doc", "other")
-        .agg(F.collect_set(F.struct("pos", "other_pos")).alias("m"))
-        .where(F.size("m") >= _CHAIN_SEEDS)
-        .select("doc", "other", F.explode(chained("m.pos", "m.other_pos")).alias("c"))
-        .where(f"c.e - c.s >= {_CHAIN_WORDS}")
-    )
-    chains = checkpointed(chains.select("doc", "other", "c.*"))
-
-    def part(start: str, end: str):
-        begin = F.greatest(F.col(start) - _MARGIN, F.lit(0))
-        return F.array_join(F.slice(words_of("text"), begin + 1, F.col(end) + _MARGIN - begin), " ")
-
-    with_own = chains.join(texts, chains["doc"] == texts["doc_id"]).select("doc", "other", "s", "e", "t", "f", part("s", "e").alias("own"))
-    both = with_own.join(texts, with_own["other"] == texts["doc_id"]).select("doc", "other", "s", "e", "t", "f", "own", part("t", "f").alias("theirs"))
-    aligned = F.pandas_udf(_aligned, "struct<start_word:int,end_word:int,identity:double>")
-    spans = both.select("doc", "other", aligned("s", "e", "t", "f", "own", "theirs").alias("a")).where(F.col("a.identity") >= min_identity)
-    per_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("a.start_word", "a.end_word", "other", "a.identity"))).alias("spans"))
-    return _joined(per_doc).where(F.col("end_word") - F.col("start_word") >= min_words).select(
-        F.col("doc").alias("doc_id"), "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "first_docs", "identity"
+    found = _found(docs, id_col, text_col, min_words, min_identity)
+    return found.select(
+        F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"),
+        "start_word",
+        "end_word",
+        (F.col("end_word") - F.col("start_word")).alias("n_words"),
+        F.transform("first_docs", lambda d: F.nullif(d, F.lit(_NO_ID))).alias("first_docs"),
+        "identity",
     )
 
 
-def _chains_of(xs: pd.Series, ys: pd.Series) -> pd.Series:
-    return pd.Series([[dict(zip("setf", c)) for c in chain_matches(x.tolist(), y.tolist())] for x, y in zip(xs, ys)])
-
-
-def _aligned(s: pd.Series, e: pd.Series, t: pd.Series, f: pd.Series, own: pd.Series, theirs: pd.Series) -> pd.DataFrame:
-    rows = []
-    for s_, e_, t_, f_, a, b in zip(s, e, t, f, own, theirs):
-        a0, b0 = max(0, s_ - _MARGIN), max(0, t_ - _MARGIN)
-        start, end, same = align(a.lower().split(" "), b.lower().split(" "), (s_ - a0, e_ - a0), (t_ - b0, f_ - b0))
-        rows.append((start + a0, end + a0, same))
-    return pd.DataFrame(rows, columns=["start_word", "end_word", "identity"])
-
-
 def _joined(per_doc: DataFrame) -> DataFrame:
     """Unite spans of a document that overlap or nearly touch."""
     united = F.expr(
@@ -272,7 +466,7 @@ def _joined(per_doc: DataFrame) -> DataFrame:
                 concat(done, array(named_struct('start_word', x.start_word, 'end_word', x.end_word,
                   'first_docs', array(x.other), 'identity', x.identity)))))"""
     )
-    return per_doc.select("doc", F.explode(united).alias("p")).select("doc", "p.*")
+    return per_doc.select("doc", "doc_text", F.explode(united).alias("p")).select("doc", "doc_text", "p.*")
 
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
@@ -294,17 +488,18 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
+def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
     """``docs`` without the passages that :func:`shared_passages` finds.
 
     Other columns stay as they are.  A document of which nothing but white
     space is left goes; one that had no words before stays.
     """
-    cuts = shared_passages(docs, id_col, text_col, **limits).groupBy(F.col("doc_id").alias("_cut_doc")).agg(
+    cuts = _found(docs, id_col, text_col, min_words, min_identity).groupBy(F.col("doc").alias("_cut_doc"), F.col("doc_text").alias("_cut_text")).agg(
         F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cut")
     )
+    doc, doc_text = _keyed(docs, id_col, text_col)
     cut = F.pandas_udf(_without, "string")
-    joined = docs.join(cuts, docs[id_col] == cuts["_cut_doc"], "left").withColumn(
+    joined = docs.join(cuts, (doc == cuts["_cut_doc"]) & (doc_text == cuts["_cut_text"]), "left").withColumn(
         text_col, F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(cut(text_col, "_cut"))
     )
-    return joined.where(F.col("_cut").isNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).drop("_cut_doc", "_cut")
+    return joined.where(F.col("_cut").isNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).drop("_cut_doc", "_cut_text", "_cut")

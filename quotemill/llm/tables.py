@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quotemill.plans.context import work_root
@@ -50,3 +53,13 @@ def in_small_batches(df: DataFrame) -> DataFrame:
 def fold_of(key: str, folds: int) -> Column:
     """CRC-32 of the key as text, modulo ``folds``: a fixed hold-out split."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def packed(*values) -> bytes:
+    """Arrays and lists as bytes, to pass from one task to another."""
+    return zstandard.compress(pickle.dumps(values, 5), 1)
+
+
+def unpacked(data: bytes) -> tuple:
+    """What :func:`packed` took."""
+    return pickle.loads(zstandard.decompress(data))

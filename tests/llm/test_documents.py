@@ -149,6 +149,29 @@ def test_changed_passages_are_found_though_others_share_their_phrases(spark):
     assert found <= set(range(400, 500)) and len(found) >= 90
 
 
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
+    rng = random.Random(12)
+    own = lambda n: words(rng, n, 100_000)
+    passage = " ".join(own(70))
+    a, b, c = (" ".join(own(80)) for _ in range(3))
+    short = "a short text"
+    rows = [(1, f"{a} {passage}"), (1, short), (1, f"{a} {passage}"), (2, f"{b} {passage}"), (2, short), (None, f"{passage} {c}"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((str(r.doc_id), (r.text or "").strip()) for r in passages.remove_shared_passages(table).collect())
+    whole = f"{a} {passage}"
+    assert left == sorted([("1", whole), ("1", whole), ("1", short), ("2", b), ("2", short), ("None", c), ("None", "")])
+    assert {r.doc_id for r in passages.shared_passages(table).collect()} == {2, None}
+
+
+def test_long_texts_align_in_proportion(spark):
+    """Two nearly equal texts of 200,000 words, with words changed, added and left out."""
+    rng = random.Random(13)
+    text = words(rng, 200_000, 50_000)
+    other = [w for i, w in enumerate(text) for w in ([w] if i % 50 else rng.choice([[], ["x"], [w, "y"]]))]
+    (found,) = passages.shared_passages(docs(spark, [" ".join(text), " ".join(other)])).collect()
+    assert found.doc_id == 1 and found.n_words > 0.99 * len(other) and found.identity > 0.95
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(50):
