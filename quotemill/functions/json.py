@@ -3,8 +3,8 @@
 Provider answers are kept as text and inspected with Spark's JSON functions,
 which run inside whole-stage code generation.  Those functions stop at the end
 of the first value and some take single quotes, so :func:`is_json` reads the
-text as the only item of a list, where anything left over is an error.  Of
-repeated keys the last value wins.
+text inside a list and inside an object, one of which ends wrongly if anything
+is left over.  Of repeated keys the last value wins.
 """
 
 from pyspark.sql import Column
@@ -29,13 +29,17 @@ def top_level_keys(col: Column) -> Column:
 def is_json(col: Column) -> Column:
     """True when the whole text is one JSON value (object, array, scalar or null).
 
-    ``try_parse_json`` is strict but takes no repeated keys; a text that it
-    rejects still counts if nothing in it starts with a single quote.
+    A text that closes the list around it early can't close an object in the
+    same place, and the other way round.  Only a text with a single quote in it
+    needs a third reading, which takes no names or texts in single quotes.
     """
     item = F.concat(F.lit("["), col, F.lit("]"))
+    member = F.concat(F.lit('{"x":'), col, F.lit("}"))
+    strict = F.from_json(item, "array<string>", {"allowSingleQuotes": "false"})
     return F.coalesce(
         (F.json_array_length(item) == 1)
-        & (F.try_parse_json(item).isNotNull() | ~col.rlike(r"[{\[,:]\s*'")),
+        & (F.size(F.json_object_keys(member)) == 1)
+        & (~F.contains(col, F.lit("'")) | strict.isNotNull()),
         F.lit(False),
     )
 

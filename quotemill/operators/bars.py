@@ -120,9 +120,7 @@ def alpha_vantage_items(payload: Column) -> Column:
     text = _object_text(payload)
     direct = F.from_json(text, _ALPHA_DIRECT)["Time Series (Daily)"]
     loose = F.from_json(text, _ALPHA_LOOSE)["Time Series (Daily)"]
-    series = F.when(direct.isNotNull(), direct).otherwise(
-        F.transform_values(loose, lambda _, v: _entry_of(v))
-    )
+    series = F.coalesce(direct, F.transform_values(loose, lambda _, v: _entry_of(v)))
     items = F.transform(
         F.map_entries(series),
         lambda e, i: F.when(
@@ -168,9 +166,15 @@ def yahoo_items(payload: Column) -> Column:
 
 def finnhub_items(payload: Column) -> Column:
     """Raw bars of a candle document with status ``ok``, by position."""
-    doc = F.from_json(_object_text(payload), _FINNHUB)
-    arrays = {n: doc[n] for n in RAW_COLUMNS}
-    return F.when(doc["s"] == "ok", _zipped_items(arrays, F.lit(0)))
+
+    def of_document(doc: Column) -> Column:
+        arrays = {n: doc[n] for n in RAW_COLUMNS}
+        return F.when(doc["s"] == "ok", _zipped_items(arrays, F.lit(0)))
+
+    # A list of one item binds the document, which would else be parsed for
+    # each of its fields.
+    parsed = F.array(F.from_json(_object_text(payload), _FINNHUB))
+    return F.get(F.transform(parsed, of_document), 0)
 
 
 ITEMS = {

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -86,5 +87,27 @@ def test_json_predicates(spark):
     assert _one(spark, "[1]", is_json) is True
     for bad in ["<html>", "", "Too many requests", None]:
         assert _one(spark, bad, is_json) is False
+
+
+def test_json_test_equals_a_parser(spark):
+    """Texts made up for the test: leftovers, cut ends, single quotes, repeated keys."""
+    document = '{"s": "ok"}'
+    leftovers = ["]", "}", "],[1", "]]garbage<html>", "}} x", '},"y":{"a":1', document, ",", ' ,"y":2', "\n"]
+    texts = [document + x for x in leftovers] + [document[:n] for n in range(len(document))]
+    texts += ['{"s":"ok","t":"a, \'b\'","t":1}', "{'s':'ok'}", "{\"s\":'ok'}", '["it\'s"]', "[1, 'a']", '{"a":[1,{"b":\'x\'}]}']
+    texts += ["1,2", "01", "1 2", "nul", "[1]],[[2]", '{"x":1}],"y":[2', '{"a":tru}', '{"a":1,}', ' {"a": [1, 2.5e3, null]} ']
+
+    def parses(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", is_json(F.col("v")).alias("j")).collect()
+    assert {r.v: r.j for r in rows} == {t: parses(t) for t in texts}
+
+
+def test_json_null(spark):
     assert _one(spark, " null ", is_json_null) is True
     assert _one(spark, "{}", is_json_null) is False
