@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.bar_quality import daily_bars
 from quotemill.operators.bars import BAR_KEY, dedupe_bars
+from quotemill.operators.carry import carry_greatest
 
 VALUES = ("open", "high", "low", "close", "volume")
 #: Providers by how far their daily bars are trusted, the primary one first.
@@ -35,6 +36,12 @@ def bars_as_known(bars: DataFrame) -> DataFrame:
     )
 
 
+def _latest_loads(curated: DataFrame) -> DataFrame:
+    """Rows loaded twice count once, the latest load winning."""
+    latest = curated.groupBy(*BAR_KEY).agg(F.max(F.struct("ingestion_time", *VALUES)).alias("_bar"))
+    return latest.select(*BAR_KEY, *[F.col(f"_bar.{v}").alias(v) for v in VALUES])
+
+
 def consolidated_daily_bars(curated: DataFrame) -> DataFrame:
     """One daily bar per symbol, whole from the most trusted provider with a close.
 
@@ -42,9 +49,7 @@ def consolidated_daily_bars(curated: DataFrame) -> DataFrame:
     many providers have a close that day; days without any have no row.
     """
     known = curated.where(F.col("timestamp").isNotNull() & F.col("source").isin(*TRUST_ORDER))
-    latest = known.groupBy(*BAR_KEY).agg(F.max(F.struct("ingestion_time", *VALUES)).alias("_bar"))
-    bars = latest.select(*BAR_KEY, *[F.col(f"_bar.{v}").alias(v) for v in VALUES])
-    closed = daily_bars(bars, "symbol", "source").where(F.col("close").isNotNull())
+    closed = daily_bars(_latest_loads(known), "symbol", "source").where(F.col("close").isNotNull())
     trust = F.array_position(F.array(*[F.lit(s) for s in TRUST_ORDER]), F.col("source"))
     best = closed.groupBy("symbol", "day").agg(
         F.min(F.struct(trust.alias("trust"), "source", *VALUES)).alias("_bar"),
@@ -53,6 +58,33 @@ def consolidated_daily_bars(curated: DataFrame) -> DataFrame:
     return best.select("symbol", "day", *[F.col(f"_bar.{c}").alias(c) for c in ("source", *VALUES)], "providers")
 
 
+def intraday_changes(curated: DataFrame, source: str = "yahoo") -> DataFrame:
+    """Each intraday bar with the last trusted daily close before its day.
+
+    Output: ``symbol, timestamp, close, prev_day, prev_close, change``.  A daily
+    close counts from the end of its day on, so no bar sees its own day's or a
+    later one.  Bars without a close are left out; those without an earlier
+    daily close keep null in the last three columns.
+    """
+    bars = _latest_loads(curated.where((F.col("source") == source) & F.col("timestamp").isNotNull()))
+    known = F.timestamp_micros(F.unix_micros(F.date_add("day", 1).cast("timestamp")) - 1)
+    closes = consolidated_daily_bars(curated).select(
+        "symbol", known.alias("timestamp"), F.lit(None).cast("double").alias("close"), F.struct("day", "close").alias("daily")
+    )
+    asked = bars.where(F.col("close").isNotNull()).select("symbol", "timestamp", "close", F.lit(None).alias("daily"))
+    # A month of a symbol's bars is enough for one task and leaves few chunks.
+    found = carry_greatest(asked.unionByName(closes), "timestamp", "daily", by=("symbol",), chunk_seconds=30 * 86_400)
+    previous = F.col("carried.close")
+    return found.where(F.col("close").isNotNull()).select(
+        "symbol",
+        "timestamp",
+        "close",
+        F.col("carried.day").alias("prev_day"),
+        previous.alias("prev_close"),
+        F.when(previous != 0, F.col("close") / previous - 1).alias("change"),
+    )
+
+
 def price_indicators(daily: DataFrame) -> DataFrame:
     """Return, 20- and 50-row moving averages and 20-row volatility of daily closes.
 

@@ -18,6 +18,7 @@ from quotemill.functions.json import (
     is_json_object,
     strip_space,
 )
+from quotemill.operators.carry import carry_greatest
 
 REQUEST_KEY = ("run_id", "source", "symbol")
 
@@ -270,3 +271,25 @@ def yahoo_rate_limits(responses: DataFrame) -> DataFrame:
     return distinct_answers(limited).withColumn(
         "retry_at", F.timestamp_micros(F.unix_micros("fetched_at") + wait_micros)
     )
+
+
+def requests_during_waits(responses: DataFrame) -> DataFrame:
+    """Yahoo requests answered while an earlier answer had asked to wait.
+
+    Output: ``response_id, run_id, symbol, fetched_at, http_status,
+    blocked_until, limited_by``.  A wait holds for every run and symbol, from
+    the answer that asked for it to its ``retry_at``, both excluded.  A request
+    lies in a wait exactly if the latest end of all waits begun before it is
+    still to come, so waits are never paired with requests, however many of
+    them overlap.
+    """
+    waits = yahoo_rate_limits(responses).where(F.col("retry_at").isNotNull())
+    # Of waits that end together the smallest response id is the greatest value.
+    until = F.struct("retry_at", (-F.col("response_id")).alias("id"))
+    begun = waits.select(F.col("fetched_at").alias("at"), until.alias("wait"), F.lit(None).alias("request"))
+    own = F.struct("response_id", "run_id", "symbol", "fetched_at", "http_status")
+    sent = distinct_answers(responses.where((F.col("source") == "yahoo") & F.col("fetched_at").isNotNull()).select(own.alias("request"), "response_id"))
+    asked = sent.select(F.col("request.fetched_at").alias("at"), F.lit(None).alias("wait"), "request")
+    found = carry_greatest(asked.unionByName(begun), "at", "wait", chunk_seconds=3600)
+    blocked = found.where(F.col("request").isNotNull() & (F.col("carried.retry_at") > F.col("at")))
+    return blocked.select("request.*", F.col("carried.retry_at").alias("blocked_until"), (-F.col("carried.id")).alias("limited_by"))

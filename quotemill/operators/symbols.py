@@ -79,15 +79,17 @@ def selected(source_col: str = "source"):
 RUN_FLAGS = ("only_alpha", "only_yahoo", "only_finnhub", "dry_run", "save_summary")
 
 
-def request_plan(run_requests: DataFrame, watchlist: DataFrame) -> DataFrame:
+def request_plan(
+    run_requests: DataFrame, watchlist: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every requested symbol of each run paired with each provider.
 
     Output: ``run_id, symbol, source, selected, position, from_default,
-    dry_run, save_summary``.  Providers come from a literal list, so no join
+    dry_run, save_summary`` and the run columns in ``carry``.  Providers come from a literal list, so no join
     with a provider table is needed, and the run's flags travel with its
     symbols, so there is no join back on ``run_id`` either.
     """
-    symbols = normalize_symbol_list(run_requests, watchlist, carry=RUN_FLAGS)
+    symbols = normalize_symbol_list(run_requests, watchlist, carry=(*RUN_FLAGS, *carry))
     return (
         symbols.select(
             "run_id",
@@ -96,6 +98,7 @@ def request_plan(run_requests: DataFrame, watchlist: DataFrame) -> DataFrame:
             "position",
             "from_default",
             *RUN_FLAGS,
+            *carry,
         )
         .select(
             "run_id",
@@ -106,5 +109,6 @@ def request_plan(run_requests: DataFrame, watchlist: DataFrame) -> DataFrame:
             "from_default",
             "dry_run",
             "save_summary",
+            *carry,
         )
     )

@@ -13,8 +13,9 @@ from quotemill.operators import sketches
 from quotemill.operators import symbols as sym
 from quotemill.plans import intake as intake_pipeline
 from quotemill.plans.bar_jobs import documents
-from quotemill.plans.context import table
+from quotemill.plans.context import new_work_dir, table
 from quotemill.plans.intake_jobs import intake_outcomes
+from quotemill.sinks import tables as sinks
 from quotemill.sources import landing
 
 
@@ -102,6 +103,18 @@ def approx_top_failing_symbols(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.top_failing(intake_outcomes(spark, tables_dir), 20)
 
 
+def rolling_failing_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols failing most in the thirty days up to each day, from stored summaries."""
+    path = new_work_dir(spark, "failures")
+    sketches.store_daily_failures(intake_outcomes(spark, tables_dir), path)
+    return sketches.rolling_top_failing(spark.read.parquet(path))
+
+
+def requests_during_rate_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests sent to yahoo while it had asked callers to wait."""
+    return resp.requests_during_waits(table(spark, tables_dir, "responses"))
+
+
 def response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars parsed straight from every accepted answer in the response log."""
     outcomes = intake_outcomes(spark, tables_dir)
@@ -129,12 +142,13 @@ def response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combined_payloads(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Accepted documents of both landing layouts, latest per provider, day, symbol.
 
-    The landing table's rows are the accepted answers of runs that are not
-    dry runs; folder files carry no run and no fetch time, so a landing-table
-    row beats a file of the same day.
+    The landing table is written by the intake and read back here; folder files
+    carry no run and no fetch time, so a landing-table row beats a file of the
+    same day.
     """
-    outcomes = intake_outcomes(spark, tables_dir)
-    table_rows = intake_ops.landing_rows(outcomes)
+    path = new_work_dir(spark, "landing")
+    sinks.write_landing(intake_ops.landing_rows(intake_outcomes(spark, tables_dir)), path)
+    table_rows = sinks.read_landing(spark, path)
     if start is not None:
         table_rows = table_rows.where(F.col("ingest_date") >= F.lit(start))
     if end is not None:

@@ -264,6 +264,13 @@ def _month_folders(start: dt.date | None, end: dt.date | None) -> list[str]:
     return [f"{m // 12:04d}/{m % 12 + 1:02d}" for m in months]
 
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    """A folder as Spark's file metadata names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString().rstrip("/")
+
+
 def read_landing_folder(
     spark: SparkSession,
     root: str,
@@ -281,9 +288,8 @@ def read_landing_folder(
     """
     base = root.rstrip("/")
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    root_path = hadoop_path(base)
-    fs = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    qualified_root = fs.makeQualified(root_path).toString().rstrip("/")
+    fs = hadoop_path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    qualified_root = _qualified(spark, base)
     first, last = f"{start or dt.date.min:%Y/%m/%d}", f"{end or dt.date.max:%Y/%m/%d}"
     existing = []
     for kind in ["raw"] + (["raw/errors"] if include_errors else []):
@@ -296,7 +302,11 @@ def read_landing_folder(
     schema = "path string, modified_at timestamp, size_bytes bigint, content string"
     if not existing:
         return spark.createDataFrame([], schema)
-    files = spark.read.text(existing, wholetext=True)
+    return _as_listing(spark.read.text(existing, wholetext=True), qualified_root)
+
+
+def _as_listing(files: DataFrame, qualified_root: str) -> DataFrame:
+    """``path`` below the root, ``modified_at, size_bytes, content`` of files read whole."""
     # The metadata path is a URI: percent-encoded, but with '+' left as is.
     encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^file:///", "file:/")
     full = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -307,3 +317,25 @@ def read_landing_folder(
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("content"),
     )
+
+
+def stream_landing_folder(
+    spark: SparkSession,
+    root: str,
+    sources: Iterable[str] = PROVIDERS,
+    files_per_batch: int | None = None,
+    max_file_age: str = "7d",
+) -> DataFrame:
+    """The accepted documents of a real landing folder as a stream of listing rows.
+
+    Every file is read once, when it appears, whatever the date of its folder.
+    ``errors/`` and ``checkpoints/`` are never listed.  A file counts as new by
+    its time of writing: one that is older than the newest file read by more
+    than ``max_file_age`` is passed over, which bounds what the stream remembers.
+    """
+    reader = spark.readStream.option("wholetext", True).option("maxFileAge", max_file_age)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    base = root.rstrip("/")
+    files = reader.text(f"{base}/raw/{{{','.join(sources)}}}/*/*/*/*.json")
+    return _as_listing(files, _qualified(spark, base))
