@@ -422,7 +422,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         for batch in batches:
             row, key, times, heads = [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = xxh3_64_intdigest(f"{doc} {text}".encode("utf-8", "replace")) - (1 << 63)
+                own = xxh3_64_intdigest(f"{doc} {text or ''}".encode("utf-8", "replace")) - (1 << 63)
                 keys, n = np.unique(_pairs(text, memory)[0], return_counts=True)
                 at = np.searchsorted(top_keys, keys)
                 found = np.zeros(len(keys), bool)

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, functions as F, Window
 
 from quotemill.llm.tables import checkpointed, words_of
 
-#: Documents of one block, the unit in which a partial pass is counted out.
+#: Documents of one block, the unit in which a pass is shuffled and a partial one counted out.
 BLOCK_DOCS = 4096
+#: A prime above any number of blocks: its multiples visit every block once.
+_STRIDE = 2_654_435_761
 #: Steps of the bisection that one pass over the source totals looks ahead.
 _LEVELS = 4
 
@@ -55,18 +57,28 @@ def _bisect_entropy(shares: DataFrame, target: float) -> float:
     return low
 
 
-def _shuffle_hash(id_col: str | Column, seed: int) -> Column:
-    return F.xxhash64(id_col, F.lit(seed))
+def _shuffle_hash(id_col: str, text_col: str, seed: int) -> Column:
+    """A number of each row's own.  Rows may share an id, lack one or be equal in
+    every column, so the row's place in its input file takes part."""
+    return F.xxhash64(F.col(id_col), F.col(text_col), F.monotonically_increasing_id(), F.lit(seed))
+
+
+def _place(block: Column, blocks: Column) -> Column:
+    """Where a row of ``block`` comes in its pass, from 0 to 1: blocks are permuted,
+    and rows shuffled within their block, anew for each pass."""
+    turn = F.pmod(block * F.lit(_STRIDE) + F.pmod(F.xxhash64("pass"), blocks), blocks)
+    within = (F.pmod(F.xxhash64("hash", "pass"), F.lit(1 << 30)) + 0.5) / (1 << 30)
+    return (turn + within) / blocks
 
 
 def _block(hashed: Column, blocks: str | Column) -> Column:
     return F.pmod(F.xxhash64(hashed), blocks)
 
 
-def source_plan(sized: DataFrame, max_repeats: float = 2.0, min_entropy: float | None = None, budget_tokens: int | None = None, seed: int = 7) -> DataFrame:
+def source_plan(sized: DataFrame, max_repeats: float = 2.0, min_entropy: float | None = None, budget_tokens: int | None = None) -> DataFrame:
     """How much of each source to read; one row per source.
 
-    ``sized`` has ``doc_id, source, n_tokens``.  The exponent is the smallest
+    ``sized`` has ``source, n_tokens, hash``, the last a random number of each row.  The exponent is the smallest
     at which no source is repeated over ``max_repeats`` times or, if
     ``min_entropy`` (nats) is given, the largest whose weights have that
     entropy.  Without ``budget_tokens`` the budget is the smallest at which
@@ -101,10 +113,9 @@ def source_plan(sized: DataFrame, max_repeats: float = 2.0, min_entropy: float |
         .withColumn("rest", F.greatest(F.col("target_tokens") - F.col("passes") * F.col("tokens"), F.lit(0.0)))
         .withColumn("blocks", F.ceil(F.col("docs") / BLOCK_DOCS))
     )
-    hashed = sized.withColumn("hash", _shuffle_hash("doc_id", seed))
     # Where the partial pass ends: first the block, then the document in it.
     partial = plan.select("source", "blocks", "rest").where("rest >= 1")
-    placed = _with_plan(hashed, partial).withColumn("block", _block(F.col("hash"), F.col("blocks")))
+    placed = _with_plan(sized, partial).withColumn("block", _block(F.col("hash"), F.col("blocks")))
     filled = placed.groupBy("source", "block").agg(F.sum("n_tokens").alias("tokens"), F.first("rest").alias("rest"))
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     cut = (
@@ -141,11 +152,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, min_entropy: float |
     separate documents.  The partial pass ends within one document of the
     source's target.
     """
-    hashed = _shuffle_hash(F.col(id_col), seed)
-    sized = checkpointed(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.size(words_of(text_col)).alias("n_tokens"))
-    )
-    plan = checkpointed(source_plan(sized, max_repeats, min_entropy, budget_tokens, seed))
+    hashed = _shuffle_hash(id_col, text_col, seed)
+    sized = checkpointed(docs.select(hashed.alias("hash"), F.col(source_col).alias("source"), F.size(words_of(text_col)).alias("n_tokens")))
+    plan = checkpointed(source_plan(sized, max_repeats, min_entropy, budget_tokens))
     rows = _with_plan(
         docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(source_col).alias("source"), hashed.alias("hash")),
         plan,
@@ -155,11 +164,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, min_entropy: float |
     in_part = (block < F.col("cut_block")) | ((block == F.col("cut_block")) & (F.col("hash") <= F.col("cut_hash")))
     whole = F.coalesce("passes", F.lit(1))
     times = whole + F.coalesce(in_part, F.lit(False)).cast("int")
-    # Each pass has an order of its own; the partial one fills what is left.
-    place = (F.pmod(F.xxhash64("hash", "pass"), F.lit(1 << 30)) + 0.5) / (1 << 30)
-    length = F.when(F.col("pass") > F.col("whole"), F.col("reads") - F.col("whole")).otherwise(1.0)
+    # The partial pass has the blocks up to its last one and fills what is left.
+    partial = F.col("pass") > F.col("whole")
+    place = _place(F.col("block"), F.when(partial, F.col("cut_block") + 1).otherwise(F.coalesce("blocks", F.lit(1))))
+    length = F.when(partial, F.col("reads") - F.col("whole")).otherwise(1.0)
     return (
-        rows.withColumns({"whole": whole, "times": times, "reads": F.coalesce("reads", F.lit(1.0))})
+        rows.withColumns({"block": block, "whole": whole, "times": times, "reads": F.coalesce("reads", F.lit(1.0))})
         .where("times > 0")
         .withColumn("pass", F.explode(F.expr("sequence(1, times)")))
         .select("doc", "pass", ((F.col("pass") - 1 + place * length) / F.col("reads")).alias("position"))

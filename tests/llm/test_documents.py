@@ -216,11 +216,28 @@ def test_mix_meets_its_weights(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_of_rows_without_ids_of_their_own(spark, monkeypatch):
+    """Rows that lack an id, share one or are equal still meet their source's weight."""
+    monkeypatch.setattr(mixing, "BLOCK_DOCS", 64)
+    rows = [(i, f"a{i} b c d", "big") for i in range(3000)] + [(None, f"x{i} y z u", "none") for i in range(1000)]
+    rows += [(7, "the same four words", "same")] * 1000
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3), max_repeats=1.5).collect()
+    # As computed by hand: shares .6, .2, .2 to the power that reads the rarest 1.5 times.
+    reads = Counter(r.doc.source for r in mixed)
+    assert reads["big"] == 3000 and abs(reads["none"] - 1500) <= 2 and abs(reads["same"] - 1500) <= 2
+    assert len({r.position for r in mixed}) > 0.99 * len(mixed)
+    for name in reads:
+        part = Counter(int(r.position * 4) for r in mixed if r.doc.source == name)
+        assert min(part.values()) > 0.8 * max(part.values()), (name, part)
+
+
 def test_language_scores(spark, odd_texts):
     long_word = "x" * 200
     texts = [*odd_texts, long_word, "unseen " + long_word]
     table = docs(spark, texts)
     rows = {r.doc_id: r for r in bit_mixing.score_documents(table.union(table.where("doc_id = 5")), table.doc_id < 11).collect()}
+    same_id = spark.createDataFrame([(1, None), (1, "None")], "doc_id long, text string")
+    assert sorted(r.n_tokens for r in bit_mixing.score_documents(same_id, same_id.doc_id > 0).collect()) == [1, 2]
     seen = Counter(t for text in [*odd_texts, odd_texts[5]] for t in bit_mixing._tokens(text))
     total, distinct = sum(seen.values()), len(seen)
     for i, text in enumerate(texts):
