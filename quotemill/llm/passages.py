@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 
 import numpy as np
@@ -43,7 +43,9 @@ MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 #: Text whose seeds one task compares, and seeds that a task first matches by itself.
 PART_BYTES = 24 << 20
-OWN_SEEDS = 2_000_000
+OWN_SEEDS = 1_000_000
+#: Turns in which a task compares its seeds, to hold only some at once.
+_TURNS = 4
 #: Words that a chain must span, and matches it must hold, to be aligned.
 _CHAIN_WORDS = 10
 _CHAIN_SEEDS = 2
@@ -215,6 +217,25 @@ def _chained(blocks: list[tuple]) -> Iterator[pa.RecordBatch]:
         yield batch()
 
 
+def _first_of_all(blocks: list[bytes], chosen: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Keys and matches of the chosen seeds of all blocks."""
+    keys, docs, places, seeds, n = [], [], [], [], 0
+    for block in blocks:
+        some, doc, at, hashes = unpacked(block)
+        mine = chosen(hashes)
+        keys.append(some)
+        docs.append((np.cumsum(doc, dtype=np.int32) + np.int32(n))[mine])
+        places.append(np.cumsum(at, dtype=np.int32)[mine])
+        seeds.append(hashes[mine])
+        n += len(some)
+    own, rank = _ranked(np.concatenate(keys))
+    of, at, hashes = rank[np.concatenate(docs)], np.concatenate(places), np.concatenate(seeds)
+    if not len(of):
+        return own, of, of, at, at
+    first, place, after = first_holders(hashes, of, at)
+    return own, of[after], first[after], at[after], place[after]
+
+
 def linked_chains(texts: DataFrame) -> DataFrame:
     """``doc, doc_text, other, other_text, chain``: stretches of ``doc`` that an
     earlier document has in the same order.
@@ -249,24 +270,17 @@ def linked_chains(texts: DataFrame) -> DataFrame:
             yield sent()
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, places, seeds, n = [], [], [], [], 0
+        blocks: list[bytes] = []
         for batch in batches:
             for block, matches in zip(batch.column(1), batch.column(2)):
                 if matches.is_valid:
                     yield _by_document(parts, *unpacked(matches.as_py()))
                 else:
-                    some, doc, at, hashes = unpacked(block.as_py())
-                    keys.append(some)
-                    docs.append(np.cumsum(doc) + n)
-                    places.append(np.cumsum(at).astype(np.int32))
-                    seeds.append(hashes)
-                    n += len(some)
-        if n:
-            own, rank = _ranked(np.concatenate(keys))
-            of, at = rank[np.concatenate(docs)], np.concatenate(places)
-            first, place, after = first_holders(np.concatenate(seeds), of, at)
-            if after.any():
-                yield _by_document(parts, own, of[after], first[after], at[after], place[after])
+                    blocks.append(block.as_py())
+        for turn in range(_TURNS if blocks else 0):
+            own, *matches = _first_of_all(blocks, lambda seeds: seeds // np.uint64(parts) % np.uint64(_TURNS) == turn)
+            if len(matches[0]):
+                yield _by_document(parts, own, *matches)
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [unpacked(data.as_py()) for batch in batches for data in batch.column(1)]
