@@ -43,7 +43,7 @@ MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 #: Text whose seeds one task compares, and seeds that a task first matches by itself.
 PART_BYTES = 24 << 20
-OWN_SEEDS = 1_000_000
+OWN_SEEDS = 700_000
 #: Turns in which a task compares its seeds, to hold only some at once.
 _TURNS = 4
 #: Words that a chain must span, and matches it must hold, to be aligned.
@@ -145,6 +145,12 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_order[new], rank
 
 
+def _shortened(seeds: np.ndarray) -> np.ndarray:
+    """The upper six bytes of each seed.  Within one part they tell seeds apart well
+    enough, as a chance match neither forms a chain nor aligns."""
+    return seeds.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+
+
 def _matched_here(parts: int, keys: np.ndarray, sizes: list[int], seeds: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, bytes | None, bytes | None]]:
     """Match the seeds of some documents; yields ``part, seeds, matches`` to send on."""
     keys, rank = _ranked(keys)
@@ -161,7 +167,7 @@ def _matched_here(parts: int, keys: np.ndarray, sizes: list[int], seeds: np.ndar
             some = order[start:end]
             used, doc = np.unique(docs[some], return_inverse=True)
             # Differences of neighbours are small numbers, which take little room.
-            yield p, packed(keys[used], np.diff(doc.astype(np.int32), prepend=0), np.diff(at[some], prepend=0), seeds[some]), None
+            yield p, packed(keys[used], np.diff(doc.astype(np.int32), prepend=0), np.diff(at[some], prepend=0), _shortened(seeds[some])), None
 
 
 def _by_document(parts: int, keys: np.ndarray, *matches: np.ndarray) -> pa.RecordBatch:
@@ -221,7 +227,10 @@ def _first_of_all(blocks: list[bytes], chosen: Callable[[np.ndarray], np.ndarray
     """Keys and matches of the chosen seeds of all blocks."""
     keys, docs, places, seeds, n = [], [], [], [], 0
     for block in blocks:
-        some, doc, at, hashes = unpacked(block)
+        some, doc, at, sent = unpacked(block)
+        hashes = np.zeros((len(at), 8), np.uint8)
+        hashes[:, 2:] = sent
+        hashes = hashes.view("<u8").ravel()
         mine = chosen(hashes)
         keys.append(some)
         docs.append((np.cumsum(doc, dtype=np.int32) + np.int32(n))[mine])
