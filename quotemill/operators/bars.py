@@ -237,16 +237,17 @@ RAW_READERS = {
 }
 
 
-def provider_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS) -> DataFrame:
+def provider_bars(docs: DataFrame, ids: tuple[str, ...] = FILE_IDS, readers=ITEMS) -> DataFrame:
     """Bars of a mixed document table, each document read by its provider's rules.
 
     ``docs`` needs a ``source`` column.  Every document is parsed by one
     expression chosen by its provider and exploded once, so a mixed table
-    is scanned a single time instead of once per provider.
+    is scanned a single time instead of once per provider.  ``readers`` gives
+    each provider's raw bars from its payload.
     """
     source = F.col("source")
     items = None
-    for name, build in ITEMS.items():
+    for name, build in readers.items():
         branch = build(F.col("payload"))
         if items is None:
             items = F.when(source == name, branch)

@@ -111,3 +111,79 @@ def price_indicators(daily: DataFrame) -> DataFrame:
     )
     enough = F.count("daily_return").over(last(20)) == 20
     return returns.withColumn("volatility_20", F.when(enough, F.stddev_samp("daily_return").over(last(20))))
+
+
+def period_bars(daily: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars of every symbol's daily bars.
+
+    Output: ``symbol, period, period_start, days, last_day`` and the values:
+    ``open`` of the first day that has one, ``close`` of the last day, the
+    greatest ``high``, the least ``low`` and all ``volume``, null beyond bigint.
+    Periods that have only begun count too; missing days are not filled.
+    """
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("period_start")) for p in ("week", "month")])
+    dealt = daily.withColumn("_of", F.explode(periods)).select("*", "_of.*")
+    bars = dealt.groupBy("symbol", "period", "period_start").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.max("day").alias("last_day"),
+        F.min(F.when(F.col("open").isNotNull(), F.struct("day", "open"))).alias("_first"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max(F.struct("day", "close")).alias("_last"),
+        F.sum(F.col("volume").cast("decimal(28,0)")).alias("_volume"),
+    )
+    return bars.select(
+        "symbol",
+        "period",
+        "period_start",
+        "days",
+        "last_day",
+        F.col("_first.open").alias("open"),
+        "high",
+        "low",
+        F.col("_last.close").alias("close"),
+        F.col("_volume").try_cast("long").alias("volume"),
+    )
+
+
+def shared_histories(daily: DataFrame, rows: int = 20, distinct: int = 10) -> DataFrame:
+    """Pairs of symbols that share a stretch of price history, as after a renaming.
+
+    ``daily`` has one row per ``symbol`` and ``day`` with its ``close``.  A match
+    is ``rows`` consecutive days of one symbol that equal as many of another in
+    day and close, with at least ``distinct`` closes among them, so that flat
+    prices match nothing.  Returns ``symbol_a, symbol_b`` (the lesser first),
+    ``shared_days`` lying in any match, ``first_day`` and ``last_day``.
+
+    Stretches meet by two 64-bit hashes beside their first and last day, so
+    that no history crosses the network more than once.
+    """
+    stretch = Window.partitionBy("symbol").orderBy("day").rowsBetween(0, rows - 1)
+    place = Window.partitionBy("symbol").orderBy("day")
+    ahead = daily.select(
+        "symbol",
+        F.col("day").alias("first_day"),
+        F.row_number().over(place).alias("at"),
+        F.collect_list(F.struct("day", "close")).over(stretch).alias("_rows"),
+    )
+    known = ahead.where((F.size("_rows") == rows) & (F.size(F.array_distinct("_rows.close")) >= distinct)).select(
+        "symbol",
+        "at",
+        "first_day",
+        F.element_at("_rows", -1)["day"].alias("last_day"),
+        F.xxhash64("_rows").alias("_one"),
+        F.xxhash64(F.lit("second"), "_rows").alias("_two"),
+    )
+    # Only stretches that several symbols have go on to be paired.
+    same = ["first_day", "last_day", "_one", "_two"]
+    held = known.groupBy(*same).agg(F.sort_array(F.collect_list(F.struct("symbol", "at"))).alias("_held")).where(F.size("_held") > 1)
+    firsts = held.select("first_day", "last_day", "_held", F.posexplode("_held").alias("_i", "_a"))
+    pairs = firsts.select(
+        "first_day", "last_day", "_a", F.explode(F.expr("slice(_held, _i + 2, size(_held))")).alias("_b")
+    ).select(F.col("_a.symbol").alias("symbol_a"), F.col("_b.symbol").alias("symbol_b"), F.col("_a.at").alias("at"), "first_day", "last_day")
+    # A match adds the days up to the next one's start, the last match all of its own.
+    following = F.lead("at").over(Window.partitionBy("symbol_a", "symbol_b").orderBy("at"))
+    added = pairs.withColumn("_days", F.least(F.coalesce(following - F.col("at"), F.lit(rows)), F.lit(rows)))
+    return added.groupBy("symbol_a", "symbol_b").agg(
+        F.sum("_days").alias("shared_days"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quotemill import PROVIDERS
 from quotemill.operators import bars as bar_ops
 from quotemill.operators import curate
+from quotemill.sinks import versions
 from quotemill.sinks.tables import curated_or_empty, read_curated, write_curated
 from quotemill.sources.landing import data_files, read_landing_folder
 
@@ -84,6 +85,18 @@ def load_documents(
     return load_batch(spark, build_batch(docs, as_of), table_path, mode)
 
 
+def load_and_publish(spark: SparkSession, docs: DataFrame, root: str, as_of: dt.datetime) -> str:
+    """Merge documents into a published table, which readers see change at once.
+
+    The whole new table is written beside the old one before readers switch, so
+    a load that stopped is simply run again.  Returns the new version's name.
+    """
+    batch = build_batch(docs, as_of).checkpoint(eager=True)
+    version = versions.write_version(curate.merge_result(versions.read_published(spark, root), batch), root)
+    versions.publish(spark, root, version)
+    return version
+
+
 def run_transform(
     spark: SparkSession,
     landing_root: str,
