@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from quotemill.llm.tables import words_of
 
-#: A line must end in one of these, closing quotes and brackets aside.
-SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*[\x20\x09-\x0D]*$"
+#: A line must end in one of these, closing quotes and brackets aside: Latin and
+#: CJK marks, then Indic, Arabic, Armenian, Ethiopic, Khmer and Burmese ones.
+SENTENCE_END = r"[.!?…。！？｡．:;।॥؟۔։።፧។။][\"'”’»)\]]*[\x20\x09-\x0D]*$"
 #: Marks that prose doesn't repeat: doubled shouting and runs of symbols.
 NOISE = r"!!|[#*$%&]{3}"
 #: Bars, arrows and bullets between short entries, as menus have.

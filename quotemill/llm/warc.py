@@ -143,17 +143,19 @@ class WarcReader(DataSourceReader):
             if not line.startswith(b"WARC/"):
                 continue  # the blank lines between records
             header = _header(reader)
-            left = int(header.get("content-length") or 0)
+            left = _length(header.get("content-length")) or 0
             if not self._wanted(header):
                 reader.skip(left)
                 continue
             size, payload = left, None
             if (header.get("content-type") or "").startswith("application/http"):
-                before = reader.position
-                reader.line()
-                http = _header(reader)
-                left -= reader.position - before
-                size = int(http.get("content-length") or left)
+                end = reader.position + left
+                reader.line(left)
+                http = _header(reader, end)
+                size = left = end - reader.position
+                if header.get("warc-type") == "revisit":  # its payload lies elsewhere
+                    given = _length(http.get("content-length"))
+                    size = left if given is None else given
             if self.payload and header.get("warc-type") != "revisit":
                 payload = reader.take(left)
             else:
@@ -161,9 +163,17 @@ class WarcReader(DataSourceReader):
             yield (*(header.get(k) for k in HEADER_COLUMNS.values()), size, payload)
 
 
-def _header(reader: _Buffered) -> dict[str, str]:
+def _length(text: str | None) -> int | None:
+    """A length field; one that is repeated counts if all values agree."""
+    values = {v.strip() for v in (text or "").split(",")}
+    value = values.pop()
+    return int(value) if not values and value.isascii() and value.isdigit() and len(value) < 19 else None
+
+
+def _header(reader: _Buffered, end: int | None = None) -> dict[str, str]:
+    """Fields up to a blank line, or to the place ``end`` of the stream."""
     fields = {}
-    while line := reader.line():
+    while line := reader.line(None if end is None else end - reader.position):
         name, _, value = line.decode("utf-8", "replace").partition(":")
         fields[name.strip().lower()] = value.strip()
     return fields
@@ -180,11 +190,18 @@ class _Buffered:
         self.held, self.at = self.held[self.at :] + data, 0
         return bool(data)
 
-    def line(self) -> bytes | None:
-        """The next line without its end; None at the end of the stream."""
+    def line(self, within: int | None = None) -> bytes | None:
+        """The next line without its end; None at the end of the stream.
+
+        A line that doesn't end ``within`` so many bytes is cut there.
+        """
         while (end := self.held.find(b"\n", self.at)) < 0:
+            if within is not None and len(self.held) - self.at >= within:
+                break
             if not self._more():
-                return None
+                return None if within is None else self.take(within)
+        if within is not None and not 0 <= end - self.at < within:
+            return self.take(within)
         line = self.held[self.at : end]
         self.position += end + 1 - self.at
         self.at = end + 1
