@@ -65,7 +65,7 @@ def test_vector_groups_equal_brute_force(spark):
     good = [*near.tolist(), *dense.tolist(), *near[:5].tolist(), (near[7] * 3).tolist()]
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
     table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(good + odd)], "vec_id long, embedding array<double>, id int")
-    got = vector_dedup.near_duplicate_vectors(table, shard_vectors=250).toPandas().set_index("vec_id").sort_index()
+    got = vector_dedup.near_duplicate_vectors(table, shard_numbers=4000).toPandas().set_index("vec_id").sort_index()
     x = np.array(good)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     link = x @ x.T >= 0.95
