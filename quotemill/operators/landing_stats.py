@@ -1,12 +1,16 @@
-"""Health of the landing folder: late copies, storage, days without data."""
+"""Health of the landing folder: late copies, storage, days without data, lost documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import PROVIDERS
-from quotemill.functions.time import utc_midnight
+from quotemill.functions.json import is_json
+from quotemill.functions.time import utc_date, utc_midnight
+from quotemill.sources.landing import checkpoint_files, checkpoint_per_symbol
 
 _SECONDS_PER_DAY = 86400
+#: Longest time that a run takes; its first documents may lie in the day before its summary's.
+RUN_MINUTES = 30
 
 
 def _day_end(folder_date):
@@ -67,3 +71,47 @@ def missed_days(docs: DataFrame) -> DataFrame:
     )
     present = docs.select("source", F.col("ingest_date").alias("day")).distinct()
     return grid.join(present, ["source", "day"], "left_anti")
+
+
+def reconcile_summaries(listing: DataFrame) -> DataFrame:
+    """Whether the documents that run summaries report are in the landing folder.
+
+    A summary keeps its status when writing the document fails.  ``ok`` claims
+    an accepted document of that symbol and day, ``error`` a rejected one.
+    Output, once per claim: ``checkpoint`` (the summary's path), ``source,
+    symbol, status`` and ``state``: ``stored``, ``damaged`` (the file isn't
+    JSON) or ``missing``.  Texts are tested where they are read, not shuffled.
+    """
+    stamps = checkpoint_files(listing).where("stamp_time is not null").select("path", "stamp_time")
+    records = checkpoint_per_symbol(listing).where("symbol is not null").join(stamps, "path")
+    statuses = F.array(
+        *[
+            F.struct(F.lit(source).alias("source"), F.col(column).alias("status"))
+            for source, column in (
+                ("alpha_vantage", "alpha_status"),
+                ("yahoo", "yahoo_status"),
+                ("finnhub", "finnhub_status"),
+            )
+        ]
+    )
+    claims = (
+        records.select(F.col("path").alias("checkpoint"), "symbol", "stamp_time", F.inline(statuses))
+        .where(F.col("status").isin("ok", "error"))
+        .distinct()
+    )
+    began = F.timestamp_seconds(F.unix_seconds("stamp_time") - F.lit(60 * RUN_MINUTES))
+    days = F.array_distinct(F.array(utc_date(F.col("stamp_time")), utc_date(began)))
+    folder = F.when(F.col("status") == "ok", F.lit("raw/")).otherwise(F.lit("raw/errors/"))
+    day = F.replace(F.col("day").cast("string"), F.lit("-"), F.lit("/"))
+    expected = claims.withColumn("day", F.explode(days)).withColumn(
+        "path", F.concat(folder, "source", F.lit("/"), day, F.lit("/"), "symbol", F.lit(".json"))
+    )
+    files = listing.where(~F.col("path").startswith("raw/checkpoints/")).select(
+        "path", F.when(is_json(F.col("content")), 2).otherwise(1).alias("found")
+    )
+    best = F.coalesce(F.max("found"), F.lit(0))
+    return (
+        expected.join(files, "path", "left")
+        .groupBy("checkpoint", "source", "symbol", "status")
+        .agg(F.when(best == 2, "stored").when(best == 1, "damaged").otherwise("missing").alias("state"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill import PROVIDERS
 from quotemill.operators import bar_quality as qa
 from quotemill.operators import bars as ops
-from quotemill.operators import landing_stats
+from quotemill.operators import landing_stats, shapes
 from quotemill.plans.context import DEFAULT_AS_OF, table
 from quotemill.sources import landing
 
@@ -65,6 +65,11 @@ def checkpoint_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.checkpoint_per_symbol(listing(spark, tables_dir))
 
 
+def document_shape_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of each provider's documents, and since when they occur."""
+    return shapes.document_shapes(documents(spark, tables_dir))
+
+
 def latest_folder_day(docs: DataFrame):
     """The latest folder day holding documents, as a scalar subquery column."""
     return docs.agg(F.max("ingest_date")).scalar()
