@@ -65,3 +65,18 @@ def test_symbol_history_prunes_partitions(spark, small_dir):
     plan = _plan(transform_jobs.read_symbol_history(spark, small_dir, ["A", "B"], start))
     filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
     assert all(f"{c}#" in filters for c in ("symbol", "year", "month"))
+
+
+@pytest.mark.parametrize("job", [bar_jobs.bar_revisions, bar_jobs.provider_revision_rates], ids=lambda j: j.__name__)
+def test_documents_are_dealt_out_before_their_bars_are_grouped(spark, scratch, monkeypatch, job):
+    # Twenty candle documents made up for the test, in a single file.
+    rows = [
+        (f"raw/finnhub/2024/01/{d:02d}/AAA.json", dt.datetime(2024, 1, d), 60, f'{{"s":"ok","t":[86400],"o":[1],"h":[1],"l":[1],"c":[{d}],"v":[1]}}')
+        for d in range(1, 21)
+    ]
+    schema = "path string, modified_at timestamp, size_bytes long, content string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landed_files.parquet")
+    monkeypatch.setattr(bar_jobs, "TASK_BYTES", 100)
+    found = job(spark, scratch)
+    assert "hashpartitioning(file_path" in _plan(found) and ", 13), REPARTITION_BY_NUM" in _plan(found)
+    assert found.count() == 1
