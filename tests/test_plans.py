@@ -67,7 +67,7 @@ def test_symbol_history_prunes_partitions(spark, small_dir):
     assert all(f"{c}#" in filters for c in ("symbol", "year", "month"))
 
 
-@pytest.mark.parametrize("job", [bar_jobs.bar_revisions, bar_jobs.provider_revision_rates], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [bar_jobs.bar_revisions, bar_jobs.duplicate_bar_audit, bar_jobs.provider_revision_rates], ids=lambda j: j.__name__)
 def test_documents_are_dealt_out_before_their_bars_are_grouped(spark, scratch, monkeypatch, job):
     # Twenty candle documents made up for the test, in a single file.
     rows = [
