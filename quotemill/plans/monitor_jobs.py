@@ -147,7 +147,9 @@ def combined_payloads(spark: SparkSession, tables_dir: str, start=None, end=None
     same day.
     """
     path = new_work_dir(spark, "landing")
-    sinks.write_landing(intake_ops.landing_rows(intake_outcomes(spark, tables_dir)), path)
+    # Kept, as the writer first asks whether there are rows and would match all answers twice.
+    landed = intake_ops.landing_rows(intake_outcomes(spark, tables_dir)).checkpoint(eager=True)
+    sinks.write_landing(landed, path)
     table_rows = sinks.read_landing(spark, path)
     if start is not None:
         table_rows = table_rows.where(F.col("ingest_date") >= F.lit(start))
