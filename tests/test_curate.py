@@ -1,6 +1,7 @@
 """Curated-table loads written to a fresh folder and read back (made-up prices)."""
 
 import datetime as dt
+from pathlib import Path
 
 from quotemill.operators import bars as bar_ops
 from quotemill.operators import curate
@@ -131,3 +132,19 @@ def test_merge_preview_matches_the_merge(spark, odd_dir):
         assert r.rows_after == after[part]
         assert r.rows_before == before[part]
         assert r.new_bars + r.changed_bars <= batch_keys[part]
+
+
+def test_neighbouring_partitions_are_written_together(spark, scratch):
+    months = spark.range(48 * 5).selectExpr(
+        "timestamp'2020-01-15' as timestamp", "1d as open", "1d as high", "1d as low", "1d as close", "id as volume",
+        "concat('S', id % 4) as symbol", "'yahoo' as source", "timestamp'2024-01-01' as ingestion_time",
+        "2020 as year", "cast(id div 4 % 12 + 1 as int) as month",
+    )
+    for _ in range(2):  # a new table, then one whose partitions are replaced
+        sinks.write_curated(months, f"{scratch}/curated")
+        files = [f for f in Path(scratch).rglob("*") if f.is_file() and "month=" in str(f)]
+        assert len(files) == 48  # one for each partition and nothing beside it
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        folders = {(f.name.split("-")[1], f.parent.parent) for f in files}
+        assert len(folders) < 4 + tasks
+        assert sinks.read_curated(spark, f"{scratch}/curated").count() == 240
