@@ -27,7 +27,7 @@ from quotemill import PROVIDERS
 from quotemill.operators import bars as bar_ops
 from quotemill.operators import curate
 from quotemill.sinks import versions
-from quotemill.sinks.tables import curated_or_empty, read_curated, write_curated
+from quotemill.sinks.tables import curated_in, read_curated, write_curated
 from quotemill.sources.landing import data_files, read_landing_folder
 
 PREVIEW_ROWS = 5
@@ -60,9 +60,7 @@ def load_batch(
     if mode == "replace":
         write_curated(batch, table_path)
     else:
-        current = curated_or_empty(spark, table_path)
-        parts = curate.touched_partitions(batch)
-        touched = curate.in_partitions(current, parts, keep=True)
+        touched = curated_in(spark, table_path, curate.touched_partitions(batch))
         merged = curate.merge_partitions(touched, batch).checkpoint(eager=True)
         write_curated(merged, table_path)
     preview = bar_ops.bar_preview(batch, PREVIEW_ROWS).collect()

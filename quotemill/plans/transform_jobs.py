@@ -39,7 +39,7 @@ def curated_partition_write(
     """All landed documents written over the curated table, replace mode."""
     path = _staged(spark, tables_dir, "curated-write")
     transform.load_documents(spark, documents(spark, tables_dir), path, as_of)
-    return read_curated(spark, path)
+    return read_curated(spark, path, whole=True)
 
 
 def _day_load(
@@ -55,7 +55,7 @@ def _day_load(
     if the_day is not None:
         docs = documents(spark, tables_dir, the_day, the_day)
         transform.load_documents(spark, docs, path, as_of, mode)
-    return read_curated(spark, path)
+    return read_curated(spark, path, whole=True)
 
 
 def transform_day_replace(
@@ -89,7 +89,7 @@ def transform_range_backfill(
     path = _staged(spark, tables_dir, "backfill")
     docs = documents(spark, tables_dir, start, end)
     transform.load_documents(spark, docs, path, as_of, mode="merge")
-    return read_curated(spark, path)
+    return read_curated(spark, path, whole=True)
 
 
 def replay_missed_days(
@@ -102,7 +102,7 @@ def replay_missed_days(
     """Replace-mode loads of every day in a range (default: all), in order."""
     path = _staged(spark, tables_dir, "replay")
     transform.replay_days(spark, documents(spark, tables_dir, start, end), path, as_of)
-    return read_curated(spark, path)
+    return read_curated(spark, path, whole=True)
 
 
 def read_symbol_history(
@@ -183,7 +183,7 @@ def compact_curated_partitions(spark: SparkSession, tables_dir: str) -> DataFram
     """Rewrite every partition of the curated table as one file, read back."""
     path = _staged(spark, tables_dir, "compact")
     transform.compact(spark, path)
-    return read_curated(spark, path)
+    return read_curated(spark, path, whole=True)
 
 
 def daily_end_to_end(
@@ -230,4 +230,4 @@ def daily_end_to_end(
     path = root + "/curated"
     transform.stage_table(spark, table(spark, tables_dir, "curated_bars"), path)
     transform.load_batch(spark, batch, path, mode="merge")
-    return read_curated(spark, path)
+    return read_curated(spark, path, whole=True)

@@ -59,3 +59,17 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     else:
         raise AssertionError("the write should fail")
     assert _read(spark, path) == [("A", 2023, 1.0)]
+
+
+def test_whole_tables_and_single_partitions_are_read_as_spark_reads_them(spark, tmp_path):
+    path = f"{tmp_path}/bars"
+    rows = _bars(spark, [(s, y, float(i)) for i in range(3) for s in ("A/B", "50%", "..", "0700123", "x=y:z") for y in (2023, None)])
+    rows.repartition(3, "close").write.partitionBy("symbol", "year", "month").parquet(path)
+    tables.write_curated(_bars(spark, [("A/B", 2023, 9.0), ("new", 2024, None)]), path)
+    by_spark, whole = tables.read_curated(spark, path), tables.read_curated(spark, path, whole=True)
+    assert whole.schema == by_spark.schema and whole.count() == 29
+    assert whole.exceptAll(by_spark).isEmpty() and by_spark.exceptAll(whole).isEmpty()
+    some = spark.createDataFrame([("A/B", 2023, 3), ("..", None, 3), ("none", 2023, 3)], "symbol string, year int, month int")
+    found = tables.curated_in(spark, path, some)
+    assert sorted((r.symbol, r.year, r.close) for r in found.collect()) == [("..", None, 0.0), ("..", None, 1.0), ("..", None, 2.0), ("A/B", 2023, 9.0)]
+    assert "FileScan" not in whole._jdf.queryExecution().toString() + found._jdf.queryExecution().toString()
