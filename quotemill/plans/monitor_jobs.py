@@ -150,7 +150,7 @@ def combined_payloads(spark: SparkSession, tables_dir: str, start=None, end=None
     # Kept, as the writer first asks whether there are rows and would match all answers twice.
     landed = intake_ops.landing_rows(intake_outcomes(spark, tables_dir)).checkpoint(eager=True)
     sinks.write_landing(landed, path)
-    table_rows = sinks.read_landing(spark, path)
+    table_rows = sinks.read_landing(spark, path, whole=start is None and end is None)
     if start is not None:
         table_rows = table_rows.where(F.col("ingest_date") >= F.lit(start))
     if end is not None:
