@@ -168,7 +168,7 @@ def compact(spark: SparkSession, table_path: str) -> None:
     The table is checkpointed first, so the rewrite reads a stable copy and
     not the files it replaces.
     """
-    rows = read_curated(spark, table_path).checkpoint(eager=True)
+    rows = read_curated(spark, table_path, whole=True).checkpoint(eager=True)
     write_curated(rows, table_path)
 
 
